@@ -146,8 +146,9 @@ def test_collapsed_rolling_equals_direct_window(spark, sample):
     rows = [(t, u, city, "Z", None, None, _month(m)) for city, m, t, u, copies in sample for _ in range(copies)]
     df = spark.createDataFrame(rows, CITY_SCHEMA)
     fast, direct = _rows(rolling_indicators(df, CITY.keys)), _rows(_direct_rolling(df))
-    assert len(fast) == len(direct) == len(rows)
-    for a, b in zip(fast, direct):
+    plain = _rows(rolling_indicators(df, CITY.keys, collapse_copies=False))
+    assert len(fast) == len(direct) == len(plain) == len(rows)
+    for a, b in list(zip(fast, direct)) + list(zip(plain, direct)):
         for x, y in zip(a, b):
             assert (x is None and y is None) or x == y or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
 

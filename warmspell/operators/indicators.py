@@ -114,7 +114,7 @@ def _sql(text: str) -> Column:
 
 
 def rolling_indicators(silver: DataFrame, keys, value: str = "AverageTemperature", date_col: str = "date",
-                       rows: int = 12, level: str = ROLLING_LEVEL) -> DataFrame:
+                       rows: int = 12, level: str = ROLLING_LEVEL, collapse_copies: bool = True) -> DataFrame:
     """Per-row gold indicators on a trailing ``rows``-reading mean.
 
     Each place's rows are ordered by date, then by ``value`` ascending with NULLs
@@ -130,25 +130,40 @@ def rolling_indicators(silver: DataFrame, keys, value: str = "AverageTemperature
     baseline and spread are weighted sums over those levels, computed with
     whole-place windows on the same partitioning, and only the final rows are
     expanded back to one row per copy.
+
+    The collapse costs one extra shuffle of the distinct rows.  With
+    ``collapse_copies=False`` the same numbers come from a direct window over
+    every row, one shuffle cheaper, for data known to hold no large groups of
+    identical rows (a place's rows then all go through one window task).
     """
     keys = list(keys)
     cols = silver.columns
     rest = [c for c in cols if c not in set(keys) | {date_col, value}]
     place = Window.partitionBy(*keys)
-    ordered = place.orderBy(F.col(date_col).asc_nulls_first(), F.col(value).asc_nulls_first(),
-                            *[F.col(c).asc_nulls_first() for c in rest])
+    order = [F.col(date_col).asc_nulls_first(), F.col(value).asc_nulls_first(),
+             *[F.col(c).asc_nulls_first() for c in rest]]
+    ordered = place.orderBy(*order)
     back = rows - 1
+    tail_cols = [c for c in cols if c not in set(keys) | {date_col}]
+    if not collapse_copies:
+        direct = attach_statistics(rolling_mean(silver, keys, order, value, rows, level), keys, level)
+        direct = calendar_parts(direct, ("year", "month"), date_col)
+        return direct.select(*keys, date_col, "year", "month", *tail_cols, level, *STAT_COLUMNS)
 
     runs = silver.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    runs = runs.withColumn("_prev", F.collect_list(F.struct(F.col(value).alias("t"), F.col("_n").alias("n")))
-                                     .over(ordered.rowsBetween(-back, -1)))
+    frame = ordered.rowsBetween(-back, 0)
+    reading = F.struct(F.col(value).alias("t"), F.col("_n").alias("n"))
+    runs = runs.select("*", (F.max("_n").over(frame) == 1).alias("_simple"), F.avg(value).over(frame).alias("_r0"),
+                       *[F.lag(reading, j).over(ordered).alias(f"_lag{j}") for j in range(1, rows)])
+    # Where the frame holds no copies (nearly every row) the level is the plain
+    # 12-row mean; only rows near a repeated row take the array path below.
+    prev = "filter(array(" + ", ".join(f"_lag{j}" for j in range(back, 0, -1)) + "), x -> x is not null)"
+    flat = f"flatten(transform({prev}, x -> array_repeat(x.t, cast(least(x.n, {back}) as int))))"
     runs = runs.withColumn("_tail", _sql(f"""
-        slice(flatten(transform(_prev, x -> array_repeat(x.t, cast(least(x.n, {back}) as int)))),
-              greatest(size(flatten(transform(_prev, x -> array_repeat(x.t, cast(least(x.n, {back}) as int)))))
-                       - {back} + 1, 1),
-              {back})"""))
+        CASE WHEN NOT _simple THEN slice({flat}, greatest(size({flat}) - {back} + 1, 1), {back}) END"""))
     # One element per copy position k < rows; the last one stands for all later copies.
     runs = runs.withColumn("_levels", _sql(f"""
+        CASE WHEN _simple THEN array(named_struct('r', _r0, 'm', 1L)) ELSE
         transform(sequence(0, cast(least(_n, {rows}) as int) - 1), k -> named_struct(
           'r', try_divide(
                  aggregate(slice(_tail, greatest(size(_tail) - ({back} - k) + 1, 1), {back} - k), 0D,
@@ -157,14 +172,20 @@ def rolling_indicators(silver: DataFrame, keys, value: str = "AverageTemperature
                  cast(size(filter(slice(_tail, greatest(size(_tail) - ({back} - k) + 1, 1), {back} - k),
                                   x -> x is not null))
                       + if(`{value}` is null, 0, k + 1) as double)),
-          'm', if(k = {back}, _n - {back}, 1L)))"""))
-    runs = runs.withColumn("_wsum", _sql("aggregate(_levels, 0D, (a, e) -> a + coalesce(e.r * e.m, 0D))"))
-    runs = runs.withColumn("_wcnt", _sql("aggregate(_levels, 0L, (a, e) -> a + if(e.r is null, 0L, e.m))"))
+          'm', if(k = {back}, _n - {back}, 1L))) END"""))
+    runs = runs.withColumn("_wsum", _sql(
+        "CASE WHEN _simple THEN coalesce(_r0, 0D) ELSE aggregate(_levels, 0D, (a, e) -> a + coalesce(e.r * e.m, 0D)) END"))
+    runs = runs.withColumn("_wcnt", _sql(
+        "CASE WHEN _simple THEN if(_r0 is null, 0L, 1L) "
+        "ELSE aggregate(_levels, 0L, (a, e) -> a + if(e.r is null, 0L, e.m)) END"))
     total = F.sum("_wcnt").over(place)
     runs = runs.withColumn(BASELINE, F.when(total > 0, F.sum("_wsum").over(place) / total))
-    runs = runs.withColumn("_s1", _sql(f"aggregate(_levels, 0D, (a, e) -> a + coalesce((e.r - {BASELINE}) * e.m, 0D))"))
+    runs = runs.withColumn("_s1", _sql(
+        f"CASE WHEN _simple THEN coalesce(_r0 - {BASELINE}, 0D) "
+        f"ELSE aggregate(_levels, 0D, (a, e) -> a + coalesce((e.r - {BASELINE}) * e.m, 0D)) END"))
     runs = runs.withColumn("_s2", _sql(
-        f"aggregate(_levels, 0D, (a, e) -> a + coalesce((e.r - {BASELINE}) * (e.r - {BASELINE}) * e.m, 0D))"))
+        f"CASE WHEN _simple THEN coalesce((_r0 - {BASELINE}) * (_r0 - {BASELINE}), 0D) "
+        f"ELSE aggregate(_levels, 0D, (a, e) -> a + coalesce((e.r - {BASELINE}) * (e.r - {BASELINE}) * e.m, 0D)) END"))
     runs = runs.withColumn("_na", F.when(F.col(BASELINE).isNull(), F.lit(0)).otherwise(F.col("_wcnt")))
     n = F.sum("_na").over(place)
     s1 = F.sum("_s1").over(place)
@@ -179,5 +200,4 @@ def rolling_indicators(silver: DataFrame, keys, value: str = "AverageTemperature
                    .withColumn(ANOMALY, anomaly(F.col(level), F.col(BASELINE)))
                    .withColumn(RISK, risk_label(F.col(ANOMALY), F.col(SPREAD))))
     out = calendar_parts(out, ("year", "month"), date_col)
-    return out.select(*keys, date_col, "year", "month", *[c for c in cols if c not in set(keys) | {date_col}],
-                      level, *STAT_COLUMNS)
+    return out.select(*keys, date_col, "year", "month", *tail_cols, level, *STAT_COLUMNS)

@@ -197,3 +197,29 @@ def anomaly_by_risk(gold_country: DataFrame) -> DataFrame:
                         .agg(F.count(F.lit(1)).alias("periods"), F.avg(ANOMALY).alias("avg_anomaly"),
                              F.min(ANOMALY).alias("min_anomaly"), F.max(ANOMALY).alias("max_anomaly")))
 
+
+
+def global_country_gap(gold_global: DataFrame, gold_country: DataFrame) -> DataFrame:
+    """Per year in both tables: countries reporting, the mean of their levels, the
+    global land level and the gap between them, to spot inconsistent inputs.
+
+    The country side is aggregated to one row per year first, so the join is
+    between two tables bounded by the calendar.
+    """
+    countries = (gold_country.groupBy("year")
+                             .agg(F.count(F.lit(1)).alias("countries"), F.avg(LEVEL).alias("country_mean")))
+    return (countries.join(gold_global.select("year", F.col(LEVEL).alias("global_level")), "year", "inner")
+                     .select("year", "countries", "country_mean", "global_level",
+                             (F.col("country_mean") - F.col("global_level")).alias("gap")))
+
+
+def decade_risk_summary(gold: DataFrame, keys=("country",)) -> DataFrame:
+    """Per place and decade: years reported, high-risk years, their share, and
+    the mean and largest anomaly (NULL and NaN anomalies skipped)."""
+    decade = (F.floor(F.col("year") / 10) * 10).cast("int").alias("decade")
+    valid = F.when(valid_number(ANOMALY), F.col(ANOMALY))
+    return (gold.groupBy(*keys, decade)
+                .agg(F.count(F.lit(1)).alias("years"), F.count_if(F.col(RISK) == 1).alias("risk_years"),
+                     F.avg(valid).alias("avg_anomaly"), F.max(valid).alias("max_anomaly"))
+                .select(*keys, "decade", "years", "risk_years", (F.col("risk_years") / F.col("years")).alias("risk_share"),
+                        "avg_anomaly", "max_anomaly"))

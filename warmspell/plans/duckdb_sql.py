@@ -313,3 +313,18 @@ UNION ALL SELECT 'gold_climate_country_indicators', (SELECT count(*) FROM gold_c
 UNION ALL SELECT 'gold_climate_state_indicators', (SELECT count(*) FROM gold_state)
 UNION ALL SELECT 'gold_climate_city_indicators', (SELECT count(*) FROM gold_city)
 UNION ALL SELECT 'gold_country_climate_predictions', {_TEST_ROWS}"""
+
+GLOBAL_COUNTRY_GAP = f"""WITH {GOLD_COUNTRY_CTES}, {GOLD_GLOBAL_CTES},
+countries AS (SELECT year, count(*) AS countries, avg(avg_yearly_temperature) AS country_mean
+              FROM gold_country GROUP BY year)
+SELECT c.year, c.countries, c.country_mean, g.avg_yearly_temperature AS global_level,
+       c.country_mean - g.avg_yearly_temperature AS gap
+FROM countries c JOIN gold_global g ON c.year = g.year"""
+
+DECADE_RISK_SUMMARY = f"""WITH {GOLD_COUNTRY_CTES}
+SELECT country, CAST(floor(year / 10) * 10 AS INTEGER) AS decade, count(*) AS years,
+       count(*) FILTER (WHERE high_climate_risk = 1) AS risk_years,
+       (count(*) FILTER (WHERE high_climate_risk = 1))::DOUBLE / count(*) AS risk_share,
+       avg(temperature_anomaly) FILTER (WHERE NOT isnan(temperature_anomaly)) AS avg_anomaly,
+       max(temperature_anomaly) FILTER (WHERE NOT isnan(temperature_anomaly)) AS max_anomaly
+FROM gold_country GROUP BY ALL"""

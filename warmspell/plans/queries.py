@@ -372,6 +372,16 @@ def city_risk_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.city_risk_rollup(_gold(spark, source_dir, CITY))
 
 
+def global_country_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Global land level against the mean of country levels, per year."""
+    return reports.global_country_gap(_gold(spark, source_dir, GLOBAL), _gold(spark, source_dir, COUNTRY))
+
+
+def decade_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country and decade: years, high-risk years, share, mean and largest anomaly."""
+    return reports.decade_risk_summary(_gold(spark, source_dir, COUNTRY))
+
+
 def anomaly_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate anomaly quantiles per grain."""
     return reports.anomaly_quantiles({g.name: _gold(spark, source_dir, g) for g in (COUNTRY, STATE, CITY)})
