@@ -28,14 +28,19 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
+             options: dict | None = None) -> DataFrame:
     """A CSV file or folder with a header row.
 
     With ``schema`` the file is read as text and the declared columns are cast,
     so no inference pass runs and unknown columns pass through as text; without
     it Spark infers every column's type, as an exploratory load would.
+    ``options`` go to Spark's CSV reader (for example ``nullValue`` when the
+    files mark NULL apart from the empty string).
     """
-    reader = spark.read.option("header", True)
+    # Names are kept exactly: surrounding white space is part of the value.
+    reader = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+                   .option("ignoreTrailingWhiteSpace", False).options(**(options or {})))
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return conform(reader.csv(path), schema)
@@ -45,10 +50,11 @@ def input_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_input(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_input(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet",
+               options: dict | None = None) -> DataFrame:
     """One raw input (``global_readings``, ``country_readings``, ...) with its declared types."""
     schema = INPUT_SCHEMAS[name]
     path = input_path(source_dir, name, fmt)
     if fmt == "csv":
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, options)
     return conform(spark.read.format(fmt).load(path), schema)

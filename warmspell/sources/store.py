@@ -41,19 +41,22 @@ class TableStore:
                 found.append((int(match.group(1)), match.group(2), f"{self.table_dir(name)}/{entry}"))
         return sorted(found)
 
-    def _committed(self, name: str) -> list[tuple[int, str | None, str]]:
-        return [s for s in self._snapshots(name) if fs.exists(self.spark, f"{s[2]}/_SUCCESS")]
+    def _is_committed(self, path: str) -> bool:
+        return fs.exists(self.spark, f"{path}/_SUCCESS")
 
     def latest_path(self, name: str) -> str | None:
-        committed = self._committed(name)
-        return committed[-1][2] if committed else None
+        """Folder of the newest complete snapshot; checks newest first."""
+        for _, _, path in reversed(self._snapshots(name)):
+            if self._is_committed(path):
+                return path
+        return None
 
     def exists(self, name: str) -> bool:
         return self.latest_path(name) is not None
 
     def has_tag(self, name: str, tag: str) -> bool:
         """Whether a completed write of ``name`` carries ``tag`` (a run id)."""
-        return any(t == tag for _, t, _ in self._committed(name))
+        return any(t == tag and self._is_committed(path) for _, t, path in self._snapshots(name))
 
     def read(self, name: str) -> DataFrame:
         """The newest complete contents of table ``name``."""
