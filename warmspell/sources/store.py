@@ -51,6 +51,13 @@ class TableStore:
                 return path
         return None
 
+    def latest_tag(self, name: str) -> str | None:
+        """Tag of the newest complete snapshot, if it has one."""
+        for _, tag, path in reversed(self._snapshots(name)):
+            if self._is_committed(path):
+                return tag
+        return None
+
     def exists(self, name: str) -> bool:
         return self.latest_path(name) is not None
 

@@ -67,35 +67,64 @@ def dedup_revisions(spark: SparkSession, folder: str, table_path: str, checkpoin
 
 
 WINNERS_TABLE = "city_revision_winners"
+BASE_SUFFIX = "_before_revisions"
+
+
+def _winners_version(store: TableStore) -> str | None:
+    path = store.latest_path(WINNERS_TABLE)
+    return path.rsplit("/", 1)[-1] if path else None
+
+
+def sync_revised_table(store: TableStore, silver_table: str) -> bool:
+    """Rewrite ``silver_table`` as its base with all stored winners applied,
+    unless it already reflects the newest winners snapshot.  Returns whether it
+    wrote.  The base is the table as cleaning last wrote it, before any
+    revision, kept under ``<silver_table>_before_revisions``; a newer write by
+    cleaning (a snapshot not tagged with a winners version) becomes the base."""
+    version = _winners_version(store)
+    if version is None or store.has_tag(silver_table, version):
+        return False
+    base_table = silver_table + BASE_SUFFIX
+    applied = store.latest_tag(silver_table)
+    if not store.exists(base_table) or not (applied or "").startswith("v"):
+        store.overwrite(store.read(silver_table), base_table)
+    store.overwrite(rev.apply_revisions(store.read(base_table), store.read(WINNERS_TABLE)), silver_table, tag=version)
+    return True
 
 
 def upsert_revisions(spark: SparkSession, folder: str, store: TableStore, checkpoint: str, silver_table: str,
-                     glob: str | None = None, available_now: bool = True, max_files_per_trigger: int | None = None):
+                     glob: str | None = None, available_now: bool = True, max_files_per_trigger: int | None = None,
+                     sync_each_batch: bool | None = None):
     """Apply arriving revisions to the stored cleaned city table.
 
-    Each micro-batch's winners are merged into a stored winners table (latest
-    issue time per city-month) and the silver table is rewritten from its base
-    with all winners applied.  Merging by maximum is idempotent, and a batch
-    whose snapshot already exists is skipped, so replays apply nothing twice;
-    late and out-of-order revisions still win by issue time.
+    Each micro-batch only merges its winners into the stored winners table
+    (latest issue time per city-month, a table the size of the feed).  The large
+    cleaned table is rewritten from its pre-revision base with all winners
+    applied once per run - after an ``available_now`` run, or after every batch
+    of a continuous query (``sync_each_batch``).  Merging by maximum is
+    idempotent and a batch whose winners snapshot exists is skipped, so replays
+    apply nothing twice; late and out-of-order revisions still win by issue
+    time.  A stop between the two steps is repaired by the next run.
     """
-    base = store.read(silver_table)
-    base_path = store.latest_path(silver_table)
+    sync_each_batch = (not available_now) if sync_each_batch is None else sync_each_batch
+    sync_revised_table(store, silver_table)
 
     def apply_batch(batch: DataFrame, batch_id: int):
         tag = f"batch{batch_id:010d}"
-        if store.has_tag(silver_table, tag):
-            return
-        batch_winners = rev.winners(batch)
-        merged = rev.merge_winners(store.read(WINNERS_TABLE), batch_winners) if store.exists(WINNERS_TABLE) \
-            else batch_winners
-        store.overwrite(merged, WINNERS_TABLE, tag=tag)
-        store.overwrite(rev.apply_revisions(base, store.read(WINNERS_TABLE)), silver_table, tag=tag)
+        if not store.has_tag(WINNERS_TABLE, tag):
+            batch_winners = rev.winners(batch)
+            merged = rev.merge_winners(store.read(WINNERS_TABLE), batch_winners) if store.exists(WINNERS_TABLE) \
+                else batch_winners
+            store.overwrite(merged, WINNERS_TABLE, tag=tag)
+        if sync_each_batch:
+            sync_revised_table(store, silver_table)
 
     stream = read_stream(spark, folder, CITY_REVISIONS, glob, max_files_per_trigger=max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     query = _run(writer, available_now)
-    return query, base_path
+    if available_now:
+        sync_revised_table(store, silver_table)
+    return query
 
 
 def arrivals_daily(spark: SparkSession, folder: str, partials_path: str, checkpoint: str, glob: str | None = None,
