@@ -147,8 +147,9 @@ def test_collapsed_rolling_equals_direct_window(spark, sample):
     df = spark.createDataFrame(rows, CITY_SCHEMA)
     fast, direct = _rows(rolling_indicators(df, CITY.keys)), _rows(_direct_rolling(df))
     plain = _rows(rolling_indicators(df, CITY.keys, collapse_copies=False))
-    assert len(fast) == len(direct) == len(plain) == len(rows)
-    for a, b in list(zip(fast, direct)) + list(zip(plain, direct)):
+    chunked = _rows(rolling_indicators(df, CITY.keys, copy_chunk=3))
+    assert len(fast) == len(direct) == len(plain) == len(chunked) == len(rows)
+    for a, b in list(zip(fast, direct)) + list(zip(plain, direct)) + list(zip(chunked, direct)):
         for x, y in zip(a, b):
             assert (x is None and y is None) or x == y or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
 
@@ -165,3 +166,16 @@ def test_date_rule(spark):
     raw = spark.createDataFrame([(t, 1.0, None, "A") for t in texts], COUNTRY_RAW.rsplit(",", 1)[0])
     kept = sorted(r.date for r in cleaning.clean(raw, COUNTRY).collect())
     assert kept == [dt.date(2001, 1, 1), dt.date(2001, 1, 1), dt.date(2001, 1, 5), dt.date(2001, 3, 1)]
+
+
+def test_large_copy_groups_expand_in_chunks(spark):
+    # One made-up reading repeated 40 times among ordinary months, with a copy chunk of 3.
+    rows = [(float(i % 7), 0.1, "Hot", "Z", None, None, _month(i)) for i in range(30)]
+    rows += [(9.5, 0.1, "Hot", "Z", None, None, _month(12))] * 40
+    rows += [(1.0, 0.1, "Cool", "Z", None, None, _month(i)) for i in range(5)]
+    df = spark.createDataFrame(rows, CITY_SCHEMA)
+    chunked, direct = _rows(rolling_indicators(df, CITY.keys, copy_chunk=3)), _rows(_direct_rolling(df))
+    assert len(chunked) == len(direct) == len(rows)
+    for a, b in zip(chunked, direct):
+        for x, y in zip(a, b):
+            assert (x is None and y is None) or x == y or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)

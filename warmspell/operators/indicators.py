@@ -113,44 +113,10 @@ def _sql(text: str) -> Column:
     return F.expr(" ".join(text.split()))
 
 
-def rolling_indicators(silver: DataFrame, keys, value: str = "AverageTemperature", date_col: str = "date",
-                       rows: int = 12, level: str = ROLLING_LEVEL, collapse_copies: bool = True) -> DataFrame:
-    """Per-row gold indicators on a trailing ``rows``-reading mean.
-
-    Each place's rows are ordered by date, then by ``value`` ascending with NULLs
-    first, then by the remaining columns (so the order is total and repeatable).
-    One output row per input row, repeats included.
-
-    Identical rows are collapsed first (partial aggregation before the shuffle),
-    so the window sees each distinct row once with its copy count.  The ``k``-th
-    copy of a distinct row (``k`` from 0) averages its own ``k + 1`` copies with
-    the last ``rows - 1 - k`` readings before it, which lie within the previous
-    ``rows - 1`` distinct rows; from the ``rows``-th copy on the frame holds only
-    copies, so each distinct row yields at most ``rows`` different levels.  The
-    baseline and spread are weighted sums over those levels, computed with
-    whole-place windows on the same partitioning, and only the final rows are
-    expanded back to one row per copy.
-
-    The collapse costs one extra shuffle of the distinct rows.  With
-    ``collapse_copies=False`` the same numbers come from a direct window over
-    every row, one shuffle cheaper, for data known to hold no large groups of
-    identical rows (a place's rows then all go through one window task).
-    """
-    keys = list(keys)
-    cols = silver.columns
-    rest = [c for c in cols if c not in set(keys) | {date_col, value}]
-    place = Window.partitionBy(*keys)
-    order = [F.col(date_col).asc_nulls_first(), F.col(value).asc_nulls_first(),
-             *[F.col(c).asc_nulls_first() for c in rest]]
-    ordered = place.orderBy(*order)
+def _collapsed_levels(runs: DataFrame, keys, ordered, place, value: str, rows: int) -> DataFrame:
+    """Distinct rows (with copy count ``_n``) plus ``_levels`` (one element per
+    copy position, at most ``rows``) and the place's baseline and spread."""
     back = rows - 1
-    tail_cols = [c for c in cols if c not in set(keys) | {date_col}]
-    if not collapse_copies:
-        direct = attach_statistics(rolling_mean(silver, keys, order, value, rows, level), keys, level)
-        direct = calendar_parts(direct, ("year", "month"), date_col)
-        return direct.select(*keys, date_col, "year", "month", *tail_cols, level, *STAT_COLUMNS)
-
-    runs = silver.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     frame = ordered.rowsBetween(-back, 0)
     reading = F.struct(F.col(value).alias("t"), F.col("_n").alias("n"))
     runs = runs.select("*", (F.max("_n").over(frame) == 1).alias("_simple"), F.avg(value).over(frame).alias("_r0"),
@@ -192,10 +158,71 @@ def rolling_indicators(silver: DataFrame, keys, value: str = "AverageTemperature
     s2 = F.sum("_s2").over(place)
     runs = runs.withColumn(SPREAD, F.when(n >= 2, F.sqrt(F.greatest((s2 - s1 * s1 / n) / (n - 1), F.lit(0.0)))))
 
-    expanded = (runs.select(*cols, BASELINE, SPREAD, F.explode("_levels").alias("_e"))
-                    .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.ceil(F.col("_e.m") / COPY_CHUNK).cast("int") - 1)))
-                    .withColumn("_copy", F.explode(F.sequence(
-                        F.lit(1), F.least(F.lit(COPY_CHUNK), F.col("_e.m") - F.col("_chunk") * COPY_CHUNK).cast("int")))))
+    return runs
+
+
+def rolling_indicators(silver: DataFrame, keys, value: str = "AverageTemperature", date_col: str = "date",
+                       rows: int = 12, level: str = ROLLING_LEVEL, collapse_copies: bool = True,
+                       copy_chunk: int = COPY_CHUNK) -> DataFrame:
+    """Per-row gold indicators on a trailing ``rows``-reading mean.
+
+    Each place's rows are ordered by date, then by ``value`` ascending with NULLs
+    first, then by the remaining columns (so the order is total and repeatable).
+    One output row per input row, repeats included.
+
+    Identical rows are collapsed first (partial aggregation before the shuffle),
+    so the window sees each distinct row once with its copy count.  The ``k``-th
+    copy of a distinct row (``k`` from 0) averages its own ``k + 1`` copies with
+    the last ``rows - 1 - k`` readings before it, which lie within the previous
+    ``rows - 1`` distinct rows; from the ``rows``-th copy on the frame holds only
+    copies, so each distinct row yields at most ``rows`` different levels.  The
+    baseline and spread are weighted sums over those levels, computed with
+    whole-place windows on the same partitioning, and only the final rows are
+    expanded back to one row per copy; a row with more than ``copy_chunk``
+    copies is expanded in chunks spread over many tasks.
+
+    The collapse costs one extra shuffle of the distinct rows.  With
+    ``collapse_copies=False`` the same numbers come from a direct window over
+    every row, one shuffle cheaper, for data known to hold no large groups of
+    identical rows (a place's rows then all go through one window task).
+    """
+    keys = list(keys)
+    cols = silver.columns
+    rest = [c for c in cols if c not in set(keys) | {date_col, value}]
+    place = Window.partitionBy(*keys)
+    order = [F.col(date_col).asc_nulls_first(), F.col(value).asc_nulls_first(),
+             *[F.col(c).asc_nulls_first() for c in rest]]
+    ordered = place.orderBy(*order)
+    back = rows - 1
+    tail_cols = [c for c in cols if c not in set(keys) | {date_col}]
+    if not collapse_copies:
+        direct = attach_statistics(rolling_mean(silver, keys, order, value, rows, level), keys, level)
+        direct = calendar_parts(direct, ("year", "month"), date_col)
+        return direct.select(*keys, date_col, "year", "month", *tail_cols, level, *STAT_COLUMNS)
+
+    runs = silver.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    levels = _collapsed_levels(runs, keys, ordered, place, value, rows)
+    elements = levels.select(*cols, BASELINE, SPREAD, F.explode("_levels").alias("_e"))
+    inline = (elements.filter(F.col("_e.m") <= copy_chunk)
+                      .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_e.m").cast("int")))))
+
+    # Places holding a row with more than ``copy_chunk`` copies are windowed again
+    # on their own (their collapsed rows are few; the place shuffle is reused),
+    # and their big copy groups are cut into chunks that a repartition spreads
+    # over tasks before expanding.
+    hot_runs = (runs.withColumn("_hot", F.max("_n").over(ordered.rowsBetween(Window.unboundedPreceding,
+                                                                             Window.unboundedFollowing)))
+                    .filter(F.col("_hot") > copy_chunk + back).drop("_hot"))
+    hot_levels = _collapsed_levels(hot_runs, keys, ordered, place, value, rows)
+    partitions = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = (hot_levels.select(*cols, BASELINE, SPREAD, F.explode("_levels").alias("_e"))
+                     .filter(F.col("_e.m") > copy_chunk)
+                     .withColumn("_chunk", F.explode(F.sequence(
+                         F.lit(0), (F.ceil(F.col("_e.m") / copy_chunk) - 1).cast("int"))))
+                     .repartition(partitions, *keys, "_chunk")
+                     .withColumn("_copy", F.explode(F.sequence(
+                         F.lit(1), F.least(F.lit(copy_chunk), F.col("_e.m") - F.col("_chunk") * copy_chunk).cast("int")))))
+    expanded = inline.unionByName(hot.drop("_chunk"))
     out = (expanded.withColumn(level, F.col("_e.r"))
                    .withColumn(ANOMALY, anomaly(F.col(level), F.col(BASELINE)))
                    .withColumn(RISK, risk_label(F.col(ANOMALY), F.col(SPREAD))))
