@@ -69,25 +69,25 @@ GOLD_GLOBAL_CTES = SILVER_GLOBAL_CTE + ",\n" + _yearly_gold_ctes(
     "gold_global", "silver_global", "", "LandAverageTemperature")
 
 
-def _city_gold_ctes(silver: str) -> str:
+def _city_gold_ctes(silver: str, name: str = "gold_city") -> str:
     order = ("date, AverageTemperature ASC NULLS FIRST, AverageTemperatureUncertainty ASC NULLS FIRST, "
              "latitude ASC NULLS FIRST, longitude ASC NULLS FIRST")
-    return f"""city_rolling AS (
+    return f"""{name}_rolling AS (
   SELECT *, avg(AverageTemperature) OVER (PARTITION BY country, city ORDER BY {order}
                                           ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS rolling_12_month_avg_temp
   FROM {silver}),
-city_based AS (
+{name}_based AS (
   SELECT *, avg(rolling_12_month_avg_temp) OVER (PARTITION BY country, city) AS historical_avg_temperature
-  FROM city_rolling),
-city_anom AS (
-  SELECT *, rolling_12_month_avg_temp - historical_avg_temperature AS temperature_anomaly FROM city_based),
-city_spread AS (
-  SELECT *, stddev_samp(temperature_anomaly) OVER (PARTITION BY country, city) AS anomaly_stddev FROM city_anom),
-gold_city AS (
+  FROM {name}_rolling),
+{name}_anom AS (
+  SELECT *, rolling_12_month_avg_temp - historical_avg_temperature AS temperature_anomaly FROM {name}_based),
+{name}_spread AS (
+  SELECT *, stddev_samp(temperature_anomaly) OVER (PARTITION BY country, city) AS anomaly_stddev FROM {name}_anom),
+{name} AS (
   SELECT country, city, date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
          AverageTemperature, AverageTemperatureUncertainty, latitude, longitude, rolling_12_month_avg_temp,
          historical_avg_temperature, temperature_anomaly, anomaly_stddev, {RISK} AS high_climate_risk
-  FROM city_spread)"""
+  FROM {name}_spread)"""
 
 
 GOLD_CITY_CTES = SILVER_CITY_CTE + ",\n" + _city_gold_ctes("silver_city")
@@ -328,3 +328,22 @@ SELECT country, CAST(floor(year / 10) * 10 AS INTEGER) AS decade, count(*) AS ye
        avg(temperature_anomaly) FILTER (WHERE NOT isnan(temperature_anomaly)) AS avg_anomaly,
        max(temperature_anomaly) FILTER (WHERE NOT isnan(temperature_anomaly)) AS max_anomaly
 FROM gold_country GROUP BY ALL"""
+
+STATE_KEYED_SPLIT = f"""WITH {GOLD_STATE_CTES}
+SELECT country, state, year,
+       CASE WHEN ('0x' || substr(md5('42|' || country || '|' || state || '|' || CAST(year AS VARCHAR)), 1, 8))::UBIGINT
+                 % 100 < 80 THEN 'train' ELSE 'test' END AS split
+FROM gold_state WHERE {_COMPLETE}"""
+
+REVISION_LABEL_SHIFT = f"""WITH {SILVER_CITY_CTE}, {_REVISION_CTES},
+{_city_gold_ctes("silver_city", "gold_before")}, {_city_gold_ctes("upserted", "gold_after")},
+changed AS (SELECT DISTINCT Country AS country, City AS city FROM winners),
+b AS (SELECT country, city, count(*) AS readings_before, count(*) FILTER (WHERE high_climate_risk = 1) AS risk_before
+      FROM gold_before SEMI JOIN changed USING (country, city) GROUP BY ALL),
+a AS (SELECT country, city, count(*) AS readings_after, count(*) FILTER (WHERE high_climate_risk = 1) AS risk_after
+      FROM gold_after SEMI JOIN changed USING (country, city) GROUP BY ALL)
+SELECT coalesce(b.country, a.country) AS country, coalesce(b.city, a.city) AS city,
+       coalesce(readings_before, 0) AS readings_before, coalesce(risk_before, 0) AS risk_before,
+       coalesce(readings_after, 0) AS readings_after, coalesce(risk_after, 0) AS risk_after,
+       coalesce(risk_after, 0) - coalesce(risk_before, 0) AS risk_change
+FROM b FULL OUTER JOIN a ON b.country = a.country AND b.city = a.city"""

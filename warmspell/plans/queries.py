@@ -18,7 +18,8 @@ from warmspell.operators import model as m
 from warmspell.operators.grains import CITY, COUNTRY, GLOBAL, GRAINS, STATE
 from warmspell.operators.indicators import ANOMALY, ROLLING_LEVEL, SPREAD
 from warmspell.plans import layers, models, refresh
-from warmspell.plans.incremental import refresh_city_indicators
+from warmspell.operators import revisions as rev
+from warmspell.plans.incremental import label_shift, refresh_city_indicators
 from warmspell.session import fresh_dir
 from warmspell.sources.readers import read_input
 from warmspell.sources.schemas import CITY_READINGS
@@ -160,6 +161,18 @@ def city_indicators_after_revisions(spark: SparkSession, source_dir: str) -> Dat
     return refresh_city_indicators(store, read_input(spark, source_dir, "city_revisions"))
 
 
+def revision_label_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per city touched by the revisions: readings and high-risk readings in the
+    gold city table before and after the revisions are applied."""
+    store = _store(spark, "revision_label_shift")
+    store.overwrite(_silver(spark, source_dir, CITY), CITY.silver_table)
+    store.overwrite(layers.gold_city(store.read(CITY.silver_table)), CITY.gold_table)
+    before = store.read(CITY.gold_table)
+    revisions = read_input(spark, source_dir, "city_revisions")
+    after = refresh_city_indicators(store, revisions)
+    return label_shift(before, after, rev.changed_places(rev.winners(revisions)))
+
+
 # Streaming --------------------------------------------------------------------------
 
 def _stream_dirs(spark, label):
@@ -221,6 +234,12 @@ def country_keyed_split(spark: SparkSession, source_dir: str) -> DataFrame:
     return m.keyed_split(vectors, ["country", "year"]).select("country", "year", "split")
 
 
+def state_keyed_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train/test assignment of each complete state-year by key hash."""
+    vectors = m.feature_vectors(_gold(spark, source_dir, STATE), ["country", "state"])
+    return m.keyed_split(vectors, ["country", "state", "year"]).select("country", "state", "year", "split")
+
+
 def country_risk_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit on the country training split; store and return test-split predictions."""
     predictions = models.country_predictions(_gold(spark, source_dir, COUNTRY))[0]
