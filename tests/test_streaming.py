@@ -40,11 +40,11 @@ def test_revision_feed_jobs_match_batch_semantics(spark, data_root, scratch):
     revisions = read_input(spark, f"{data_root}/odd", "city_revisions")
     landing = f"{scratch}/landing"
     _land(revisions, landing, 3)
-    # Copies of already delivered messages arrive in a much later file.
-    _land(revisions.orderBy(F.rand(5)).limit(200), landing, 1, 3)
-
     dedup = f"{scratch}/distinct"
     jobs.dedup_revisions(spark, landing, dedup, f"{scratch}/cp1", max_files_per_trigger=1)
+    # Copies of already delivered messages arrive in a much later file, after a restart.
+    _land(revisions.orderBy(F.rand(5)).limit(200), landing, 1, 3)
+    jobs.dedup_revisions(spark, landing, dedup, f"{scratch}/cp1", max_files_per_trigger=1)
     got = spark.read.parquet(dedup)
     assert got.count() == revisions.select("revision_id").distinct().count()
     assert diff_rows(got.collect(), rev.distinct_messages(revisions).collect()) == []
@@ -73,3 +73,34 @@ def test_revision_feed_jobs_match_batch_semantics(spark, data_root, scratch):
     jobs.upsert_revisions(spark, landing, upserts, f"{scratch}/cp4", CITY.silver_table)
     assert diff_rows(upserts.read(CITY.silver_table).collect(), want.collect()) == []
     assert CITY_REVISIONS.fieldNames()[0] == "revision_id"
+
+
+def test_failed_batch_replays_without_applying_twice(spark, data_root, scratch):
+    revisions = read_input(spark, f"{data_root}/odd", "city_revisions")
+    landing = f"{scratch}/landing"
+    _land(revisions, landing, 3)
+    silver = cleaning.clean(read_input(spark, f"{data_root}/odd", "city_readings"), CITY)
+    store = TableStore(spark, f"{scratch}/store")
+    store.overwrite(silver, CITY.silver_table)
+
+    class FlakyStore(TableStore):
+        """Fails the second winners write, as a lost executor would."""
+        writes = 0
+
+        def overwrite(self, df, name, tag=None):
+            if name == jobs.WINNERS_TABLE:
+                FlakyStore.writes += 1
+                if FlakyStore.writes == 2:
+                    raise RuntimeError("simulated failure")
+            return super().overwrite(df, name, tag)
+
+    flaky = FlakyStore(spark, store.root)
+    try:
+        jobs.upsert_revisions(spark, landing, flaky, f"{scratch}/cp", CITY.silver_table, max_files_per_trigger=1)
+    except Exception as failure:
+        assert "simulated failure" in str(failure)
+    else:
+        raise AssertionError("the stream should have stopped")
+    jobs.upsert_revisions(spark, landing, store, f"{scratch}/cp", CITY.silver_table, max_files_per_trigger=1)
+    want = rev.apply_revisions(silver, rev.winners(revisions))
+    assert diff_rows(store.read(CITY.silver_table).collect(), want.collect()) == []
