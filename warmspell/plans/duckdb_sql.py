@@ -279,7 +279,9 @@ CITY_REVISION_UPSERT = f"WITH {SILVER_CITY_CTE}, {_REVISION_CTES} SELECT * FROM
 CITY_INDICATORS_AFTER_REVISIONS = (f"WITH {SILVER_CITY_CTE}, {_REVISION_CTES}, {_city_gold_ctes('upserted')} "
                                    f"SELECT * FROM gold_city")
 
-REVISION_DEDUP_STREAM = """SELECT * FROM city_revisions QUALIFY row_number() OVER (PARTITION BY revision_id) = 1"""
+REVISION_DEDUP_STREAM = """SELECT revision_id, timezone('UTC', issued_at) AS issued_at, dt, AverageTemperature,
+       AverageTemperatureUncertainty, City, Country, Latitude, Longitude
+FROM city_revisions QUALIFY row_number() OVER (PARTITION BY revision_id) = 1"""
 
 REVISION_ARRIVALS_DAILY = f"""WITH msgs AS (
   SELECT *, {D} AS date, CAST(timezone('UTC', issued_at) AS DATE) AS day
@@ -293,7 +295,7 @@ SELECT day, count(*) AS messages, count(*) FILTER (WHERE NOT ok) AS invalid,
 FROM flags GROUP BY day"""
 
 LATEST_CITY_MONTH_STREAM = f"""WITH {_WINNERS_CTES}
-SELECT Country AS country, City AS city, date, AverageTemperature, issued_at FROM winners
+SELECT Country AS country, City AS city, date, AverageTemperature, timezone('UTC', issued_at) AS issued_at FROM winners
 QUALIFY row_number() OVER (PARTITION BY Country, City ORDER BY date DESC) = 1"""
 
 STREAMING_CITY_INGEST = "SELECT * FROM city_readings"
