@@ -415,5 +415,3 @@ def approx_yearly_median_city_temperature(spark: SparkSession, source_dir: str)
     """Approximate median city reading per year."""
     return reports.approx_yearly_median(_silver(spark, source_dir, CITY))
 
-
-__all__ = [n for n, v in dict(globals()).items() if callable(v) and not n.startswith("_") and v.__module__ == __name__]

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warmspell.operators.grains import CITY, COUNTRY, GLOBAL, GRAINS, STATE
+from warmspell.operators.grains import CITY, COUNTRY, GRAINS, STATE
 from warmspell.plans import layers
 from warmspell.plans.models import COUNTRY_PREDICTIONS_TABLE, country_predictions
 from warmspell.sources import fs
