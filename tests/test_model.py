@@ -133,3 +133,14 @@ def test_coefficients_reproduce_probabilities(spark, country_gold):
         z = coef["intercept"] + sum(coef[f] * float(r[f]) for f in m.YEARLY_FEATURES)
         p = 1 / (1 + math.exp(-z)) if z >= 0 else math.exp(z) / (1 + math.exp(z))
         assert abs(p - r.probability[1]) < 1e-6
+
+
+def test_grain_model_auc_equals_pairwise_count(spark, data_root):
+    from warmspell.plans import queries as q
+    source = f"{data_root}/sf0.001"
+    for predictions, auc in ((q.state_risk_predictions, q.state_model_auc), (q.city_risk_predictions, q.city_model_auc)):
+        rows = [(r.high_climate_risk, r.probability[1]) for r in predictions(spark, source).collect()]
+        got = auc(spark, source).first()
+        assert got.test_rows == len(rows) and got.positives == sum(label for label, _ in rows)
+        want = _pairwise_auc(rows)
+        assert (got.auc is None and want is None) or math.isclose(got.auc, want, rel_tol=1e-12)

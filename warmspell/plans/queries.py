@@ -263,6 +263,16 @@ def country_model_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.test_auc(country_risk_predictions(spark, source_dir))
 
 
+def state_model_auc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact ROC AUC of the state classifier on its test split."""
+    return models.test_auc(state_risk_predictions(spark, source_dir))
+
+
+def city_model_auc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact ROC AUC of the city classifier on its test split."""
+    return models.test_auc(city_risk_predictions(spark, source_dir))
+
+
 def country_model_confusion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confusion counts of the country classifier on its test split."""
     return m.confusion_matrix(country_risk_predictions(spark, source_dir))
