@@ -125,7 +125,15 @@ def _direct_rolling(df):
 
 
 def _none_first(t):
-    return tuple((v is None, v if v is not None else 0) for v in t)
+    return tuple((v is None, isinstance(v, float) and math.isnan(v), v if v is not None and v == v else 0) for v in t)
+
+
+def _same(x, y):
+    if x is None or y is None:
+        return x is None and y is None
+    if isinstance(x, float) and math.isnan(x):
+        return isinstance(y, float) and math.isnan(y)
+    return x == y or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
 
 
 def _rows(df):
@@ -134,7 +142,7 @@ def _rows(df):
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=_none_first)
 
 
-temps = st.one_of(st.none(), st.sampled_from([-3.5, 0.0, 1.25, 2.0, 7.75, 12.5]))
+temps = st.one_of(st.none(), st.sampled_from([-3.5, 0.0, 1.25, 2.0, 7.75, 12.5]), st.just(float("nan")))
 readings = st.lists(st.tuples(st.sampled_from(["P", "Q"]), st.integers(0, 30), temps, st.sampled_from([0.1, 0.2]),
                               st.integers(1, 14)), min_size=1, max_size=25)
 
@@ -150,8 +158,7 @@ def test_collapsed_rolling_equals_direct_window(spark, sample):
     chunked = _rows(rolling_indicators(df, CITY.keys, copy_chunk=3))
     assert len(fast) == len(direct) == len(plain) == len(chunked) == len(rows)
     for a, b in list(zip(fast, direct)) + list(zip(plain, direct)) + list(zip(chunked, direct)):
-        for x, y in zip(a, b):
-            assert (x is None and y is None) or x == y or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+        assert all(_same(x, y) for x, y in zip(a, b)), (a, b)
 
 
 def test_cleaning_accepts_date_typed_months(spark):
