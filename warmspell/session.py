@@ -23,12 +23,19 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8,
                   app_name: str = "warmspell", extra: dict | None = None) -> SparkSession:
-    """A session for local runs and tests; on a cluster use the session you are given."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """A session with the settings above.
+
+    ``master=None`` leaves the master to ``spark-submit`` (a cluster run), and
+    ``shuffle_partitions=None`` leaves the cluster's shuffle width alone.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
