@@ -144,3 +144,11 @@ def test_grain_model_auc_equals_pairwise_count(spark, data_root):
         assert got.test_rows == len(rows) and got.positives == sum(label for label, _ in rows)
         want = _pairwise_auc(rows)
         assert (got.auc is None and want is None) or math.isclose(got.auc, want, rel_tol=1e-12)
+
+
+def test_random_split_is_disjoint_and_complete(spark):
+    df = spark.range(500).withColumnRenamed("id", "k")
+    train, test = m.train_test_split(df, 0.8, 42)
+    left, right = {r.k for r in train.collect()}, {r.k for r in test.collect()}
+    assert not left & right and left | right == set(range(500))
+    assert 300 < len(left) < 480

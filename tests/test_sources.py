@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from comparing import diff_rows
-from warmspell.operators.grains import CITY
+from warmspell.operators.grains import CITY, COUNTRY
 from warmspell.plans import layers
 from warmspell.sources.readers import read_csv, read_input
 from warmspell.sources.schemas import CITY_READINGS
@@ -32,3 +32,13 @@ def test_declared_types_and_extra_columns(spark, scratch):
     assert [r.AverageTemperature for r in rows] == [1.5, None]
     assert rows[0].Note == "keep me" and rows[0].Latitude is None
     assert layers.silver(df, CITY).filter(F.col("Note") == "keep me").count() == 1
+
+
+def test_csv_without_schema_infers_types(spark, scratch):
+    path = os.path.join(scratch, "inferred.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("dt,AverageTemperature,Country\n2001-01-01,1.5,A\n2001-02-01,2.25,B\n")
+    df = read_csv(spark, path)
+    assert dict(df.dtypes)["AverageTemperature"] == "double"
+    assert dict(df.dtypes)["dt"] in ("date", "string", "timestamp")
+    assert layers.silver(df, COUNTRY).count() == 2
