@@ -186,6 +186,8 @@ def rolling_indicators(silver: DataFrame, keys, value: str = "AverageTemperature
     every row, one shuffle cheaper, for data known to hold no large groups of
     identical rows (a place's rows then all go through one window task).
     """
+    if rows < 2:
+        raise ValueError("a rolling mean needs a frame of at least 2 rows")
     keys = list(keys)
     cols = silver.columns
     rest = [c for c in cols if c not in set(keys) | {date_col, value}]
