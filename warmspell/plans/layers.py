@@ -39,6 +39,17 @@ def gold_city(silver_city: DataFrame) -> DataFrame:
     return rolling_indicators(silver_city, CITY.keys, "AverageTemperature")
 
 
+def gold_city_levels(silver_city: DataFrame) -> DataFrame:
+    """City indicators for consumers that need no uncertainty or coordinates.
+
+    Only (country, city, date, AverageTemperature) enter the computation, so the
+    shuffles are narrower and more rows collapse as copies.  Rows equal in those
+    four columns are tied in the reading order whatever their other columns, so
+    the multiset of output rows over these columns equals that of ``gold_city``.
+    """
+    return gold_city(silver_city.select("country", "city", "date", "AverageTemperature"))
+
+
 def gold_global(silver_global: DataFrame) -> DataFrame:
     """Yearly indicators of the global land series, taken as one place.
 
@@ -59,5 +70,5 @@ def gold_from_source(spark: SparkSession, source_dir: str, grain: Grain, fmt: st
     return builder(silver_from_source(spark, source_dir, grain, fmt))
 
 
-__all__ = ["raw", "silver", "gold_country", "gold_state", "gold_city", "gold_global",
+__all__ = ["raw", "silver", "gold_country", "gold_state", "gold_city", "gold_city_levels", "gold_global",
            "silver_from_source", "gold_from_source", "GRAINS"]

@@ -45,6 +45,11 @@ def _gold(spark, source_dir, grain):
     return layers.gold_from_source(spark, source_dir, grain)
 
 
+def _city_levels(spark, source_dir):
+    """City indicators without uncertainty and coordinates, for summaries."""
+    return layers.gold_city_levels(_silver(spark, source_dir, CITY))
+
+
 def _stored(spark: SparkSession, label: str, df: DataFrame, table: str) -> DataFrame:
     store = _store(spark, label)
     store.overwrite(df, table)
@@ -254,7 +259,7 @@ def state_risk_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def city_risk_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The classifier on city readings with the rolling level; stored test-split predictions."""
-    predictions = models.city_predictions(_gold(spark, source_dir, CITY))[0]
+    predictions = models.city_predictions(_city_levels(spark, source_dir))[0]
     return _stored(spark, "city_predictions", predictions, models.CITY_PREDICTIONS_TABLE)
 
 
@@ -313,7 +318,7 @@ def state_risk_balance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def city_risk_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """City readings per risk label."""
-    return reports.risk_distribution(_gold(spark, source_dir, CITY))
+    return reports.risk_distribution(_city_levels(spark, source_dir))
 
 
 def latest_country_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -336,7 +341,7 @@ def latest_state_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_city_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fifteen most recent city readings with rolling mean, anomaly and label."""
-    return reports.latest_rows(_gold(spark, source_dir, CITY), "date", ["country", "city"], 15,
+    return reports.latest_rows(_city_levels(spark, source_dir), "date", ["country", "city"], 15,
                                ["country", "city", "date", ROLLING_LEVEL, ANOMALY, "high_climate_risk"],
                                tie_cols=[ROLLING_LEVEL])
 
@@ -398,7 +403,7 @@ def state_risk_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def city_risk_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per country-year: city readings and cities labelled high risk."""
-    return reports.city_risk_rollup(_gold(spark, source_dir, CITY))
+    return reports.city_risk_rollup(_city_levels(spark, source_dir))
 
 
 def global_country_gap(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -413,7 +418,8 @@ def decade_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def anomaly_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate anomaly quantiles per grain."""
-    return reports.anomaly_quantiles({g.name: _gold(spark, source_dir, g) for g in (COUNTRY, STATE, CITY)})
+    return reports.anomaly_quantiles({"country": _gold(spark, source_dir, COUNTRY), "state": _gold(spark, source_dir, STATE),
+                                      "city": _city_levels(spark, source_dir)})
 
 
 def approx_cities_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
