@@ -24,6 +24,7 @@ def test_csv_input_reads_like_parquet(spark, data_root, scratch):
 
 def test_declared_types_and_extra_columns(spark, scratch):
     path = os.path.join(scratch, "extra.csv")
+    # Made-up readings: invented place names, one malformed temperature and an extra column.
     with open(path, "w", encoding="utf-8") as out:
         out.write("dt,AverageTemperature,City,Country,Note\n2001-01-01,1.5,Åby,Nørland,keep me\n2001-02-01,oops,Åby,Nørland,x\n")
     df = read_csv(spark, path, CITY_READINGS)
@@ -36,6 +37,7 @@ def test_declared_types_and_extra_columns(spark, scratch):
 
 def test_csv_without_schema_infers_types(spark, scratch):
     path = os.path.join(scratch, "inferred.csv")
+    # Made-up readings for two invented countries.
     with open(path, "w", encoding="utf-8") as out:
         out.write("dt,AverageTemperature,Country\n2001-01-01,1.5,A\n2001-02-01,2.25,B\n")
     df = read_csv(spark, path)
