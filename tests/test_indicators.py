@@ -168,6 +168,7 @@ def test_cleaning_accepts_date_typed_months(spark):
 
 
 def test_date_rule(spark):
+    # Made-up month texts, several deliberately malformed.
     texts = [" 2001-1-5 ", "2001", "2001-3", "2001-01-01T10:00", "2001-02-30", "31/12/1987", "", None, "19xx-06-01",
              "2003-13-01", "+2001-01-01", "20011-01-01", "n/a"]
     raw = spark.createDataFrame([(t, 1.0, None, "A") for t in texts], COUNTRY_RAW.rsplit(",", 1)[0])
