@@ -187,3 +187,23 @@ def test_large_copy_groups_expand_in_chunks(spark):
     for a, b in zip(chunked, direct):
         for x, y in zip(a, b):
             assert (x is None and y is None) or x == y or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_anomalies_sum_to_zero_per_place(spark, data_root):
+    for grain, keys in ((COUNTRY, ["country"]), (STATE, ["country", "state"]), (CITY, ["country", "city"])):
+        gold = layers.gold_from_source(spark, f"{data_root}/odd", grain)
+        sums = gold.groupBy(*keys).agg(F.sum("temperature_anomaly").alias("s"),
+                                       F.max(F.abs("historical_avg_temperature")).alias("b"),
+                                       F.count("temperature_anomaly").alias("n")).collect()
+        for r in sums:
+            if r.n:
+                assert abs(r.s) <= 1e-9 * max(1.0, r.b) * r.n, (grain.name, r)
+
+
+def test_results_ignore_row_order_and_partitioning(spark, data_root):
+    silver = layers.silver_from_source(spark, f"{data_root}/odd", CITY)
+    shuffled = silver.orderBy(F.rand(11)).repartition(5)
+    base = _rows(layers.gold_city(silver))
+    other = _rows(layers.gold_city(shuffled))
+    assert len(base) == len(other)
+    assert all(all(_same(x, y) for x, y in zip(a, b)) for a, b in zip(base, other))
