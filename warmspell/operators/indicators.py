@@ -117,12 +117,22 @@ def _collapsed_levels(runs: DataFrame, keys, ordered, place, value: str, rows: i
     """Distinct rows (with copy count ``_n``) plus ``_levels`` (one element per
     copy position, at most ``rows``) and the place's baseline and spread."""
     back = rows - 1
-    frame = ordered.rowsBetween(-back, 0)
     reading = F.struct(F.col(value).alias("t"), F.col("_n").alias("n"))
-    runs = runs.select("*", (F.max("_n").over(frame) == 1).alias("_simple"), F.avg(value).over(frame).alias("_r0"),
-                       *[F.lag(reading, j).over(ordered).alias(f"_lag{j}") for j in range(1, rows)])
+    runs = runs.select("*", *[F.lag(reading, j).over(ordered).alias(f"_lag{j}") for j in range(1, rows)])
     # Where the frame holds no copies (nearly every row) the level is the plain
-    # 12-row mean; only rows near a repeated row take the array path below.
+    # mean of this row and the lagged ones, summed oldest first as a window
+    # average would; only rows near a repeated row take the array path below.
+    lags = [F.col(f"_lag{j}") for j in range(back, 0, -1)]
+    simple = F.col("_n") == 1
+    for lag in lags:
+        simple = simple & (lag.isNull() | (lag["n"] == 1))
+    readings = [lag["t"] for lag in lags] + [F.col(value)]
+    total = F.coalesce(readings[0], F.lit(0.0))
+    count = readings[0].isNotNull().cast("int")
+    for t in readings[1:]:
+        total = total + F.coalesce(t, F.lit(0.0))
+        count = count + t.isNotNull().cast("int")
+    runs = runs.withColumns({"_simple": simple, "_r0": F.when(count > 0, total / count)})
     prev = "filter(array(" + ", ".join(f"_lag{j}" for j in range(back, 0, -1)) + "), x -> x is not null)"
     flat = f"flatten(transform({prev}, x -> array_repeat(x.t, cast(least(x.n, {back}) as int))))"
     runs = runs.withColumn("_tail", _sql(f"""
