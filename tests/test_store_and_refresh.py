@@ -77,3 +77,11 @@ def test_refresh_twice_and_restart_give_the_same_tables(spark, data_root, scratc
     got = _table_rows(store)
     for table in refresh.REFRESH_TABLES:
         assert diff_rows(got[table], expected[table]) == [], table
+
+
+def test_empty_table_keeps_its_schema(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.overwrite(spark.range(0).selectExpr("id", "cast(id as string) as s"), "empty")
+    assert store.read("empty").count() == 0 and store.read("empty").columns == ["id", "s"]
+    store.overwrite_widening(spark.range(2).selectExpr("id", "id * 2 as extra"), "empty")
+    assert store.read("empty").columns == ["id", "s", "extra"] and store.read("empty").count() == 2
