@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from warmspell.operators import model as m
+from warmspell.session import work_root
 from warmspell.sources.store import TableStore
 
 COUNTRY_PREDICTIONS_TABLE = "gold_country_climate_predictions"
@@ -69,7 +70,10 @@ def tracked_training_run(spark: SparkSession, gold_country: DataFrame, store: Ta
     Versions are assigned from the runs table, so one writer per experiment at
     a time is assumed.
     """
-    predictions, model, split = country_predictions(gold_country)
+    work_root(spark)
+    # The fit, the metrics and the counts are separate actions: give them one
+    # computed copy of the input, written to the shared checkpoint folder.
+    predictions, model, split = country_predictions(gold_country.checkpoint())
     version = _next_version(store, experiment)
     path = f"{store.root}/models/{experiment}/v{version:06d}"
     model.save(path)
