@@ -235,7 +235,7 @@ def score_texts(docs: DataFrame, tokenizer: str, train: Column, kind: Column | N
 
     discounts = _discounts(words)
     weights = _fit(words, tokenizer, discounts, rounds)
-    sums = words.agg(F.count_if("n > 0"), *(F.sum(c) for c in counts), *(
+    sums = words.agg(F.count_if(F.col("n") > 0), *(F.sum(c) for c in counts), *(
         F.sum(F.element_at(F.array(*map(F.lit, discounts.tolist())), F.least(F.col(c), F.lit(3)).cast("int") + 1)) for c in counts)).first()
     size, sums = sums[0], np.array([v or 0 for v in sums[1:]], np.float64)
     in_kind, taken = sums[:len(counts)], sums[len(counts):]

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from warmspell.llm.archive import read_archive, write_archive
 from warmspell.llm.benchmark import find_passages
+from warmspell.llm.chat import format_conversations, learned_text, read_turns, thread_turns
 from warmspell.llm.exact_duplicates import exact_duplicates
 from warmspell.llm.lattice import score_texts
 from warmspell.llm.near_duplicates import near_duplicates
 from warmspell.llm.packing import pack
 from warmspell.llm.quality import score_quality
 from warmspell.llm.repeated_windows import remove_repeats
-from warmspell.llm.toxicity import score_toxicity
+from warmspell.llm.toxicity import learn_toxicity, score_toxicity
 from warmspell.session import fresh_dir
 
 # A text is accepted as good, or rejected as toxic, from this chance on.
@@ -78,7 +79,7 @@ def token_archive(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score all documents' toxicity, learning from three quarters of the labelled ones."""
     docs = read_table(spark, source_dir, "documents")
-    scored = score_toxicity(docs, read_table(spark, source_dir, "labels"), docs.where(~in_fold(4, 2)))
+    scored = score_toxicity(docs, learn_toxicity(docs.where(~in_fold(4, 2)), read_table(spark, source_dir, "labels")))
     return scored.select("doc_id", in_fold(4, 2).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
@@ -99,3 +100,14 @@ def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group documents whose fingerprints are linked by differences of two bits at most."""
     found = near_duplicates(read_table(spark, source_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format plain conversations, and describe what can be read back from each."""
+    written = format_conversations(thread_turns(conversations))
+    turns = F.transform(read_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learned = learned_text(F.col("formatted"), F.col("loss_spans"))
+    return written.select(
+        F.col("tree_id").alias("conv_id"), F.size(turns).cast("long").alias("n_turns"), F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))

@@ -158,20 +158,19 @@ def best_scores(scores: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return np.array(best), np.diff(offsets)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: DataFrame | None = None,
-                   sample: int = SAMPLE, significant: float = 0.01) -> DataFrame:
-    """How likely each text is toxic, and which passages make it so.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
+    """Learn from up to ``sample`` rows of ``docs`` for which ``labels`` has ``toxic`` (0 or 1)."""
+    return fit(*labelled_sample(docs, labels, "toxic", sample))
+
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) for some rows of ``learn_from`` (by default
-    ``docs``), of which up to ``sample`` are learned from.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, significant: float = 0.01) -> DataFrame:
+    """How likely each text is toxic, and which passages make it so.
 
     Returns ``doc_id``, ``n_words``, ``score`` (0 to 1) and ``passages``: ``start`` and ``end``
     (words), ``score``, and ``chance`` (of one as high in clean text) where that is at most
     ``significant``. NULL and empty texts have no passages and the lowest score. Rows with equal
     or NULL ids are scored each for itself. Other columns are ignored.
     """
-    model = fit(*labelled_sample(docs if learn_from is None else learn_from, labels, "toxic", sample))
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             words, offsets = letter_words(part.column("text"))
@@ -191,3 +190,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: DataFrame | N
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, n_words long, score double, "
              "passages array<struct<start: long, end: long, score: double, chance: double>>")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
+    """The rows, with all their columns, whose text scores below ``threshold``. No row is shuffled."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            words, offsets = letter_words(part.column("text"))
+            clean = model.probability(*best_scores(model.score_words(words), offsets)) < threshold
+            yield part.filter(pa.array(clean))
+
+    return docs.mapInArrow(run, docs.schema)
