@@ -13,8 +13,10 @@ sum to one. Words are counted for each kind of text (such as its language) apart
 probability is summed over the kinds. Within a text, a word becomes likelier each time it occurs:
 its words are drawn from a Dirichlet distribution around the kind's.
 
-Words are counted and scored once each, however many texts hold them. A task turns the texts it
-reads into postings (word -> texts); these join the words' scores and go back to their texts.
+Words are counted and scored once each, however many texts hold them. A task lists the distinct
+words of the texts it reads and deals them by hash into parts, each of which is counted and scored
+in one place; the scores then go back to where the words came from. Lists travel packed, a row for
+each slice of texts and part.
 """
 
 from __future__ import annotations
@@ -28,13 +30,16 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from warmspell.llm.text import gather_runs, offsets_of, owners, slices, space_words
+from warmspell.llm.text import offsets_of, owners, slices, space_words
 from warmspell.session import fresh_dir
 
 WORD_END = "</w>"
 # Words whose lattices are held at a time.
 WORDS_AT_ONCE = 30_000
+# Bytes of text whose words one task counts and scores, on average.
+GROUP_BYTES = 24 << 20
 
 
 def _byte_characters() -> dict[str, int]:
@@ -149,45 +154,94 @@ def _kinds(train: DataFrame, most: int) -> list[str]:
     return [r[0] for r in train.where(F.col("kind").isNotNull()).groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(most).collect()]
 
 
-def _postings(docs: DataFrame, kinds: list[str]) -> DataFrame:
-    """The words of each slice of texts: ``n`` (training occurrences by kind) and ``texts`` (the place in
-    the slice of the text of every occurrence, ascending). A row without a word lists the texts."""
+def _slices(docs: DataFrame, kinds: list[str], groups: int) -> DataFrame:
+    """The words of each slice of texts, dealt into ``groups`` by their hash.
+
+    Rows with a ``part`` have its distinct ``words``, joined by spaces, and how often each occurs in
+    the training texts of every kind (``n``). The one without lists the slice's texts: their ids and
+    lengths in words, the training texts of every kind (``n``), how often each word occurs (``uses``),
+    and the place in the slice of the text of every occurrence, by word (``texts``).
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = TaskContext.get().partitionId() << 32
-        for part in slices(batches, max_bytes=32 << 20):
+        for part in slices(batches):
             words, offsets = space_words(part.column("text"), lower=True)
+            coded = pc.dictionary_encode(words)
+            size, doc = len(coded.dictionary), owners(offsets)
+            group = np.fromiter(map(xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64, size) % np.uint64(groups)
+            order = np.argsort(group, kind="stable")
+            place = np.empty(size, np.int64)
+            place[order] = np.arange(size)
+            codes = place[coded.indices.to_numpy()]
             train = part.column("train").to_numpy(zero_copy_only=False)
             kind = pc.fill_null(pc.index_in(part.column("kind"), pa.array(kinds, pa.string())), len(kinds)).to_numpy()
-            coded = pc.dictionary_encode(words)
-            codes, doc, size = coded.indices.to_numpy(), owners(offsets), len(coded.dictionary)
-            order = np.argsort(codes, kind="stable")
-            bounds = offsets_of(np.bincount(codes, minlength=size))
-            n = [pa.array(np.bincount(codes[train[doc] & (kind[doc] == k)], minlength=size)) for k in range(len(kinds) + 1)]
-            texts = pa.Array.from_buffers(pa.binary(), size, [None, pa.py_buffer((2 * bounds).astype(np.int32)), pa.py_buffer(doc[order].astype("<u2"))])
-            none = pa.nulls(size, pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(size, name)), coded.dictionary, texts, none, none, *n], names=names)
-            listed = lambda values: pa.array([values.tolist() if isinstance(values, np.ndarray) else values.to_pylist()], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([name]), pa.nulls(1, pa.string()), pa.array([b""]), listed(part.column("doc_id")), listed(np.diff(offsets)),
-                 *(pa.array([int((train & (kind == k)).sum())]) for k in range(len(kinds) + 1))], names=names)
+            kind = np.where(train, kind, -1)
+            n = np.stack([np.bincount(codes[kind[doc] == k], minlength=size) for k in range(len(kinds) + 1)]).astype("<u4")
+            found, first = np.unique(group[order], return_index=True)
+            bounds = np.append(first, size)
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), coded.dictionary.take(pa.array(order)))
+            rows = [{"slice": name, "part": int(g), "words": w, "n": n[:, a:b].tobytes()}
+                    for g, w, a, b in zip(found, pc.binary_join(lists, " ").to_pylist(), bounds, bounds[1:])]
+            rows.append({
+                "slice": name, "doc_ids": part.column("doc_id").to_pylist(), "n_words": np.diff(offsets).tolist(),
+                "n": np.array([np.count_nonzero(kind == k) for k in range(len(kinds) + 1)], "<u4").tobytes(),
+                "uses": np.bincount(codes, minlength=size).astype("<u4").tobytes(),
+                "texts": doc[np.argsort(codes, kind="stable")].astype("<u2").tobytes()})
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
             name += 1
 
-    counts = [f"n{k}" for k in range(len(kinds) + 1)]
-    names = ["slice", "word", "texts", "doc_ids", "n_words", *counts]
-    return docs.mapInArrow(run, "slice long, word string, texts binary, doc_ids array<long>, n_words array<long>, "
-                           + ", ".join(f"{c} long" for c in counts))
+    schema = pa.schema([("slice", pa.int64()), ("part", pa.int64()), ("words", pa.string()), ("n", pa.binary()), ("doc_ids", pa.list_(pa.int64())),
+                        ("n_words", pa.list_(pa.int64())), ("uses", pa.binary()), ("texts", pa.binary())])
+    return docs.mapInArrow(run, "slice long, part long, words string, n binary, doc_ids array<long>, n_words array<long>, "
+                                "uses binary, texts binary")
+
+
+def _merged(slices: DataFrame, kinds: int) -> DataFrame:
+    """A row per part: its distinct ``words`` with their training counts by kind (``n``), and which of
+    them, in order, each of its ``slices`` has (``sizes`` of them in ``codes``)."""
+    def merge(table: pa.Table) -> pa.Table:
+        words, offsets = space_words(table["words"].combine_chunks())
+        coded = pc.dictionary_encode(words)
+        codes, n = coded.indices.to_numpy(), _side_by_side(table["n"], kinds, "<u4")
+        total = np.stack([np.bincount(codes, row, len(coded.dictionary)) for row in n]).astype("<i8")
+        whole = pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary)
+        return pa.table({"part": table["part"][:1], "words": pc.binary_join(whole, " "), "n": pa.array([total.tobytes()]),
+                         "slices": pa.array([table["slice"].to_pylist()]), "sizes": pa.array([np.diff(offsets).tolist()]),
+                         "codes": pa.array([codes.astype("<u4").tobytes()])})
 
+    return slices.where("part is not null").select("slice", "part", "words", "n").groupBy("part").applyInArrow(
+        merge, "part long, words string, n binary, slices array<long>, sizes array<long>, codes binary")
 
-def _discounts(words: DataFrame) -> np.ndarray:
+
+def _side_by_side(column: pa.ChunkedArray | pa.Array, rows: int, kind: str) -> np.ndarray:
+    """Matrices of ``rows`` rows, stored as bytes, next to one another."""
+    return np.concatenate([np.frombuffer(b, kind).reshape(rows, -1) for b in column.to_pylist()], axis=1)
+
+
+def _tallies(words: DataFrame, kinds: int) -> np.ndarray:
+    """For each kind, and all together: words seen once, twice, three, four and more times, and occurrences."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            n = _side_by_side(part.column("n"), kinds, "<i8")
+            n = np.vstack([n, n.sum(axis=0)])
+            seen = [np.count_nonzero(n == k, axis=1) for k in range(1, 5)] + [np.count_nonzero(n > 4, axis=1), n.sum(axis=1)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(kinds + 1)), *map(pa.array, seen)], names=["kind", *names])
+
+    names = ["once", "twice", "thrice", "four", "more", "total"]
+    rows = words.select("n").mapInArrow(run, "kind long, " + ", ".join(f"{c} long" for c in names))
+    rows = rows.groupBy("kind").agg(*(F.sum(c).alias(c) for c in names)).orderBy("kind").toPandas()
+    return rows[names].to_numpy(np.float64) if len(rows) else np.zeros((kinds + 1, len(names)))
+
+
+def _discounts(seen: np.ndarray) -> np.ndarray:
     """What to take off words seen once, twice and more often, from how many words are seen how often."""
-    seen = dict(words.where("n between 1 and 4").groupBy("n").count().collect())
-    once, twice, thrice, four = (seen.get(n, 0) + 1.0 for n in (1, 2, 3, 4))
+    once, twice, thrice, four = seen[:4] + 1.0
     share = once / (once + 2 * twice)
     found = np.array([0.0, 1 - 2 * share * twice / once, 2 - 3 * share * thrice / twice, 3 - 4 * share * four / thrice])
     return np.clip(found, [0.0, 0.1, 0.2, 0.3], [0.0, 0.9, 1.8, 2.7])
 
 
-def _fit(words: DataFrame, path: str, discounts: np.ndarray, rounds: int) -> np.ndarray:
+def _fit(words: DataFrame, kinds: int, path: str, discounts: np.ndarray, rounds: int) -> np.ndarray:
     """Log probabilities of the pieces, fitted to all distinct training words."""
     weights = -np.log(pieces(path).rank + 50.0)
     weights -= np.log(np.exp(weights).sum())
@@ -195,12 +249,13 @@ def _fit(words: DataFrame, path: str, discounts: np.ndarray, rounds: int) -> np.
         def expect(batches: Iterable[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
             total = np.zeros(len(weights))
             for part in batches:
-                counts = discounts[np.minimum(part.column("n").to_numpy(), 3)]
-                total += word_lattices(part.column("word"), pieces(path), weights, counts)[1]
+                n = _side_by_side(part.column("n"), kinds, "<i8").sum(axis=0)
+                trained = space_words(part.column("words")).words.filter(pa.array(n > 0))
+                total += word_lattices(trained, pieces(path), weights, discounts[np.minimum(n[n > 0], 3)])[1]
             piece = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(total[piece])], names=["piece", "n"])
 
-        rows = words.where("n > 0").select("word", "n").mapInArrow(expect, "piece long, n double")
+        rows = words.select("words", "n").mapInArrow(expect, "piece long, n double")
         rows = rows.groupBy("piece").agg(F.sum("n").alias("n")).toPandas()  # a row per piece at most
         expected = np.full(len(weights), 0.01)
         expected[rows["piece"].to_numpy(np.int64)] += rows["n"].to_numpy(np.float64)
@@ -208,6 +263,17 @@ def _fit(words: DataFrame, path: str, discounts: np.ndarray, rounds: int) -> np.
     return weights
 
 
+def _texts_by_kind(listed: DataFrame, kinds: int) -> np.ndarray:
+    """Training texts of each kind."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            n = np.frombuffer(b"".join(part.column("n").to_pylist()), "<u4").reshape(-1, kinds).sum(axis=0, dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(kinds)), pa.array(n)], names=["kind", "n"])
+
+    rows = listed.select("n").mapInArrow(run, "kind long, n long").groupBy("kind").agg(F.sum("n")).orderBy("kind").collect()
+    return np.array([r[1] for r in rows] or [0] * kinds, np.float64)
+
+
 def score_texts(docs: DataFrame, tokenizer: str, train: Column, kind: Column | None = None, rounds: int = 2,
                 concentration: float = 1500.0, most_kinds: int = 7) -> DataFrame:
     """The log10 probability of every text, learned from the rows where ``train`` holds.
@@ -225,63 +291,65 @@ def score_texts(docs: DataFrame, tokenizer: str, train: Column, kind: Column | N
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(train, F.lit(False)).alias("train"),
                        (F.lit(None) if kind is None else kind).cast("string").alias("kind"))
     kinds = _kinds(docs.where("train"), most_kinds) if kind is not None else []
-    counts = [f"n{k}" for k in range(len(kinds) + 1)]
-    _postings(docs, kinds).write.parquet(f"{work}/postings")
-    postings = spark.read.parquet(f"{work}/postings")
-    total = sum((F.col(c) for c in counts[1:]), F.col(counts[0]))
-    words = postings.where(F.col("word").isNotNull()).groupBy("word").agg(*(F.sum(c).alias(c) for c in counts))
-    words.withColumn("n", total).write.parquet(f"{work}/words")
+    every = len(kinds) + 1
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    _slices(docs, kinds, size // GROUP_BYTES + 1).write.parquet(f"{work}/slices")
+    parts = spark.read.parquet(f"{work}/slices")
+    _merged(parts, every).write.parquet(f"{work}/words")
     words = spark.read.parquet(f"{work}/words")
 
-    discounts = _discounts(words)
-    weights = _fit(words, tokenizer, discounts, rounds)
-    sums = words.agg(F.count_if(F.col("n") > 0), *(F.sum(c) for c in counts), *(
-        F.sum(F.element_at(F.array(*map(F.lit, discounts.tolist())), F.least(F.col(c), F.lit(3)).cast("int") + 1)) for c in counts)).first()
-    size, sums = sums[0], np.array([v or 0 for v in sums[1:]], np.float64)
-    in_kind, taken = sums[:len(counts)], sums[len(counts):]
-    texts = np.array([v or 0 for v in postings.where(F.col("word").isNull()).agg(*(F.sum(c) for c in counts)).first()], np.float64)
+    tallies = _tallies(words, every)
+    discounts = _discounts(tallies[-1])
+    weights = _fit(words, every, tokenizer, discounts, rounds)
+    in_kind, taken = tallies[:-1, 5], tallies[:-1, :5] @ discounts[[1, 2, 3, 3, 3]]
+    listed = parts.where("part is null")
+    texts = _texts_by_kind(listed, every)
     train_texts, train_tokens = int(texts.sum()), int(in_kind.sum() + texts.sum())
-    size += train_texts > 0
+    distinct = int(tallies[-1, :5].sum()) + (train_texts > 0)
     spelled = np.where(in_kind > 0, taken / np.maximum(in_kind, 1), 1.0)
     of_kind = np.log((texts + 0.5) / (texts + 0.5).sum())
     end = (train_texts + 0.5) / (train_tokens + 1.0)
 
     def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            log_p = word_lattices(part.column("word"), pieces(tokenizer), weights)[0]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(log_p.astype(np.float32))], names=[*part.schema.names, "spelling"])
-
-    spelling = words.select("word", *counts).mapInArrow(spell, "word string, " + ", ".join(f"{c} long" for c in counts) + ", spelling float")
-    found = postings.where(F.col("word").isNotNull()).select("slice", "word", "texts").join(spelling, "word").select(
-        "slice", "texts", F.lit(None).cast("array<long>").alias("doc_ids"), F.lit(None).cast("array<long>").alias("n_words"), *counts, "spelling")
-    lists = postings.where(F.col("word").isNull()).select("slice", "texts", "doc_ids", "n_words", *counts, F.lit(None).cast("float").alias("spelling"))
+        """Each slice's words of a part: their counts by kind, and log probability by pieces."""
+        for row in (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
+            log_p = word_lattices(space_words(pa.array([row["words"]])).words, pieces(tokenizer), weights)[0].astype("<f4")
+            n, codes = np.frombuffer(row["n"], "<i8").reshape(every, -1), np.frombuffer(row["codes"], "<u4")
+            bounds = offsets_of(np.array(row["sizes"], np.int64))
+            for name, a, b in zip(row["slices"], bounds, bounds[1:]):
+                yield pa.RecordBatch.from_pylist([{
+                    "slice": name, "part": row["part"], "n": n[:, codes[a:b]].tobytes(), "spelling": log_p[codes[a:b]].tobytes()}], schema=spelt)
+
+    spelt = pa.schema([("slice", pa.int64()), ("part", pa.int64()), ("n", pa.binary()), ("spelling", pa.binary())])
+    found = words.mapInArrow(spell, "slice long, part long, n binary, spelling binary")
 
     def total_up(table: pa.Table) -> pa.Table:
-        header = pc.is_valid(table["doc_ids"])
-        listed, rows = table.filter(header).to_pylist()[0], table.filter(pc.invert(header))
+        table = table.sort_by("part")  # the row that lists the texts comes last
+        rows, listed = table.slice(0, len(table) - 1), table.slice(len(table) - 1).to_pylist()[0]
         n_words = np.array(listed["n_words"], np.int64)
-        per_word = pc.binary_length(rows["texts"]).to_numpy() // 2
-        text = np.frombuffer(b"".join(rows["texts"].to_pylist()), "<u2").astype(np.int64)
-        sum_up = lambda values: np.bincount(text, np.repeat(values, per_word), len(n_words))
-        n = np.stack([rows[c].to_numpy() for c in counts])
+        uses, text = np.frombuffer(listed["uses"], "<u4"), np.frombuffer(listed["texts"], "<u2").astype(np.int64)
+        sum_up = lambda values: np.bincount(text, np.repeat(values, uses), len(n_words))
+        n, spelling = np.zeros((every, 0), np.int64), np.zeros(0)
+        if len(rows):
+            n, spelling = _side_by_side(rows["n"], every, "<i8"), np.exp(_side_by_side(rows["spelling"], 1, "<f4")[0].astype(np.float64))
         known = n.sum(axis=0)
         # How often the word has already occurred in the text.
-        word = np.repeat(np.arange(len(per_word)), per_word)
+        word = np.repeat(np.arange(len(uses)), uses)
         fresh = np.flatnonzero(np.concatenate([[True], (np.diff(text) != 0) | (np.diff(word) != 0)])[:len(text)])
         again = np.arange(len(text)) - np.repeat(fresh, np.diff(np.append(fresh, len(text))))
-        spelling = np.exp(rows["spelling"].to_numpy().astype(np.float64))
-        scores = np.empty((len(counts), len(n_words)))
-        for k in range(len(counts)):
+        scores = np.empty((every, len(n_words)))
+        for k in range(every):
             p = (n[k] - discounts[np.minimum(n[k], 3)]) / max(in_kind[k], 1) + spelled[k] * spelling
             scores[k] = of_kind[k] + np.bincount(text, np.log(concentration * np.maximum(p, 1e-300)[word] + again), len(n_words))
         top = scores.max(axis=0)
         drawn = np.concatenate([[0.0], np.cumsum(np.log(concentration + np.arange(n_words.max(initial=0))))])[n_words]
         score = top + np.log(np.exp(scores - top).sum(axis=0)) - drawn + n_words * np.log1p(-end) + np.log(end)
-        base = sum_up(np.log10(known + 1.0)) + np.log10(train_texts + 1.0) - (n_words + 1) * np.log10(train_tokens + size + 1.0)
+        base = sum_up(np.log10(known + 1.0)) + np.log10(train_texts + 1.0) - (n_words + 1) * np.log10(train_tokens + distinct + 1.0)
         return pa.table({
             "doc_id": pa.array(listed["doc_ids"], pa.int64()), "n_tokens": n_words + 1,
             "n_known": sum_up(known > 0).astype(np.int64) + (train_texts > 0), "train_tokens": np.full(len(n_words), train_tokens),
             "base_score": base, "score": score / np.log(10.0)})
 
-    return found.union(lists).groupBy("slice").applyInArrow(
+    both = listed.select("slice", "part", "doc_ids", "n_words", "uses", "texts").unionByName(found, allowMissingColumns=True)
+    return both.groupBy("slice").applyInArrow(
         total_up, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

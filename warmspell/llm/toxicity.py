@@ -112,7 +112,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, strength: float = 20.0, caution: flo
     """Learn from labelled texts; every fourth is held back for calibration.
 
     ``strength`` is the weight of each Dirichlet prior in texts, ``caution`` the standard errors that
-    a word's log-odds are lowered by, and ``drift`` what every score is lowered by besides. With no toxic or no clean text, every text gets the share of toxic ones.
+    a word's log-odds are lowered by, and ``drift`` what every score is lowered by besides. Without labelled texts,
+    every text gets the same low score.
     """
     held = np.arange(len(toxic)) % 4 == 3
     words, offsets = letter_words(texts)
