@@ -22,6 +22,10 @@ from warmspell.llm.text import gather_runs, offsets_of, owners, slices, space_wo
 PASSAGE_WORDS = 64
 # Characters counted together; all others count as other marks.
 CLASSES = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,;:'\"-?()", "!", "|", "#$%&*+=<>@^~_/\\[]{}")
+# Numbers that describe a passage: each class's share, and those that ``passages`` adds.
+FEATURES = len(CLASSES) + 1 + 5
+# Bytes of labelled text worked on at a time.
+LOT_BYTES = 2 << 20
 
 
 def _class_table() -> np.ndarray:
@@ -149,8 +153,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: DataFrame | No
     are scored each for itself. Other columns are ignored.
     """
     texts, good = labelled_sample(docs if learn_from is None else learn_from, labels, "quality", sample)
-    x, bounds = passages(texts)
-    model = AttentionModel(x.shape[1]).fit(x, bounds, good.astype(np.float64))
+    parts = [passages(part.column("text")) for part in slices([pa.record_batch([texts], names=["text"])], max_bytes=LOT_BYTES)]
+    x = np.concatenate([np.zeros((0, FEATURES)), *(x for x, _ in parts)])
+    bounds = offsets_of(np.concatenate([np.zeros(0, np.int64), *(np.diff(bounds) for _, bounds in parts)]))
+    model = AttentionModel(FEATURES).fit(x, bounds, good.astype(np.float64))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

@@ -33,6 +33,8 @@ STEEPEST = 3.0
 
 # Letters of a word's stem.
 STEM = 5
+# Bytes of labelled text worked on at a time.
+LOT_BYTES = 2 << 20
 
 
 def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -62,13 +64,20 @@ def _stems(words: pa.Array) -> pa.Array:
     return pc.utf8_slice_codeunits(words, 0, STEM)
 
 
-def _texts_with(words: pa.Array, doc: np.ndarray, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _texts_with(words: pa.Array, doc: np.ndarray, toxic: np.ndarray) -> pa.Table:
     """Distinct words, and the toxic and clean texts that hold each."""
     coded = pc.dictionary_encode(words)
     pairs = np.unique(coded.indices.to_numpy().astype(np.int64) * len(toxic) + doc)
     code, doc = np.divmod(pairs, len(toxic))
     size = len(coded.dictionary)
-    return coded.dictionary, np.bincount(code, toxic[doc], size), np.bincount(code, ~toxic[doc], size)
+    return pa.table({"word": coded.dictionary, "toxic": np.bincount(code, toxic[doc], size), "clean": np.bincount(code, ~toxic[doc], size)})
+
+
+def _added_up(counts: list[pa.Table]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Counts of several lots of texts, word by word."""
+    none = pa.table({"word": pa.array([], pa.string()), "toxic": pa.array([], pa.float64()), "clean": pa.array([], pa.float64())})
+    total = pa.concat_tables([none, *counts]).group_by("word", use_threads=False).aggregate([("toxic", "sum"), ("clean", "sum")])
+    return total["word"].combine_chunks(), total["toxic_sum"].to_numpy(), total["clean_sum"].to_numpy()
 
 
 @dataclass
@@ -112,17 +121,24 @@ def fit(texts: pa.Array, toxic: np.ndarray, strength: float = 20.0, caution: flo
     """Learn from labelled texts; every fourth is held back for calibration.
 
     ``strength`` is the weight of each Dirichlet prior in texts, ``caution`` the standard errors that
-    a word's log-odds are lowered by, and ``drift`` what every score is lowered by besides. Without labelled texts,
-    every text gets the same low score.
+    a word's log-odds are lowered by, and ``drift`` what every score is lowered by besides. Without
+    labelled texts, every text gets the same low score.
     """
     held = np.arange(len(toxic)) % 4 == 3
-    words, offsets = letter_words(texts)
-    doc = owners(offsets)
     share = (toxic.sum() + 0.5) / (len(toxic) + 1.0)
-    learn = pa.array(~held[doc])
-    seen, seen_doc = words.filter(learn), doc[~held[doc]]
-    stems, stem_toxic, stem_clean = _texts_with(_stems(seen), seen_doc, toxic)
-    known, word_toxic, word_clean = _texts_with(seen, seen_doc, toxic)
+
+    def lots(rows: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """Words of some of the texts, each text's bounds in them, and its label."""
+        chosen = pa.record_batch([texts.take(pa.array(rows)), pa.array(toxic[rows])], names=["text", "toxic"])
+        for part in slices([chosen], max_bytes=LOT_BYTES):
+            yield *letter_words(part.column("text")), part.column("toxic").to_numpy(zero_copy_only=False)
+
+    by_stem, by_word = [], []
+    for words, offsets, label in lots(np.flatnonzero(~held)):
+        by_stem.append(_texts_with(_stems(words), owners(offsets), label))
+        by_word.append(_texts_with(words, owners(offsets), label))
+    stems, stem_toxic, stem_clean = _added_up(by_stem)
+    known, word_toxic, word_clean = _added_up(by_word)
     against = np.log(share / (1.0 - share))
 
     def score(toxic: np.ndarray, clean: np.ndarray, prior: np.ndarray | float) -> np.ndarray:
@@ -136,19 +152,21 @@ def fit(texts: pa.Array, toxic: np.ndarray, strength: float = 20.0, caution: flo
     model = ToxicityModel(known.filter(pa.array(often)), score(word_toxic, word_clean, prior)[often],
                           stems, score(stem_toxic, stem_clean, share), -drift, share)
 
-    clean = model.score_words(words.filter(pa.array((held & ~toxic)[doc])))
+    back = [(model.score_words(words), offsets, label) for words, offsets, label in lots(np.flatnonzero(held))]
+    clean = np.concatenate([np.zeros(0), *(scores[~label[owners(offsets)]] for scores, offsets, label in back)])
     low, high = 1e-3, STEEPEST
     for _ in range(50):  # E[exp(L score)] crosses 1 once above 0 if the mean is negative
         middle = (low + high) / 2
         low, high = (middle, high) if len(clean) and np.exp(middle * clean).mean() < 1.0 else (low, middle)
     model.decay = low
-    best, n_words = best_scores(model.score_words(words), offsets)
-    back = held & ~toxic & (n_words > 0)
-    if back.any():
+    best, n_words = (np.concatenate([np.zeros(0), *x]) for x in zip(([], []), *(best_scores(scores, offsets) for scores, offsets, _ in back)))
+    label = np.concatenate([np.zeros(0, bool), *(label for *_, label in back)])
+    calm = ~label & (n_words > 0)
+    if calm.any():
         # The most likely K, given that K n exp(-L best) is exponential with mean 1.
-        model.size = 1.0 / max(np.mean(n_words[back] * np.exp(-model.decay * best[back])), 1e-12)
-    if (held & toxic).any():
-        surprise = -np.log(model.chance_in_clean(best, n_words)[held & toxic])
+        model.size = 1.0 / max(np.mean(n_words[calm] * np.exp(-model.decay * best[calm])), 1e-12)
+    if label.any():
+        surprise = -np.log(model.chance_in_clean(best, n_words)[label])
         model.shape = float(np.clip(1.0 / max(surprise.mean(), 1e-9), 0.01, 0.9))
     return model
 
