@@ -38,6 +38,8 @@ from warmspell.session import fresh_dir
 WORD_END = "</w>"
 # Words whose lattices are held at a time.
 WORDS_AT_ONCE = 30_000
+# Bytes of text whose words are listed together: the more, the fewer words are listed twice.
+LISTED_BYTES = 12 << 20
 # Bytes of text whose words one task counts and scores, on average.
 GROUP_BYTES = 24 << 20
 
@@ -164,7 +166,7 @@ def _slices(docs: DataFrame, kinds: list[str], groups: int) -> DataFrame:
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = TaskContext.get().partitionId() << 32
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=LISTED_BYTES):
             words, offsets = space_words(part.column("text"), lower=True)
             coded = pc.dictionary_encode(words)
             size, doc = len(coded.dictionary), owners(offsets)

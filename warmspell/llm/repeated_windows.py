@@ -31,6 +31,8 @@ from warmspell.llm.text import gather_runs, mix, offsets_of, owners, slices, spa
 BASE = np.uint64(0x9E3779B97F4A7C15)
 ANCHOR_WORDS = 6
 HASH_BYTES = 7
+# Bytes of text whose windows are dealt together: the more, the more repeats are found at once.
+DEALT_BYTES = 8 << 20
 # Bytes of text whose windows one group compares, on average.
 GROUP_BYTES = 12 << 20
 LAST = (1 << 63) - 1
@@ -169,7 +171,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, group_bytes: int = GROUP_B
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spare = TaskContext.get().partitionId()
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=DEALT_BYTES):
             spare += 1
             for row in _deal(part, window, groups, spare):
                 yield pa.RecordBatch.from_pylist([row], schema=dealt)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text worked on at a time; bounds a task's memory whatever the batch size.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 class Words(NamedTuple):
