@@ -31,6 +31,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: i
             stop = max(start + 1, min(int(np.searchsorted(ends, limit, "right")), start + max_rows))
             yield batch.slice(start, stop - start)
             start = stop
+        # Spark keeps a task's Python process for later ones, and with it what Arrow holds ready.
+        pa.default_memory_pool().release_unused()
 
 
 def as_strings(column: pa.Array) -> pa.StringArray:
