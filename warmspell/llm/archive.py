@@ -120,7 +120,7 @@ def _tokenised(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """``doc_id`` and its ids, in two bytes each where the vocabulary allows."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = np.dtype("<u2" if max(encoder(tokenizer).size, end_id + 1) <= 1 << 16 else "<u4")
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=12 << 20):  # the more, the fewer words are encoded twice
             ids, bounds = encoder(tokenizer).encode(part.column("text"), end_id)
             blobs = pa.Array.from_buffers(pa.binary(), part.num_rows, [
                 None, pa.py_buffer((bounds * kind.itemsize).astype(np.int32)), pa.py_buffer(ids.astype(kind))])

@@ -13,7 +13,7 @@ from warmspell.llm.text import as_strings, gather_runs, offsets_of, space_words
 LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß"
 MARKS = ".,;:!?|*$%&#()-"
 # Words whose ids a process keeps for later calls; then it starts afresh.
-REMEMBERED = 60_000
+REMEMBERED = 120_000
 
 
 class TextEncoder:
