@@ -154,10 +154,9 @@ def test_collapsed_rolling_equals_direct_window(spark, sample):
     rows = [(t, u, city, "Z", None, None, _month(m)) for city, m, t, u, copies in sample for _ in range(copies)]
     df = spark.createDataFrame(rows, CITY_SCHEMA)
     fast, direct = _rows(rolling_indicators(df, CITY.keys)), _rows(_direct_rolling(df))
-    plain = _rows(rolling_indicators(df, CITY.keys, collapse_copies=False))
     chunked = _rows(rolling_indicators(df, CITY.keys, copy_chunk=3))
-    assert len(fast) == len(direct) == len(plain) == len(chunked) == len(rows)
-    for a, b in list(zip(fast, direct)) + list(zip(plain, direct)) + list(zip(chunked, direct)):
+    assert len(fast) == len(direct) == len(chunked) == len(rows)
+    for a, b in list(zip(fast, direct)) + list(zip(chunked, direct)):
         assert all(_same(x, y) for x, y in zip(a, b)), (a, b)
 
 
@@ -169,7 +168,7 @@ def test_cleaning_accepts_date_typed_months(spark):
 
 def test_date_rule(spark):
     # Made-up month texts, several deliberately malformed.
-    texts = [" 2001-1-5 ", "2001", "2001-3", "2001-01-01T10:00", "2001-02-30", "31/12/1987", "", None, "19xx-06-01",
+    texts = ["\t2001-1-5 \u00a0\n", "2001", "2001-3", "2001-01-01T10:00", "2001-02-30", "31/12/1987", "", None, "19xx-06-01",
              "2003-13-01", "+2001-01-01", "20011-01-01", "n/a"]
     raw = spark.createDataFrame([(t, 1.0, None, "A") for t in texts], COUNTRY_RAW.rsplit(",", 1)[0])
     kept = sorted(r.date for r in cleaning.clean(raw, COUNTRY).collect())

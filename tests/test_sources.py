@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from comparing import diff_rows
+from warmspell.operators.cleaning import cleaning_counts
 from warmspell.operators.grains import CITY, COUNTRY
 from warmspell.plans import layers
 from warmspell.sources.readers import read_csv, read_input
@@ -44,3 +45,13 @@ def test_csv_without_schema_infers_types(spark, scratch):
     assert dict(df.dtypes)["AverageTemperature"] == "double"
     assert dict(df.dtypes)["dt"] in ("date", "string", "timestamp")
     assert layers.silver(df, COUNTRY).count() == 2
+
+
+def test_unreadable_csv_values_stay_in_bronze(spark, scratch):
+    # Made-up readings, one with a malformed temperature.
+    with open(os.path.join(scratch, "country_readings.csv"), "w", encoding="utf-8") as out:
+        out.write("dt,AverageTemperature,AverageTemperatureUncertainty,Country\n2001-01-01,oops,0.5,A\n2001-02-01,2.25,0.5,B\n")
+    bronze = layers.raw(spark, scratch, COUNTRY, "csv")
+    assert sorted(r.AverageTemperature for r in bronze.collect()) == ["2.25", "oops"]
+    assert {r.country: r.AverageTemperature for r in layers.silver(bronze, COUNTRY).collect()} == {"A": None, "B": 2.25}
+    assert cleaning_counts(bronze, COUNTRY).first().null_temperature == 1

@@ -1,12 +1,16 @@
 """Whole-table writes, widening, and the restartable full refresh."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from comparing import diff_rows
-from warmspell.operators.grains import CITY
+from warmspell.operators.grains import CITY, COUNTRY
 from warmspell.plans import layers, refresh
+from warmspell.session import work_root
 from warmspell.sources import fs
+from warmspell.sources.readers import read_input
 from warmspell.sources.store import TableStore
 
 
@@ -79,6 +83,29 @@ def test_refresh_twice_and_restart_give_the_same_tables(spark, data_root, scratc
         assert diff_rows(got[table], expected[table]) == [], table
 
 
+def test_refresh_resumes_only_over_the_same_input(spark, data_root, scratch):
+    store = TableStore(spark, scratch)
+    with pytest.raises(refresh.RefreshStopped):
+        refresh.climate_refresh(spark, f"{data_root}/sf0.001", store, run_id="first", should_stop=lambda t: t == CITY.silver_table)
+    with pytest.raises(ValueError, match="other input"):
+        refresh.climate_refresh(spark, f"{data_root}/odd", store, run_id="first")
+    rows = {r.table: r.rows for r in refresh.climate_refresh(spark, f"{data_root}/odd", store, run_id="second").collect()}
+    assert rows[COUNTRY.bronze_table] == read_input(spark, f"{data_root}/odd", "country_readings").count()
+    with pytest.raises(ValueError, match="complete"):
+        refresh.climate_refresh(spark, f"{data_root}/odd", store, run_id="second")
+    by_name = spark.sql(f"SELECT count(*) AS n FROM {COUNTRY.gold_table}").first().n
+    assert by_name == rows[COUNTRY.gold_table]
+    # The first run resumes over its own input, and replaces what the second wrote.
+    rows = {r.table: r.rows for r in refresh.climate_refresh(spark, f"{data_root}/sf0.001", store).collect()}
+    assert rows[COUNTRY.bronze_table] == read_input(spark, f"{data_root}/sf0.001", "country_readings").count()
+
+
+def test_cluster_needs_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_empty_table_keeps_its_schema(spark, scratch):
     store = TableStore(spark, scratch)
     store.overwrite(spark.range(0).selectExpr("id", "cast(id as string) as s"), "empty")

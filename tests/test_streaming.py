@@ -69,7 +69,6 @@ def test_revision_feed_jobs_match_batch_semantics(spark, data_root, scratch):
     assert upserts.read(CITY.silver_table).count() == want.count()
     # Cleaning rewrites the table from raw; the next run re-applies every stored revision to it.
     upserts.overwrite(silver, CITY.silver_table)
-    _land(revisions.limit(0), landing, 1, 4)
     jobs.upsert_revisions(spark, landing, upserts, f"{scratch}/cp4", CITY.silver_table)
     assert diff_rows(upserts.read(CITY.silver_table).collect(), want.collect()) == []
     assert CITY_REVISIONS.fieldNames()[0] == "revision_id"

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
+WHITE_SPACE = " \t\n\x0b\x0c\r\x85\xa0\u2007\u202f\u3000"
+
 # Accepted month text, after trimming: a four-digit year, optionally a one- or
 # two-digit month, optionally a one- or two-digit day, optionally followed by a
 # time after 'T' or a space.  Whether the day exists in the calendar is then
@@ -15,7 +17,7 @@ VALID_DATE_PATTERN = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([T ].*)?)?)?$"
 
 def parse_date_text(text: Column) -> Column:
     """The date a month text names, or NULL when the text is not a valid date."""
-    trimmed = F.trim(text)
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
     return F.when(trimmed.rlike(VALID_DATE_PATTERN), trimmed.try_cast(DateType()))
 
 

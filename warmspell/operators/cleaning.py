@@ -65,7 +65,7 @@ def rejected(raw: DataFrame, grain: Grain, dt: str = "dt") -> DataFrame:
                        F.col(dt).cast("string").alias("dt"),
                        (F.col("Country") if grain.raw_country else F.lit(None).cast("string")).alias("country"),
                        (F.col(place) if place else F.lit(None).cast("string")).alias("place"),
-                       F.col(grain.reading).cast("double").alias("temperature")))
+                       F.col(grain.reading).try_cast("double").alias("temperature")))
 
 
 def cleaning_counts(raw: DataFrame, grain: Grain, dt: str = "dt") -> DataFrame:
@@ -73,7 +73,7 @@ def cleaning_counts(raw: DataFrame, grain: Grain, dt: str = "dt") -> DataFrame:
     rows whose temperature is NULL.  A single partially-aggregated pass."""
     reason = _rejection_reason(raw, grain, dt)
     kept = reason.isNull()
-    return (raw.select(reason.alias("reason"), kept.alias("kept"), F.col(grain.reading).isNull().alias("no_temp"))
+    return (raw.select(reason.alias("reason"), kept.alias("kept"), F.col(grain.reading).try_cast("double").isNull().alias("no_temp"))
                .agg(F.count(F.lit(1)).alias("rows_read"),
                     F.count_if(F.col("kept")).alias("rows_kept"),
                     F.count_if(F.col("reason") == "invalid_date").alias("invalid_date"),

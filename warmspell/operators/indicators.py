@@ -18,7 +18,7 @@ millions of times costs one row in the shuffle and in the window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from warmspell.functions.dates import calendar_parts
@@ -32,9 +32,10 @@ SPREAD = "anomaly_stddev"
 RISK = "high_climate_risk"
 STAT_COLUMNS = (BASELINE, ANOMALY, SPREAD, RISK)
 
-# Rows per copy-chunk when a collapsed row is expanded back to its copies; keeps
-# the generated arrays small however many copies a row has.
-COPY_CHUNK = 1 << 20
+# Number of identical rows that one row stands for.
+COPIES = "copies"
+# Copies written out at a time; keeps the generated arrays small.
+COPY_CHUNK = 1 << 14
 
 
 def yearly_mean(silver: DataFrame, keys, value: str = "AverageTemperature", date_col: str = "date") -> DataFrame:
@@ -102,77 +103,15 @@ def rolling_mean(df: DataFrame, keys, order, value: str, rows: int = 12, out: st
     """Mean of the non-NULL ``value`` over this row and the ``rows - 1`` rows
     before it, per place, in ``order``; NULL when the frame has no reading.
 
-    The direct window form: every row of a place goes through one window task.
-    ``rolling_indicators`` gives the same result without that constraint.
+    Every row of a place goes through one window task; ``rolling_indicators``
+    collapses identical rows first.
     """
     w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1 - rows, 0)
     return df.withColumn(out, F.avg(value).over(w))
 
 
-def _sql(text: str) -> Column:
-    return F.expr(" ".join(text.split()))
-
-
-def _collapsed_levels(runs: DataFrame, keys, ordered, place, value: str, rows: int) -> DataFrame:
-    """Distinct rows (with copy count ``_n``) plus ``_levels`` (one element per
-    copy position, at most ``rows``) and the place's baseline and spread."""
-    back = rows - 1
-    reading = F.struct(F.col(value).alias("t"), F.col("_n").alias("n"))
-    runs = runs.select("*", *[F.lag(reading, j).over(ordered).alias(f"_lag{j}") for j in range(1, rows)])
-    # Where the frame holds no copies (nearly every row) the level is the plain
-    # mean of this row and the lagged ones, summed oldest first as a window
-    # average would; only rows near a repeated row take the array path below.
-    lags = [F.col(f"_lag{j}") for j in range(back, 0, -1)]
-    simple = F.col("_n") == 1
-    for lag in lags:
-        simple = simple & (lag.isNull() | (lag["n"] == 1))
-    readings = [lag["t"] for lag in lags] + [F.col(value)]
-    total = F.coalesce(readings[0], F.lit(0.0))
-    count = readings[0].isNotNull().cast("int")
-    for t in readings[1:]:
-        total = total + F.coalesce(t, F.lit(0.0))
-        count = count + t.isNotNull().cast("int")
-    runs = runs.withColumns({"_simple": simple, "_r0": F.when(count > 0, total / count)})
-    prev = "filter(array(" + ", ".join(f"_lag{j}" for j in range(back, 0, -1)) + "), x -> x is not null)"
-    flat = f"flatten(transform({prev}, x -> array_repeat(x.t, cast(least(x.n, {back}) as int))))"
-    runs = runs.withColumn("_tail", _sql(f"""
-        CASE WHEN NOT _simple THEN slice({flat}, greatest(size({flat}) - {back} + 1, 1), {back}) END"""))
-    # One element per copy position k < rows; the last one stands for all later copies.
-    runs = runs.withColumn("_levels", _sql(f"""
-        CASE WHEN _simple THEN array(named_struct('r', _r0, 'm', 1L)) ELSE
-        transform(sequence(0, cast(least(_n, {rows}) as int) - 1), k -> named_struct(
-          'r', try_divide(
-                 aggregate(slice(_tail, greatest(size(_tail) - ({back} - k) + 1, 1), {back} - k), 0D,
-                           (acc, x) -> acc + coalesce(x, 0D))
-                 + if(`{value}` is null, 0D, `{value}` * (k + 1)),
-                 cast(size(filter(slice(_tail, greatest(size(_tail) - ({back} - k) + 1, 1), {back} - k),
-                                  x -> x is not null))
-                      + if(`{value}` is null, 0, k + 1) as double)),
-          'm', if(k = {back}, _n - {back}, 1L))) END"""))
-    runs = runs.withColumn("_wsum", _sql(
-        "CASE WHEN _simple THEN coalesce(_r0, 0D) ELSE aggregate(_levels, 0D, (a, e) -> a + coalesce(e.r * e.m, 0D)) END"))
-    runs = runs.withColumn("_wcnt", _sql(
-        "CASE WHEN _simple THEN if(_r0 is null, 0L, 1L) "
-        "ELSE aggregate(_levels, 0L, (a, e) -> a + if(e.r is null, 0L, e.m)) END"))
-    total = F.sum("_wcnt").over(place)
-    runs = runs.withColumn(BASELINE, F.when(total > 0, F.sum("_wsum").over(place) / total))
-    runs = runs.withColumn("_s1", _sql(
-        f"CASE WHEN _simple THEN coalesce(_r0 - {BASELINE}, 0D) "
-        f"ELSE aggregate(_levels, 0D, (a, e) -> a + coalesce((e.r - {BASELINE}) * e.m, 0D)) END"))
-    runs = runs.withColumn("_s2", _sql(
-        f"CASE WHEN _simple THEN coalesce((_r0 - {BASELINE}) * (_r0 - {BASELINE}), 0D) "
-        f"ELSE aggregate(_levels, 0D, (a, e) -> a + coalesce((e.r - {BASELINE}) * (e.r - {BASELINE}) * e.m, 0D)) END"))
-    runs = runs.withColumn("_na", F.when(F.col(BASELINE).isNull(), F.lit(0)).otherwise(F.col("_wcnt")))
-    n = F.sum("_na").over(place)
-    s1 = F.sum("_s1").over(place)
-    s2 = F.sum("_s2").over(place)
-    runs = runs.withColumn(SPREAD, F.when(n >= 2, F.sqrt(F.greatest((s2 - s1 * s1 / n) / (n - 1), F.lit(0.0)))))
-
-    return runs
-
-
 def rolling_indicators(silver: DataFrame, keys, value: str = "AverageTemperature", date_col: str = "date",
-                       rows: int = 12, level: str = ROLLING_LEVEL, collapse_copies: bool = True,
+                       rows: int = 12, level: str = ROLLING_LEVEL, expand: bool = True,
                        copy_chunk: int = COPY_CHUNK) -> DataFrame:
     """Per-row gold indicators on a trailing ``rows``-reading mean.
 
@@ -180,63 +119,39 @@ def rolling_indicators(silver: DataFrame, keys, value: str = "AverageTemperature
     first, then by the remaining columns (so the order is total and repeatable).
     One output row per input row, repeats included.
 
-    Identical rows are collapsed first (partial aggregation before the shuffle),
-    so the window sees each distinct row once with its copy count.  The ``k``-th
-    copy of a distinct row (``k`` from 0) averages its own ``k + 1`` copies with
-    the last ``rows - 1 - k`` readings before it, which lie within the previous
-    ``rows - 1`` distinct rows; from the ``rows``-th copy on the frame holds only
-    copies, so each distinct row yields at most ``rows`` different levels.  The
-    baseline and spread are weighted sums over those levels, computed with
-    whole-place windows on the same partitioning, and only the final rows are
-    expanded back to one row per copy; a row with more than ``copy_chunk``
-    copies is expanded in chunks spread over many tasks.
-
-    The collapse costs one extra shuffle of the distinct rows.  With
-    ``collapse_copies=False`` the same numbers come from a direct window over
-    every row, one shuffle cheaper, for data known to hold no large groups of
-    identical rows (a place's rows then all go through one window task).
+    Identical rows are collapsed before the shuffle (partial aggregation).  Of
+    each, at most ``rows`` copies enter the window: from the ``rows``-th copy on
+    the frame holds only copies, so that one stands for all later ones, with
+    their number as its weight in the baseline and spread.  Copies are written
+    out again at the end; with ``expand=False`` rows keep their number in the
+    column ``copies`` instead, which summaries can add up.
     """
     if rows < 2:
         raise ValueError("a rolling mean needs a frame of at least 2 rows")
     keys = list(keys)
     cols = silver.columns
-    rest = [c for c in cols if c not in set(keys) | {date_col, value}]
     place = Window.partitionBy(*keys)
-    order = [F.col(date_col).asc_nulls_first(), F.col(value).asc_nulls_first(),
-             *[F.col(c).asc_nulls_first() for c in rest]]
-    ordered = place.orderBy(*order)
-    back = rows - 1
-    tail_cols = [c for c in cols if c not in set(keys) | {date_col}]
-    if not collapse_copies:
-        direct = attach_statistics(rolling_mean(silver, keys, order, value, rows, level), keys, level)
-        direct = calendar_parts(direct, ("year", "month"), date_col)
-        return direct.select(*keys, date_col, "year", "month", *tail_cols, level, *STAT_COLUMNS)
+    order = [date_col, value, *[c for c in cols if c not in set(keys) | {date_col, value}]]
 
     runs = silver.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    levels = _collapsed_levels(runs, keys, ordered, place, value, rows)
-    elements = levels.select(*cols, BASELINE, SPREAD, F.explode("_levels").alias("_e"))
-    inline = (elements.filter(F.col("_e.m") <= copy_chunk)
-                      .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_e.m").cast("int")))))
-
-    # Places holding a row with more than ``copy_chunk`` copies are windowed again
-    # on their own (their collapsed rows are few; the place shuffle is reused),
-    # and their big copy groups are cut into chunks that a repartition spreads
-    # over tasks before expanding.
-    hot_runs = (runs.withColumn("_hot", F.max("_n").over(ordered.rowsBetween(Window.unboundedPreceding,
-                                                                             Window.unboundedFollowing)))
-                    .filter(F.col("_hot") > copy_chunk + back).drop("_hot"))
-    hot_levels = _collapsed_levels(hot_runs, keys, ordered, place, value, rows)
-    partitions = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = (hot_levels.select(*cols, BASELINE, SPREAD, F.explode("_levels").alias("_e"))
-                     .filter(F.col("_e.m") > copy_chunk)
-                     .withColumn("_chunk", F.explode(F.sequence(
-                         F.lit(0), (F.ceil(F.col("_e.m") / copy_chunk) - 1).cast("int"))))
-                     .repartition(partitions, *keys, "_chunk")
-                     .withColumn("_copy", F.explode(F.sequence(
-                         F.lit(1), F.least(F.lit(copy_chunk), F.col("_e.m") - F.col("_chunk") * copy_chunk).cast("int")))))
-    expanded = inline.unionByName(hot.drop("_chunk"))
-    out = (expanded.withColumn(level, F.col("_e.r"))
-                   .withColumn(ANOMALY, anomaly(F.col(level), F.col(BASELINE)))
-                   .withColumn(RISK, risk_label(F.col(ANOMALY), F.col(SPREAD))))
+    kept = runs.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_n", F.lit(rows)).cast("int"))))
+    kept = kept.withColumn(COPIES, F.when(F.col("_copy") == rows, F.col("_n") - (rows - 1)).otherwise(F.lit(1)))
+    out = rolling_mean(kept, keys, [*[F.col(c).asc_nulls_first() for c in order], "_copy"], value, rows, level)
+
+    copies = F.col(COPIES)
+    n = F.sum(F.when(F.col(level).isNotNull(), copies)).over(place)
+    out = out.withColumns({"_levels": n, BASELINE: F.try_divide(F.sum(F.col(level) * copies).over(place), n)})
+    out = out.withColumn(ANOMALY, anomaly(F.col(level), F.col(BASELINE)))
+    total = F.sum(F.col(ANOMALY) * copies).over(place)
+    squares = F.sum(F.col(ANOMALY) * F.col(ANOMALY) * copies).over(place)
+    variance = (squares - total * total / F.col("_levels")) / (F.col("_levels") - 1)
+    out = out.withColumn(SPREAD, F.when(F.col("_levels") >= 2, F.sqrt(F.greatest(variance, F.lit(0.0)))))
+    out = out.withColumn(RISK, risk_label(F.col(ANOMALY), F.col(SPREAD)))
+    if expand:
+        # In two steps, so that no array grows with the number of copies alone.
+        out = out.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1, F.lit(copy_chunk).cast("long"))))
+        out = out.withColumn("_copy", F.explode(F.sequence(
+            F.lit(1), F.least(F.lit(copy_chunk), copies - F.col("_from")).cast("int"))))
     out = calendar_parts(out, ("year", "month"), date_col)
-    return out.select(*keys, date_col, "year", "month", *tail_cols, level, *STAT_COLUMNS)
+    tail = [c for c in cols if c not in set(keys) | {date_col}]
+    return out.select(*keys, date_col, "year", "month", *tail, level, *STAT_COLUMNS, *([] if expand else [COPIES]))

@@ -11,7 +11,7 @@ the same range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,15 @@ def valid_number(col: str):
     return F.col(col).isNotNull() & ~F.isnan(F.col(col))
 
 
+def _range_number(df: DataFrame, value: str, descending: bool, buckets: int) -> Column:
+    """Number of the value range a row is in, counted in the given order."""
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(df.approxQuantile(value, probs, 0.001))) if buckets > 1 else []
+    cut_array = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
+    bucket = F.size(F.filter(cut_array, lambda c: c <= F.col(value)))
+    return (F.lit(len(cuts)) - bucket if descending else bucket).cast("int")
+
+
 def value_prefix_totals(df: DataFrame, value: str, weights: dict, descending: bool = False,
                         buckets: int = 64) -> DataFrame:
     """One row per distinct non-NULL, non-NaN ``value``.
@@ -31,13 +40,7 @@ def value_prefix_totals(df: DataFrame, value: str, weights: dict, descending: bo
     totals = (df.filter(valid_number(value))
                 .groupBy(value)
                 .agg(*[F.sum(expr).alias(name) for name, expr in weights.items()]))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(totals.approxQuantile(value, probs, 0.001))) if buckets > 1 else []
-    cut_array = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
-    bucket = F.size(F.filter(cut_array, lambda c: c <= F.col(value)))
-    if descending:
-        bucket = F.lit(len(cuts)) - bucket
-    ranged = totals.withColumn("_bucket", bucket.cast("int"))
+    ranged = totals.withColumn("_bucket", _range_number(totals, value, descending, buckets))
 
     range_totals = ranged.groupBy("_bucket").agg(*[F.sum(n).alias(f"_{n}_range") for n in weights])
     ordered_ranges = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -57,8 +60,17 @@ def value_prefix_totals(df: DataFrame, value: str, weights: dict, descending: bo
 def descending_rank(df: DataFrame, value: str, out: str = "rank", buckets: int = 64) -> DataFrame:
     """Add ``out``: SQL ``rank()`` by ``value`` descending over the whole table
     (equal values share a rank, the next rank skips).  NULL or NaN values get a
-    NULL rank."""
-    ranks = value_prefix_totals(df, value, {"_rows": F.lit(1)}, descending=True, buckets=buckets)
-    ranks = ranks.select(F.col(value).alias("_rank_value"), (F.col("_rows_before") + 1).cast("int").alias(out))
-    return (df.join(ranks, (F.col(value) == F.col("_rank_value")) & valid_number(value), "left")
-              .drop("_rank_value"))
+    NULL rank.
+
+    Rows are ranked within their value range, and the rows of earlier ranges
+    added.  ``df`` is read three times: store it first if it is costly.
+    """
+    ranged = df.withColumn("_range", F.when(valid_number(value), _range_number(df.filter(valid_number(value)), value, True, buckets)))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (ranged.filter(F.col("_range").isNotNull()).groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+                    .select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")))
+    within = F.rank().over(Window.partitionBy("_range").orderBy(F.col(value).desc()))
+    # One row per range, at most ``buckets`` rows: safe to broadcast.
+    return (ranged.withColumn("_within", within).join(F.broadcast(before), "_range", "left")
+                  .withColumn(out, (F.col("_before") + F.col("_within")).cast("int"))
+                  .drop("_range", "_within", "_before"))

@@ -4,16 +4,23 @@ bounded by the calendar, except where noted."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from warmspell.operators.indicators import ANOMALY, LEVEL, RISK
+from warmspell.operators.indicators import ANOMALY, COPIES, LEVEL, RISK
 from warmspell.operators.ranking import descending_rank, valid_number
 
 
 def risk_distribution(gold: DataFrame) -> DataFrame:
-    """``(high_climate_risk, count)`` for each label value that occurs."""
-    return gold.groupBy(RISK).agg(F.count(F.lit(1)).alias("count"))
+    """``(high_climate_risk, count)`` for each label value that occurs.
+
+    A row stands for as many as its ``copies`` say, if there is that column.
+    """
+    return gold.groupBy(RISK).agg(F.sum(_copies(gold)).alias("count"))
+
+
+def _copies(gold: DataFrame) -> Column:
+    return F.col(COPIES) if COPIES in gold.columns else F.lit(1)
 
 
 def yearly_risk_share(gold_country: DataFrame) -> DataFrame:
@@ -103,10 +110,12 @@ def city_risk_rollup(gold_city: DataFrame) -> DataFrame:
 
     Two partial aggregations (per city-year, then per country-year) instead of
     two distinct aggregates, so no row is duplicated and a large country is
-    combined on the map side.
+    combined on the map side.  A row stands for as many readings as its
+    ``copies`` say, if there is that column.
     """
+    copies = _copies(gold_city)
     per_city = (gold_city.groupBy("country", "year", "city")
-                         .agg(F.count(F.lit(1)).alias("_readings"), F.count_if(F.col(RISK) == 1).alias("_risky")))
+                         .agg(F.sum(copies).alias("_readings"), F.sum(F.when(F.col(RISK) == 1, copies).otherwise(0)).alias("_risky")))
     return (per_city.groupBy("country", "year")
                     .agg(F.sum("_readings").alias("readings"), F.sum("_risky").alias("risk_readings"),
                          F.count(F.lit(1)).alias("cities"), F.count_if(F.col("_risky") > 0).alias("risk_cities")))

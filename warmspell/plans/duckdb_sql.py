@@ -12,7 +12,7 @@ from __future__ import annotations
 
 def _valid_date(col: str) -> str:
     """DuckDB expression: the date a month text names, or NULL (see functions.dates)."""
-    t = f"trim({col})"
+    t = rf"regexp_replace({col}, '^[\s\v\pZ]+|[\s\v\pZ]+$', '', 'g')"
     return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}(-[0-9]{{1,2}}(-[0-9]{{1,2}}([T ].*)?)?)?') THEN "
             f"try_cast(try_strptime(regexp_extract({t}, '^([0-9]{{4}})', 1) || '-' || "
             f"coalesce(nullif(regexp_extract({t}, '^[0-9]{{4}}-([0-9]{{1,2}})', 1), ''), '1') || '-' || "

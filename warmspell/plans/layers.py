@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from warmspell.operators import cleaning
 from warmspell.operators.grains import CITY, COUNTRY, GLOBAL, GRAINS, STATE, Grain
 from warmspell.operators.indicators import rolling_indicators, yearly_indicators
-from warmspell.sources.readers import read_input
+from warmspell.sources.readers import convert, input_path, read_csv_text, read_input
+from warmspell.sources.schemas import INPUT_SCHEMAS
 
 
 def raw(spark: SparkSession, source_dir: str, grain: Grain, fmt: str = "parquet") -> DataFrame:
-    """The raw input of ``grain`` with its declared types."""
+    """The raw input of ``grain`` as it is; values of a CSV file stay text."""
+    if fmt == "csv":
+        return read_csv_text(spark, input_path(source_dir, grain.source, fmt))
     return read_input(spark, source_dir, grain.source, fmt)
 
 
 def silver(raw_df: DataFrame, grain: Grain) -> DataFrame:
-    """Cleaned rows of one input (see ``operators.cleaning.clean``)."""
-    return cleaning.clean(raw_df, grain)
+    """Cleaned rows of one input, with its declared types (see ``operators.cleaning.clean``)."""
+    return cleaning.clean(convert(raw_df, INPUT_SCHEMAS[grain.source]), grain)
 
 
 def gold_country(silver_country: DataFrame, method: str = "window") -> DataFrame:
@@ -39,15 +42,16 @@ def gold_city(silver_city: DataFrame) -> DataFrame:
     return rolling_indicators(silver_city, CITY.keys, "AverageTemperature")
 
 
-def gold_city_levels(silver_city: DataFrame) -> DataFrame:
+def gold_city_levels(silver_city: DataFrame, expand: bool = True) -> DataFrame:
     """City indicators for consumers that need no uncertainty or coordinates.
 
     Only (country, city, date, AverageTemperature) enter the computation, so the
     shuffles are narrower and more rows collapse as copies.  Rows equal in those
     four columns are tied in the reading order whatever their other columns, so
     the multiset of output rows over these columns equals that of ``gold_city``.
+    With ``expand=False`` identical readings stay one row, their number in ``copies``.
     """
-    return gold_city(silver_city.select("country", "city", "date", "AverageTemperature"))
+    return rolling_indicators(silver_city.select("country", "city", "date", "AverageTemperature"), CITY.keys, expand=expand)
 
 
 def gold_global(silver_global: DataFrame) -> DataFrame:

@@ -45,9 +45,16 @@ def _gold(spark, source_dir, grain):
     return layers.gold_from_source(spark, source_dir, grain)
 
 
-def _city_levels(spark, source_dir):
+def _city_levels(spark, source_dir, expand=True):
     """City indicators without uncertainty and coordinates, for summaries."""
-    return layers.gold_city_levels(_silver(spark, source_dir, CITY))
+    return layers.gold_city_levels(_silver(spark, source_dir, CITY), expand)
+
+
+def _written(spark, label, df):
+    """``df`` stored once in the shared folder, for jobs that read it several times."""
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _stored(spark: SparkSession, label: str, df: DataFrame, table: str) -> DataFrame:
@@ -247,19 +254,19 @@ def state_keyed_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def country_risk_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit on the country training split; store and return test-split predictions."""
-    predictions = models.country_predictions(_gold(spark, source_dir, COUNTRY))[0]
+    predictions = models.country_predictions(_written(spark, "gold_country", _gold(spark, source_dir, COUNTRY)))[0]
     return _stored(spark, "country_predictions", predictions, models.COUNTRY_PREDICTIONS_TABLE)
 
 
 def state_risk_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The classifier on state-years; stored test-split predictions."""
-    predictions = models.state_predictions(_gold(spark, source_dir, STATE))[0]
+    predictions = models.state_predictions(_written(spark, "gold_state", _gold(spark, source_dir, STATE)))[0]
     return _stored(spark, "state_predictions", predictions, models.STATE_PREDICTIONS_TABLE)
 
 
 def city_risk_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The classifier on city readings with the rolling level; stored test-split predictions."""
-    predictions = models.city_predictions(_city_levels(spark, source_dir))[0]
+    predictions = models.city_predictions(_written(spark, "gold_city", _city_levels(spark, source_dir)))[0]
     return _stored(spark, "city_predictions", predictions, models.CITY_PREDICTIONS_TABLE)
 
 
@@ -285,7 +292,7 @@ def country_model_confusion(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def country_model_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fitted weights of the country classifier plus the intercept."""
-    model = models.country_predictions(_gold(spark, source_dir, COUNTRY))[1]
+    model = models.country_predictions(_written(spark, "gold_country", _gold(spark, source_dir, COUNTRY)))[1]
     return models.coefficients(spark, model)
 
 
@@ -318,7 +325,7 @@ def state_risk_balance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def city_risk_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """City readings per risk label."""
-    return reports.risk_distribution(_city_levels(spark, source_dir))
+    return reports.risk_distribution(_city_levels(spark, source_dir, expand=False))
 
 
 def latest_country_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -341,7 +348,11 @@ def latest_state_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_city_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fifteen most recent city readings with rolling mean, anomaly and label."""
-    return reports.latest_rows(_city_levels(spark, source_dir), "date", ["country", "city"], 15,
+    silver = _silver(spark, source_dir, CITY).select("country", "city", "date", "AverageTemperature")
+    # The latest readings name the few cities whose indicators are needed.
+    latest = reports.latest_rows(silver, "date", ["country", "city"], 15, ["country", "city"]).distinct()
+    needed = silver.join(F.broadcast(latest), ["country", "city"], "left_semi")
+    return reports.latest_rows(layers.gold_city_levels(needed), "date", ["country", "city"], 15,
                                ["country", "city", "date", ROLLING_LEVEL, ANOMALY, "high_climate_risk"],
                                tie_cols=[ROLLING_LEVEL])
 
@@ -388,7 +399,7 @@ def risk_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_country_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each country's latest year, ranked by anomaly across countries."""
-    return reports.latest_status(_gold(spark, source_dir, COUNTRY))
+    return reports.latest_status(_written(spark, "gold_country", _gold(spark, source_dir, COUNTRY)))
 
 
 def state_country_gap(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -403,7 +414,7 @@ def state_risk_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def city_risk_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per country-year: city readings and cities labelled high risk."""
-    return reports.city_risk_rollup(_city_levels(spark, source_dir))
+    return reports.city_risk_rollup(_city_levels(spark, source_dir, expand=False))
 
 
 def global_country_gap(spark: SparkSession, source_dir: str) -> DataFrame:

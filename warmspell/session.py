@@ -48,10 +48,15 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     When the setting is absent (a laptop or a test), a fresh local folder is
-    made and registered as the checkpoint folder, so later calls agree.
+    made and registered as the checkpoint folder, so later calls agree.  On a
+    cluster that would scatter tables over the machines' own disks, so there the
+    setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="warmspell-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

@@ -25,6 +25,16 @@ def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def describe_files(spark: SparkSession, path: str) -> list[str]:
+    """Path, length and time of change of every file at or below ``path``, sorted."""
+    fs, hpath = _resolve(spark, path)
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return sorted(found)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (and its parent folders)."""
     fs, hpath = _resolve(spark, path)

@@ -9,23 +9,33 @@ from pyspark.sql.types import StructType
 from warmspell.sources.schemas import INPUT_SCHEMAS
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
+def convert(df: DataFrame, schema: StructType) -> DataFrame:
     """Give the declared columns their declared types and keep every other column.
 
-    A declared column whose value cannot take the type becomes NULL rather than
-    failing the job; a declared column the input lacks is added as NULL, after
-    the input's own columns.
+    A value that cannot take the type becomes NULL rather than failing the job.
     """
-    present = set(df.columns)
     casts = {f.name: F.col(f.name).try_cast(f.dataType)
              for f in schema.fields
-             if f.name in present and df.schema[f.name].dataType != f.dataType}
-    missing = {f.name: F.lit(None).cast(f.dataType) for f in schema.fields if f.name not in present}
-    if casts:
-        df = df.withColumns(casts)
-    if missing:
-        df = df.withColumns(missing)
-    return df
+             if f.name in df.columns and df.schema[f.name].dataType != f.dataType}
+    return df.withColumns(casts) if casts else df
+
+
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """``convert``, with declared columns that the input lacks added as NULL at the end."""
+    df = convert(df, schema)
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in schema.fields if f.name not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
+def _csv_reader(spark: SparkSession, options: dict | None):
+    # Names are kept exactly: surrounding white space is part of the value.
+    return (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+                 .option("ignoreTrailingWhiteSpace", False).options(**(options or {})))
+
+
+def read_csv_text(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
+    """A CSV file or folder with a header row, every value as the text it is."""
+    return _csv_reader(spark, options).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
@@ -38,12 +48,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     ``options`` go to Spark's CSV reader (for example ``nullValue`` when the
     files mark NULL apart from the empty string).
     """
-    # Names are kept exactly: surrounding white space is part of the value.
-    reader = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
-                   .option("ignoreTrailingWhiteSpace", False).options(**(options or {})))
     if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    return conform(reader.csv(path), schema)
+        return _csv_reader(spark, options).option("inferSchema", True).csv(path)
+    return conform(read_csv_text(spark, path, options), schema)
 
 
 def input_path(source_dir: str, name: str, fmt: str = "parquet") -> str:

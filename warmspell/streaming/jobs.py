@@ -68,11 +68,13 @@ def dedup_revisions(spark: SparkSession, folder: str, table_path: str, checkpoin
 
 WINNERS_TABLE = "city_revision_winners"
 BASE_SUFFIX = "_before_revisions"
+APPLIED = "revised-"
 
 
-def _winners_version(store: TableStore) -> str | None:
+def _winners_tag(store: TableStore) -> str | None:
+    """Tag of a table that holds the newest stored winners."""
     path = store.latest_path(WINNERS_TABLE)
-    return path.rsplit("/", 1)[-1] if path else None
+    return APPLIED + path.rsplit("/", 1)[-1] if path else None
 
 
 def sync_revised_table(store: TableStore, silver_table: str) -> bool:
@@ -80,15 +82,14 @@ def sync_revised_table(store: TableStore, silver_table: str) -> bool:
     unless it already reflects the newest winners snapshot.  Returns whether it
     wrote.  The base is the table as cleaning last wrote it, before any
     revision, kept under ``<silver_table>_before_revisions``; a newer write by
-    cleaning (a snapshot not tagged with a winners version) becomes the base."""
-    version = _winners_version(store)
-    if version is None or store.has_tag(silver_table, version):
+    cleaning (a snapshot not tagged by this function) becomes the base."""
+    tag, applied = _winners_tag(store), store.latest_tag(silver_table)
+    if tag is None or applied == tag:
         return False
     base_table = silver_table + BASE_SUFFIX
-    applied = store.latest_tag(silver_table)
-    if not store.exists(base_table) or not (applied or "").startswith("v"):
+    if not store.exists(base_table) or not (applied or "").startswith(APPLIED):
         store.overwrite(store.read(silver_table), base_table)
-    store.overwrite(rev.apply_revisions(store.read(base_table), store.read(WINNERS_TABLE)), silver_table, tag=version)
+    store.overwrite(rev.apply_revisions(store.read(base_table), store.read(WINNERS_TABLE)), silver_table, tag=tag)
     return True
 
 
