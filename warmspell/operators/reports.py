@@ -74,6 +74,27 @@ def risk_streaks(gold_country: DataFrame) -> DataFrame:
                              F.coalesce(F.col("streaks"), F.lit(0)).cast("long").alias("streaks")))
 
 
+def warm_spells(gold_city: DataFrame) -> DataFrame:
+    """Per city: its longest run of consecutive calendar months with a high-risk
+    reading, where that run starts (the earliest on ties) and how many runs there are.
+
+    Every step after the first groups rows of one city, so cities are shuffled once.
+    """
+    place = ["country", "city"]
+    months = (gold_city.groupBy(*place, (F.col("year") * 12 + F.col("month") - 1).alias("_month"))
+                       .agg(F.max(F.coalesce(RISK, F.lit(0))).alias("_warm")))
+    # Within a run, months and the warm months so far grow alike.
+    run = F.col("_month") - F.sum("_warm").over(Window.partitionBy(*place).orderBy("_month"))
+    runs = (months.withColumn("_run", F.when(F.col("_warm") == 1, run)).groupBy(*place, "_run")
+                  .agg(F.count(F.lit(1)).cast("int").alias("_len"), F.min("_month").alias("_start")))
+    warm = F.col("_run").isNotNull()
+    best = (runs.groupBy(*place)
+                .agg(F.max(F.when(warm, F.struct("_len", (-F.col("_start")).alias("_back")))).alias("_best"), F.count("_run").alias("spells")))
+    start = -F.col("_best._back")
+    return best.select(*place, F.coalesce("_best._len", F.lit(0)).alias("longest_spell"),
+                       F.make_date(F.floor(start / 12).cast("int"), start.cast("int") % 12 + 1, F.lit(1)).alias("spell_start"), "spells")
+
+
 def latest_status(gold_country: DataFrame, buckets: int = 64) -> DataFrame:
     """Each country's most recent year, with a rank of those rows by anomaly,
     descending over all countries (``rank()`` semantics; NULL/NaN -> NULL).

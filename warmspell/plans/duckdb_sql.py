@@ -349,3 +349,16 @@ SELECT coalesce(b.country, a.country) AS country, coalesce(b.city, a.city) AS ci
        coalesce(readings_after, 0) AS readings_after, coalesce(risk_after, 0) AS risk_after,
        coalesce(risk_after, 0) - coalesce(risk_before, 0) AS risk_change
 FROM b FULL OUTER JOIN a ON b.country = a.country AND b.city = a.city"""
+
+CITY_WARM_SPELLS = f"""
+WITH gold AS ({GOLD_CITY}),
+months AS (SELECT country, city, date_trunc('month', date)::DATE AS m, bool_or(high_climate_risk = 1) AS warm
+           FROM gold GROUP BY ALL),
+runs AS (SELECT country, city, m - to_months(CAST(row_number() OVER (PARTITION BY country, city ORDER BY m) AS INT)) AS run, m
+         FROM months WHERE warm),
+spells AS (SELECT country, city, count(*) AS len, min(m) AS start FROM runs GROUP BY country, city, run)
+SELECT c.country, c.city, coalesce(max(len), 0)::INT AS longest_spell, arg_min(start, (-len, start)) AS spell_start,
+       count(len) AS spells
+FROM (SELECT DISTINCT country, city FROM gold) c LEFT JOIN spells s ON c.country = s.country AND c.city = s.city
+GROUP BY c.country, c.city
+"""

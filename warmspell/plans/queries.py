@@ -397,6 +397,11 @@ def risk_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.risk_streaks(_gold(spark, source_dir, COUNTRY))
 
 
+def city_warm_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per city: longest run of consecutive high-risk months."""
+    return reports.warm_spells(_city_levels(spark, source_dir, expand=False))
+
+
 def latest_country_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each country's latest year, ranked by anomaly across countries."""
     return reports.latest_status(_written(spark, "gold_country", _gold(spark, source_dir, COUNTRY)))
