@@ -4,9 +4,9 @@ Each stage takes ``(spark, docs, source_dir)`` and returns what it keeps of ``do
 columns; the last returns the pieces of the packed sequences. Between stages, documents are written
 as Parquet, so that a lost executor repeats part of one stage only.
 
-Rows with equal ids share their fate in the stages that compare documents: they go if one of them
-does. Rows with a NULL id count as one such group. NULL and empty texts are never toxic or
-contaminated. An empty table passes through every stage.
+The stages that compare documents tell rows apart by id and text together, so rows that share an
+id, or have none, are judged each for itself. Of rows equal in both, the copy stages keep one. NULL
+and empty texts are never toxic or contaminated. An empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warmspell.llm.benchmark import find_passages
-from warmspell.llm.exact_duplicates import exact_duplicates
+from warmspell.llm.exact_duplicates import exact_duplicates, normalised
 from warmspell.llm.near_duplicates import near_duplicates
 from warmspell.llm.packing import pack
 from warmspell.llm.queries import END_ID, SEQUENCE_TOKENS, THRESHOLD, in_fold, read_table, word_tokenizer
@@ -23,15 +23,35 @@ from warmspell.llm.toxicity import drop_toxic, learn_toxicity
 from warmspell.session import fresh_dir
 
 
-def _without(docs: DataFrame, found: DataFrame, drop: Column) -> DataFrame:
-    """``docs`` less the rows whose id has a row in ``found`` where ``drop`` holds.
+def _text_key() -> Column:
+    """The ``text_key`` that the finders of near copies and of passages return for a row."""
+    return F.xxhash64(F.col("text").cast("string"))
 
-    The ids are written first: Spark then knows their size when it plans the join.
+
+def _matched(docs: DataFrame, text_key: Column, found: DataFrame, how: str) -> DataFrame:
+    """The rows of ``docs``, each whole in ``row``, by whether ``found`` has their id and text key."""
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), text_key.alias("text_key"))
+    same = rows["doc_id"].eqNullSafe(found["found_id"]) & (rows["text_key"] == found["found_key"])
+    return rows.join(found, same, how)
+
+
+def _select(docs: DataFrame, text_key: Column, found: DataFrame, kept: Column, single: bool) -> DataFrame:
+    """``docs`` less the rows whose id and text key have a row in ``found`` where ``kept`` is false.
+
+    With ``single``, one row is left of those that share both. What is to go or to be merged is
+    written first: Spark then knows its size when it plans the join.
     """
-    path = fresh_dir(docs.sparkSession, "dropped")
-    found.where(drop).select(F.col("doc_id").alias("dropped_id")).distinct().write.parquet(path)
-    dropped = docs.sparkSession.read.parquet(path)
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    spark, path = docs.sparkSession, fresh_dir(docs.sparkSession, "found")
+    pairs = found.groupBy(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).agg(
+        F.min(kept).alias("kept"), F.count("*").alias("n"))
+    pairs.where(~F.col("kept") | (F.lit(single) & (F.col("n") > 1))).write.parquet(path)
+    pairs = spark.read.parquet(path)
+    out = _matched(docs, text_key, pairs, "left_anti").select("row.*")
+    repeated = pairs.where("kept")
+    if repeated.isEmpty():
+        return out
+    merged = _matched(docs, text_key, repeated, "left_semi").groupBy("doc_id", "text_key").agg(F.first("row").alias("row"))
+    return out.union(merged.select("row.*"))
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -42,18 +62,19 @@ def toxicity(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame
 
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document, with the least id, of each group with equal texts."""
-    return _without(docs, exact_duplicates(docs), ~F.col("kept"))
+    found = exact_duplicates(docs).withColumnRenamed("text_sha256", "text_key")
+    return _select(docs, F.sha2(normalised(F.col("text").cast("string")), 256), found, F.col("kept"), single=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document, with the least id, of each group of near copies."""
-    return _without(docs, near_duplicates(docs), F.col("doc_id") != F.col("component_id"))
+    return _select(docs, _text_key(), near_duplicates(docs), F.col("kept"), single=True)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that share no passage with a benchmark text."""
     found = find_passages(docs, read_table(spark, source_dir, "benchmark"))
-    return _without(docs, found, F.size("hit_words") > 0)
+    return _select(docs, _text_key(), found, F.size("hit_words") == 0, single=False)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

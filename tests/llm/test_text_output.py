@@ -158,7 +158,10 @@ def test_empty_tables(spark, tokenizer, scratch):
 @pytest.mark.parametrize("empty", [False, True])
 def test_pipeline(spark, rows, scratch, empty):
     leaked = " ".join(f"answer{i}" for i in range(12))
-    given = [] if empty else [*rows, (10_000, leaked, *[None] * 3, *EXTRA), (None, None, *[None] * 3, *EXTRA), (None, "no id", *[None] * 3, *EXTRA)]
+    # Made-up rows without an id or with a repeated one: copies, near copies, leaks and clean texts.
+    odd = [(10_000, leaked), (None, None), (None, "no id"), (None, f"so {leaked}"), (None, "Told In Capitals"), (None, "told in capitals"),
+           (20_000, "said twice"), (20_000, "said twice"), (20_000, "said  twice"), (20_000, "another text"), (20_000, f"then {leaked}")]
+    given = [] if empty else [*rows, *((i, t, *[None] * 3, *EXTRA) for i, t in odd)]
     table(spark, given).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     spark.createDataFrame([(rows[0][0], 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
@@ -168,8 +171,12 @@ def test_pipeline(spark, rows, scratch, empty):
         assert kept.columns == docs.columns
         kept.write.parquet(f"{scratch}/{number}")
         docs = spark.read.parquet(f"{scratch}/{number}")
-    left = {r.doc_id: r.text for r in docs.collect()}
+    kept = docs.collect()
+    left = {r.doc_id: r.text for r in kept}
     packed = corpus_pipeline.run(spark, scratch)
     assert {r.doc_id for r in packed.collect()} == set(left)
     assert 10_000 not in left
     assert bool(left) != empty
+    if not empty:
+        assert sorted(" ".join(r.text.lower().split()) for r in kept if r.doc_id in (None, 20_000)) == [
+            "another text", "no id", "said twice", "told in capitals"]

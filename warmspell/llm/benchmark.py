@@ -149,11 +149,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     Words are runs of ASCII letters, digits and non-ASCII characters, A-Z in lower case. A passage
     is ``window`` consecutive words of a benchmark text, or the whole text if it has fewer.
 
-    Returns ``doc_id``, ``n_words``, ``hit_words`` (places of the words, ascending, from 0) and
-    ``items`` (ids, as strings, of the benchmark texts with a shared passage, sorted). NULL texts
-    have no words on either side. A benchmark text with a NULL id marks words but is not listed;
-    texts that share an id count as one. Document rows equal in id and text give one row. Other
-    columns are ignored; an empty benchmark hits nothing.
+    Returns ``doc_id``, ``text_key`` (the text's ``xxhash64``), ``n_words``, ``hit_words`` (places
+    of the words, ascending, from 0) and ``items`` (ids, as strings, of the benchmark texts with a
+    shared passage, sorted). NULL texts have no words on either side. A benchmark text with a NULL
+    id marks words but is not listed; texts that share an id count as one. Document rows equal in
+    id and text give one row. Other columns are ignored; an empty benchmark hits nothing.
 
     The benchmark is searched for in lots of bounded size, each in one pass over the documents.
     """
@@ -165,4 +165,4 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
         every = every.union(more.where(F.size("hit_words") > 0))
     merged = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
     return every.groupBy("doc_id", "text_key").agg(
-        F.max("n_words").alias("n_words"), merged("hit_words"), merged("items")).drop("text_key")
+        F.max("n_words").alias("n_words"), merged("hit_words"), merged("items"))

@@ -73,13 +73,15 @@ def fingerprints(texts: pa.Array, shingle: int, seed: int = 42) -> np.ndarray:
 
 
 def fingerprint_table(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (signed 64-bit) of every row."""
+    """``doc_id``, ``text_key`` (a hash of the text) and ``fingerprint`` (signed 64-bit) of every row."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(fingerprints(part.column("text"), shingle))], names=["doc_id", "fingerprint"])
+                [part.column("doc_id"), part.column("text_key"), pa.array(fingerprints(part.column("text"), shingle))],
+                names=["doc_id", "text_key", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, fingerprint long")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return docs.withColumn("text_key", F.xxhash64("text")).mapInArrow(run, "doc_id long, text_key long, fingerprint long")
 
 
 def links_within(points: DataFrame, radius: int) -> DataFrame:
@@ -110,15 +112,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     share the fingerprint 0 and are linked like any others. Rows with a NULL id are in groups but
     name none, so a group of only such rows has a NULL ``component_id``. Repeated rows stay.
     Other columns are ignored.
+
+    Further, ``text_key`` is the text's ``xxhash64``, and ``kept`` marks one text of each group: of
+    those with the least id, or with none if the whole group has none, the one with the least key.
     """
     spark, work = docs.sparkSession, fresh_dir(docs.sparkSession, "fingerprints")
     fingerprint_table(docs, shingle).write.parquet(f"{work}/docs")
     marked = spark.read.parquet(f"{work}/docs")
-    marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")).write.parquet(f"{work}/distinct")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")  # NULL ids come last
+    marked.groupBy("fingerprint").agg(F.min(place).alias("least")).write.parquet(f"{work}/distinct")
     points = spark.read.parquet(f"{work}/distinct")
     roots = connected_components(links_within(points, radius))
     rooted = points.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root"))
-    least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = rooted.join(least, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    least = rooted.groupBy("root").agg(F.min("least").alias("first"))
+    named = rooted.join(least, "root").select("fingerprint", "first")
+    kept = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    return marked.join(named, "fingerprint").select(
+        "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"), "text_key", kept.alias("kept"))
