@@ -72,6 +72,15 @@ def test_single_words_share_the_probability_of_texts_that_short(spark, tokenizer
     assert 0 < by_size[2] < (1 - end) * end
 
 
+def test_long_unseen_words_get_less_likely_with_length(spark, tokenizer):
+    # Made-up texts without spaces.
+    texts = {n: "語彙" * n for n in (400, 800, 1600)}
+    rows = [(n, t, *[None] * 9) for n, t in {**texts, 1: "a few words to learn from"}.items()]
+    score = {r.doc_id: r.score for r in score_texts(table(spark, rows), tokenizer, F.col("doc_id") == 1).collect()}
+    assert score[400] < -400
+    assert math.isclose(score[1600] - score[800], 2 * (score[800] - score[400]), rel_tol=0.01)
+
+
 def test_best_passages_against_all_runs():
     draw = random.Random(3)
     for _ in range(200):

@@ -333,16 +333,21 @@ def score_texts(docs: DataFrame, tokenizer: str, train: Column, kind: Column | N
         sum_up = lambda values: np.bincount(text, np.repeat(values, uses), len(n_words))
         n, spelling = np.zeros((every, 0), np.int64), np.zeros(0)
         if len(rows):
-            n, spelling = _side_by_side(rows["n"], every, "<i8"), np.exp(_side_by_side(rows["spelling"], 1, "<f4")[0].astype(np.float64))
+            n, spelling = _side_by_side(rows["n"], every, "<i8"), _side_by_side(rows["spelling"], 1, "<f4")[0].astype(np.float64)
         known = n.sum(axis=0)
         # How often the word has already occurred in the text.
         word = np.repeat(np.arange(len(uses)), uses)
         fresh = np.flatnonzero(np.concatenate([[True], (np.diff(text) != 0) | (np.diff(word) != 0)])[:len(text)])
         again = np.arange(len(text)) - np.repeat(fresh, np.diff(np.append(fresh, len(text))))
+        later = np.flatnonzero(again)
         scores = np.empty((every, len(n_words)))
         for k in range(every):
-            p = (n[k] - discounts[np.minimum(n[k], 3)]) / max(in_kind[k], 1) + spelled[k] * spelling
-            scores[k] = of_kind[k] + np.bincount(text, np.log(concentration * np.maximum(p, 1e-300)[word] + again), len(n_words))
+            with np.errstate(divide="ignore"):
+                whole = np.log((n[k] - discounts[np.minimum(n[k], 3)]) / max(in_kind[k], 1))
+            # Long words are too unlikely for plain numbers; beside an earlier occurrence that makes no difference.
+            log_p = (np.log(concentration) + np.logaddexp(whole, np.log(spelled[k]) + spelling))[word]
+            log_p[later] = np.log(np.exp(log_p[later]) + again[later])
+            scores[k] = of_kind[k] + np.bincount(text, log_p, len(n_words))
         top = scores.max(axis=0)
         drawn = np.concatenate([[0.0], np.cumsum(np.log(concentration + np.arange(n_words.max(initial=0))))])[n_words]
         score = top + np.log(np.exp(scores - top).sum(axis=0)) - drawn + n_words * np.log1p(-end) + np.log(end)
