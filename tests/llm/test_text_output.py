@@ -1,5 +1,6 @@
 """Chat formatting, benchmark passages, packing, the token archive and the pipeline."""
 
+import glob
 import os
 import random
 import zlib
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 from texts import EXTRA, SCHEMA, invented_texts, leaks, rows_of, sha256, table
 
 import corpus_pipeline
+from warmspell.llm import benchmark
 from warmspell.llm.archive import FrequencyTable, decode_block, encode_block, read_archive, write_archive
 from warmspell.llm.benchmark import find_passages
 from warmspell.llm.chat import END, START, format_conversations, read_turns, root_to_leaf_paths
 from warmspell.llm.packing import pack
 from warmspell.llm.queries import conversation_digests
+from warmspell.session import work_root
 
 
 @pytest.fixture(scope="module")
@@ -92,6 +95,16 @@ def test_benchmark_passages(spark, rows, windows_per_pass):
     assert got == leaks(rows, items)
 
 
+def test_benchmark_lots_are_written_one_by_one(spark, rows, monkeypatch):
+    root, written = f"{work_root(spark).removeprefix('file:')}/warmspell", []
+    count = lambda: len(glob.glob(f"{root}/*/*/_SUCCESS"))
+    search, before = benchmark._search, count()
+    monkeypatch.setattr(benchmark, "_search", lambda *args: written.append(count() - before) or search(*args))
+    items = [(n, f"passage {n} " * 20) for n in range(3)]
+    find_passages(table(spark, rows[:5]), spark.createDataFrame(items, "item_id long, text string").coalesce(1), windows_per_pass=20)
+    assert written == [0, 1, 2, 3]  # the last lot is empty
+
+
 def test_sequences_hold_each_token_once(spark, rows, tokenizer):
     pieces = pack(table(spark, rows), tokenizer, capacity=256).collect()
     of_doc, of_sequence = defaultdict(list), defaultdict(list)

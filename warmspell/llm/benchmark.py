@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warmspell.llm.text import gather_runs, letter_words, offsets_of, owners, slices
+from warmspell.session import fresh_dir
 
 # Benchmark windows that one pass over the documents looks for; more take more passes.
 WINDOWS_PER_PASS = 250_000
@@ -129,7 +130,7 @@ def _search(docs: DataFrame, ids: list[str | None], texts: list[str | None], siz
     return docs.mapInArrow(run, "doc_id long, text_key long, n_words long, hit_words array<int>, items array<string>")
 
 
-def _passes(benchmark: DataFrame, size: int, most: int) -> Iterator[tuple[list, list]]:
+def _passes(benchmark: DataFrame, most: int) -> Iterator[tuple[list, list]]:
     """Benchmark ids and texts in lots of about ``most`` windows, or one longer text."""
     ids, texts, windows = [], [], 0
     for row in benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).toLocalIterator():
@@ -155,14 +156,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     id marks words but is not listed; texts that share an id count as one. Document rows equal in
     id and text give one row. Other columns are ignored; an empty benchmark hits nothing.
 
-    The benchmark is searched for in lots of bounded size, each in one pass over the documents.
+    The benchmark is searched for in lots of bounded size, each in one pass over the documents. A
+    lot's result is written before the next is searched for, so the driver never holds them all.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    found = [_search(keyed, ids, texts, window) for ids, texts in _passes(benchmark, window, windows_per_pass)]
-    every = found[0]
-    for more in found[1:]:
-        every = every.union(more.where(F.size("hit_words") > 0))
+    spark, work = docs.sparkSession, fresh_dir(docs.sparkSession, "passages")
+    for number, (ids, texts) in enumerate(_passes(benchmark, windows_per_pass)):
+        found = _search(keyed, ids, texts, window)
+        # The first lot's result has a row for every document, the others' only for those they hit.
+        (found.where(F.size("hit_words") > 0) if number else found).write.parquet(f"{work}/lot={number}")
+    every = spark.read.parquet(work)
     merged = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
     return every.groupBy("doc_id", "text_key").agg(
         F.max("n_words").alias("n_words"), merged("hit_words"), merged("items"))
