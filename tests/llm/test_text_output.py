@@ -16,7 +16,7 @@ from warmspell.llm import benchmark
 from warmspell.llm.archive import FrequencyTable, decode_block, encode_block, read_archive, write_archive
 from warmspell.llm.benchmark import find_passages
 from warmspell.llm.chat import END, START, format_conversations, read_turns, root_to_leaf_paths
-from warmspell.llm.packing import pack
+from warmspell.llm.packing import assign, pack
 from warmspell.llm.queries import conversation_digests
 from warmspell.session import work_root
 
@@ -127,6 +127,18 @@ def test_sequences_hold_each_token_once(spark, rows, tokenizer):
     assert 256 * len(of_sequence) - tokens < 256 * 5  # the table has five partitions
 
 
+def test_documents_are_cut_only_if_no_sequence_has_room():
+    capacity = 2048
+    lengths = np.random.default_rng(1).lognormal(5.5, 1.2, 3000).astype(np.int64) + 1
+    pieces = assign(lengths, capacity, 1 / capacity)
+    room = np.full(max(p[3] for p in pieces) + 1, capacity)
+    for doc, start, length, sequence, _ in pieces:
+        left = lengths[doc] - start
+        assert length == left or length == capacity or room.max() < left
+        room[sequence] -= length
+    assert room.min() >= 0
+
+
 def test_archive_round_trip(spark, rows, tokenizer, scratch):
     write_archive(table(spark, rows), tokenizer, f"{scratch}/archive", block_bytes=3000)
     got = {r.doc_id: (r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in read_archive(spark, f"{scratch}/archive").collect()}

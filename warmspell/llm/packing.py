@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +14,6 @@ from warmspell.llm.text import offsets_of, slices
 from warmspell.llm.token_ids import encoder
 
 SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-# Sequences looked at for one with room for a whole piece before the piece is cut.
-TRIES = 16
 
 
 def assign(lengths: np.ndarray, capacity: int, quadratic: float) -> list[tuple[int, int, int, int, int]]:
@@ -24,8 +21,8 @@ def assign(lengths: np.ndarray, capacity: int, quadratic: float) -> list[tuple[i
 
     A piece of ``n`` tokens costs ``n + quadratic * n ** 2``: the linear layers, and attention
     within the piece. Whole sequences are cut off long documents first. What is left is placed
-    by descending length, each in the sequence of least cost that has room for it; if none of
-    the cheapest few has, the piece is cut to fill the cheapest.
+    by descending length, each in the sequence of least cost that has room for it; only if none
+    has, the piece is cut to fill the cheapest that is not full.
 
     Returns ``(document, start in it, length, sequence, offset in it)`` per piece.
     """
@@ -36,23 +33,20 @@ def assign(lengths: np.ndarray, capacity: int, quadratic: float) -> list[tuple[i
             sequence += 1
     rest = lengths % capacity
     order = np.argsort(-rest, kind="stable")
-    heap = [(0.0, s, 0) for s in range(sequence, sequence - int(-rest.sum() // capacity))]
-    heapify(heap)
+    room = np.full(int(-(-rest.sum() // capacity)), capacity)
+    cost = np.zeros(len(room))
     for doc in order[:np.count_nonzero(rest)].tolist():
         start, left = int(lengths[doc] - rest[doc]), int(rest[doc])
         while left:
-            seen = []
-            while heap and len(seen) < TRIES and (not seen or capacity - seen[-1][2] < left):
-                seen.append(heappop(heap))
-            at = -1 if capacity - seen[-1][2] >= left else 0
-            cost, s, used = seen.pop(at)
-            for other in seen:
-                heappush(heap, other)
-            n = min(left, capacity - used)
-            pieces.append((doc, start, n, s, used))
-            start, left, used = start + n, left - n, used + n
-            if used < capacity:
-                heappush(heap, (cost + n + quadratic * n * n, s, used))
+            open_to = np.flatnonzero(room >= left)
+            if not len(open_to):
+                open_to = np.flatnonzero(room)
+            s = int(open_to[cost[open_to].argmin()])
+            n = min(left, int(room[s]))
+            pieces.append((doc, start, n, sequence + s, capacity - int(room[s])))
+            start, left = start + n, left - n
+            room[s] -= n
+            cost[s] += n + quadratic * n * n
     return pieces
 
 
