@@ -76,7 +76,10 @@ def test_long_unseen_words_get_less_likely_with_length(spark, tokenizer):
     # Made-up texts without spaces.
     texts = {n: "語彙" * n for n in (400, 800, 1600)}
     rows = [(n, t, *[None] * 9) for n, t in {**texts, 1: "a few words to learn from"}.items()]
-    score = {r.doc_id: r.score for r in score_texts(table(spark, rows), tokenizer, F.col("doc_id") == 1).collect()}
+    got = score_texts(table(spark, rows), tokenizer, F.col("doc_id") == 1).collect()
+    score = {r.doc_id: r.score for r in got}
+    # By pieces alone, unseen words score alike and seen ones lower.
+    assert all(r.lattice_score < r.score if r.doc_id == 1 else math.isclose(r.lattice_score, r.score, rel_tol=0.01) for r in got)
     assert score[400] < -400
     assert math.isclose(score[1600] - score[800], 2 * (score[800] - score[400]), rel_tol=0.01)
 

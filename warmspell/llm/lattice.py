@@ -285,8 +285,8 @@ def score_texts(docs: DataFrame, tokenizer: str, train: Column, kind: Column | N
     scored. ``concentration`` is the weight, in words, of the corpus against the text itself.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in training), ``train_tokens``,
-    ``score``, and ``base_score``: the same under add-one smoothed token counts. NULL texts are
-    empty. Rows with equal or NULL ids are scored each for itself. Other columns are ignored.
+    ``score``, ``base_score``: the same under add-one smoothed token counts, and ``lattice_score``:
+    the same if every word is spelled by pieces, whether it was seen or not. NULL texts are empty. Rows with equal or NULL ids are scored each for itself. Other columns are ignored.
     Without training texts every word is spelled by the vocabulary's own order.
     """
     spark, work = docs.sparkSession, fresh_dir(docs.sparkSession, "lattice")
@@ -355,8 +355,9 @@ def score_texts(docs: DataFrame, tokenizer: str, train: Column, kind: Column | N
         return pa.table({
             "doc_id": pa.array(listed["doc_ids"], pa.int64()), "n_tokens": n_words + 1,
             "n_known": sum_up(known > 0).astype(np.int64) + (train_texts > 0), "train_tokens": np.full(len(n_words), train_tokens),
-            "base_score": base, "score": score / np.log(10.0)})
+            "base_score": base, "score": score / np.log(10.0),
+            "lattice_score": (sum_up(spelling) + n_words * np.log1p(-end) + np.log(end)) / np.log(10.0)})
 
     both = listed.select("slice", "part", "doc_ids", "n_words", "uses", "texts").unionByName(found, allowMissingColumns=True)
     return both.groupBy("slice").applyInArrow(
-        total_up, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        total_up, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double, lattice_score double")

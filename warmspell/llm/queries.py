@@ -46,7 +46,7 @@ def text_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score all documents under a subword lattice learned from six sevenths of them."""
     docs = read_table(spark, source_dir, "documents")
     scored = score_texts(docs, word_tokenizer(), ~in_fold(7, 2), F.col("lang"))
-    return scored.select("doc_id", in_fold(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scored.select("doc_id", in_fold(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "lattice_score")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
