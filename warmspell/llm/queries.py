@@ -14,11 +14,14 @@ from warmspell.llm.archive import read_archive, write_archive
 from warmspell.llm.benchmark import find_passages
 from warmspell.llm.chat import format_conversations, learned_text, read_turns, thread_turns
 from warmspell.llm.exact_duplicates import exact_duplicates
+from warmspell.llm.hard_negatives import hard_negatives
 from warmspell.llm.lattice import score_texts
 from warmspell.llm.near_duplicates import near_duplicates
 from warmspell.llm.packing import pack
+from warmspell.llm.plane_clusters import cluster_vectors
 from warmspell.llm.quality import score_quality
 from warmspell.llm.repeated_windows import remove_repeats
+from warmspell.llm.token_counts import count_tokens
 from warmspell.llm.toxicity import learn_toxicity, score_toxicity
 from warmspell.session import fresh_dir
 
@@ -26,6 +29,8 @@ from warmspell.session import fresh_dir
 THRESHOLD = 0.3
 SEQUENCE_TOKENS = 2048
 END_ID = 1
+# Longest text, in tokens, that a model with a short context takes whole.
+CONTEXT_TOKENS = 1024
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -111,3 +116,20 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         F.col("tree_id").alias("conv_id"), F.size(turns).cast("long").alias("n_turns"), F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
         F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count every document's tokens, and mark those too long for a short context."""
+    counted = count_tokens(read_table(spark, source_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cluster all embeddings around sixteen centroids."""
+    found = cluster_vectors(read_table(spark, source_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth embedding, searched among all."""
+    return hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
