@@ -5,12 +5,13 @@ marks) and each pre-token into tokens on its own. So a text's token count is the
 distinct pre-tokens, of how often each occurs times its number of tokens:
 
 1. texts are read in slices of bounded size; each slice lists its distinct pre-tokens and how
-   often every document has each of them;
-2. the pre-tokens of all slices are made distinct, and the tokens of each are counted once;
-3. the counts are joined back to the slices' lists, and summed for each document.
+   often every document has each of them, dealt into parts by the pre-token's hash;
+2. all lists of a part meet in one task, which counts the tokens of each distinct pre-token once
+   and joins the counts to the documents' frequencies;
+3. the sums of all parts are added up for each document.
 
-What travels between machines are lists of distinct pre-tokens and packed frequencies. A word that
-every document has costs one row for each slice, and Spark can split those rows in the join.
+What travels are lists of distinct pre-tokens and packed frequencies. A word that every document
+has is listed once for each slice.
 """
 
 from __future__ import annotations
@@ -26,14 +27,16 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from warmspell.llm.text import as_strings, gather_runs, offsets_of, owners, slices
-from warmspell.session import fresh_dir
 
 # Bytes of text whose pre-tokens are listed together.
 LISTED_BYTES = 8 << 20
 # Strings whose pre-tokens a process keeps for later slices; then it starts afresh.
 REMEMBERED = 120_000
+# Distinct pre-tokens whose counts a task keeps; a part of usual size has fewer.
+COUNTED = 1_000_000
 # First bytes of white space beyond ASCII: U+0085, U+00A0, U+1680, U+2000 to U+205F, U+3000.
 WIDE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -132,28 +135,80 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
-def list_pre_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """A row per slice of texts: its distinct ``pre_tokens``, its documents' ids, bytes and tokens
-    of parts encoded whole, and packed, by document, which pre-tokens each has (``runs`` of ``codes``)
-    and how often (``counts``)."""
-    schema = pa.schema([("slice", pa.int64()), ("pre_tokens", pa.list_(pa.string())), ("doc_ids", pa.list_(pa.int64())),
-                        ("n_bytes", pa.list_(pa.int64())), ("spelled", pa.list_(pa.int64())),
-                        ("runs", pa.binary()), ("codes", pa.binary()), ("counts", pa.binary())])
+# Rows with ``doc_ids`` describe a slice's texts, with the tokens of parts encoded whole. The others
+# hold a part's pre-tokens, end to end and with their sizes in bytes, and packed frequencies: texts by
+# their place in the slice, pre-tokens by theirs in the row, and counts.
+LISTS = pa.schema([("slice", pa.int64()), ("part", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("n_bytes", pa.list_(pa.int64())),
+                   ("spelled", pa.list_(pa.int64())), ("pre_tokens", pa.binary()), ("sizes", pa.binary()), ("texts", pa.binary()),
+                   ("places", pa.binary()), ("counts", pa.binary())])
+LISTS_DDL = ("slice long, part int, doc_ids array<long>, n_bytes array<long>, spelled array<long>, pre_tokens binary, sizes binary, "
+             "texts binary, places binary, counts binary")
 
+
+def list_pre_tokens(docs: DataFrame, tokenizer: str, parts: int) -> DataFrame:
+    """Each slice's distinct pre-tokens and how often its documents have them, in ``parts`` rows at most."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = TaskContext.get().partitionId() << 33
         for batch in slices(batches, max_bytes=LISTED_BYTES):
             texts = as_strings(batch.column("text"))
             found, text, codes, counts, spelled = pre_tokenizer(tokenizer).frequencies(texts)
-            yield pa.RecordBatch.from_pylist([{
-                "slice": name, "pre_tokens": found, "doc_ids": batch.column("doc_id"), "n_bytes": pc.binary_length(texts).cast(pa.int64()),
-                "spelled": spelled, "runs": _packed(np.bincount(text, minlength=len(texts))),
-                "codes": _packed(codes), "counts": _packed(counts)}], schema=schema)
+            part = np.fromiter(map(xxh64_intdigest, found.to_pylist()), np.uint64, len(found)) % np.uint64(parts)
+            order = np.argsort(part, kind="stable")
+            place = np.empty(len(found), np.int64)
+            place[order] = np.arange(len(found))
+            found, bounds = found.take(pa.array(order)), np.searchsorted(part[order], np.arange(parts + 1))
+            entries = np.argsort(part[codes].astype(np.uint32), kind="stable")
+            text, place, counts = text[entries], place[codes[entries]], counts[entries]
+            cuts = np.searchsorted(part[codes[entries]], np.arange(parts + 1))
+            rows = [{"slice": name, "part": name % parts, "doc_ids": batch.column("doc_id"), "spelled": spelled,
+                     "n_bytes": pc.binary_length(texts).cast(pa.int64())}]
+            for p in np.flatnonzero(np.diff(bounds)):
+                own, a, b = found.slice(bounds[p], bounds[p + 1] - bounds[p]), cuts[p], cuts[p + 1]
+                rows.append({"slice": name, "part": int(p), "pre_tokens": "".join(own.to_pylist()).encode(),
+                             "sizes": _packed(pc.binary_length(own).to_numpy()), "texts": _packed(text[a:b]),
+                             "places": _packed(place[a:b] - bounds[p]), "counts": _packed(counts[a:b])})
+            yield pa.RecordBatch.from_pylist(rows, schema=LISTS)
             name += 1
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "slice long, pre_tokens array<string>, doc_ids array<long>, n_bytes array<long>, spelled array<long>, "
-             "runs binary, codes binary, counts binary")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, LISTS_DDL)
+
+
+def _count_parts(lists: DataFrame, tokenizer: str) -> DataFrame:
+    """Tokens of each text from the pre-tokens that one task has, each distinct one counted once.
+
+    Rows come by slice, so a slice's sums are added up before they are sent on."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, int] = {}
+        name, total = None, np.zeros(0, np.int64)
+
+        def send() -> Iterator[pa.RecordBatch]:
+            text = np.flatnonzero(total)
+            if len(text):
+                yield pa.RecordBatch.from_pylist([{"slice": name, "texts": _packed(text), "counts": _packed(total[text])}], schema=LISTS)
+
+        for row in (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
+            if row["doc_ids"] is not None:
+                yield pa.RecordBatch.from_pylist([row], schema=LISTS)
+                continue
+            if row["slice"] != name:
+                yield from send()
+                name, total = row["slice"], np.zeros(0, np.int64)
+            if len(known) >= COUNTED:
+                known.clear()
+            bounds, sizes = offsets_of(_unpacked(row["sizes"])).tolist(), []
+            for a, b in zip(bounds, bounds[1:]):
+                word = row["pre_tokens"][a:b]
+                n = known.get(word)
+                if n is None:
+                    n = known[word] = pre_tokenizer(tokenizer).n_tokens(word.decode())
+                sizes.append(n)
+            tokens = _unpacked(row["counts"]) * np.array(sizes, np.int64)[_unpacked(row["places"])]
+            more = np.bincount(_unpacked(row["texts"]), weights=tokens, minlength=len(total)).astype(np.int64)
+            more[:len(total)] += total
+            total = more
+        yield from send()
+
+    return lists.mapInArrow(run, LISTS_DDL)
 
 
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -164,28 +219,17 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     NULL texts are empty and have no tokens. Rows with equal or NULL ids are counted each for
     itself. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    path = fresh_dir(spark, "pre_tokens")
-    list_pre_tokens(docs, tokenizer).write.parquet(path)
-    listed = spark.read.parquet(path)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch.column("pre_token")
-            n = [pre_tokenizer(tokenizer).n_tokens(word) for word in words.to_pylist()]
-            yield pa.RecordBatch.from_arrays([words, pa.array(n, pa.int32())], names=["pre_token", "n"])
-
-    def total(lists: pa.Table, sizes: pa.Table) -> pa.Table:
-        row = lists.to_pylist()[0]
-        size = np.zeros(sizes.num_rows, dtype=np.int64)
-        size[sizes["place"].to_numpy()] = sizes["n"].to_numpy()
-        text = np.repeat(np.arange(len(row["doc_ids"])), _unpacked(row["runs"]))
-        tokens = np.bincount(text, weights=_unpacked(row["counts"]) * size[_unpacked(row["codes"])], minlength=len(row["doc_ids"]))
-        return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "n_bytes": pa.array(row["n_bytes"], pa.int64()),
-                         "n_tokens": pa.array(tokens.astype(np.int64) + np.array(row["spelled"], np.int64))})
-
-    places = listed.select(F.col("slice").alias("list"), F.posexplode("pre_tokens").alias("place", "pre_token"))
-    counted = places.select("pre_token").distinct().mapInArrow(count, "pre_token string, n int")
-    sizes = places.join(counted, "pre_token").select("list", "place", "n")
-    return (listed.drop("pre_tokens").groupBy("slice").cogroup(sizes.groupBy("list"))
-            .applyInArrow(total, "doc_id long, n_bytes long, n_tokens long"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = list_pre_tokens(docs, tokenizer, 4 * partitions)
+    counted = _count_parts(lists.repartition(partitions, "part").sortWithinPartitions("slice"), tokenizer)
+
+    def total(rows: pa.Table) -> pa.Table:
+        texts = next(row for row in rows.select(["doc_ids", "n_bytes", "spelled"]).to_pylist() if row["doc_ids"] is not None)
+        tokens = np.array(texts["spelled"], np.int64)
+        for text, counts in zip(rows["texts"].to_pylist(), rows["counts"].to_pylist()):
+            if text is not None:
+                tokens[_unpacked(text)] += _unpacked(counts)
+        return pa.table({"doc_id": pa.array(texts["doc_ids"], pa.int64()), "n_bytes": pa.array(texts["n_bytes"], pa.int64()), "n_tokens": tokens})
+
+    counted = counted.select("slice", "doc_ids", "n_bytes", "spelled", "texts", "counts")
+    return counted.groupBy("slice").applyInArrow(total, "doc_id long, n_bytes long, n_tokens long")
