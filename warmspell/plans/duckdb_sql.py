@@ -362,3 +362,15 @@ SELECT c.country, c.city, coalesce(max(len), 0)::INT AS longest_spell, arg_min(s
 FROM (SELECT DISTINCT country, city FROM gold) c LEFT JOIN spells s ON c.country = s.country AND c.city = s.city
 GROUP BY c.country, c.city
 """
+
+# The indicators of every country-year recomputed from the readings up to that year.
+AS_OF_RISK_LABELS = f"""WITH {GOLD_COUNTRY_CTES},
+seen AS (
+  SELECT now.country, now.year AS as_of, past.year, past.avg_yearly_temperature AS level
+  FROM gold_country_levels now JOIN gold_country_levels past ON past.country = now.country AND past.year <= now.year),
+based AS (SELECT *, avg(level) OVER (PARTITION BY country, as_of) AS baseline FROM seen),
+spread AS (SELECT *, stddev_samp(level - baseline) OVER (PARTITION BY country, as_of) AS spread FROM based)
+SELECT country, year, avg_yearly_temperature, baseline AS baseline_as_of, level - baseline AS anomaly_as_of,
+       CASE WHEN level - baseline > spread AND NOT isnan(level - baseline) AND NOT isnan(spread) THEN 1 ELSE 0 END AS risk_as_of,
+       high_climate_risk
+FROM spread JOIN gold_country USING (country, year) WHERE year = as_of"""

@@ -13,11 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warmspell.operators import cleaning, quality, reports
+from warmspell.operators import cleaning, hindsight, quality, reports
 from warmspell.operators import model as m
 from warmspell.operators.grains import CITY, COUNTRY, GLOBAL, GRAINS, STATE
 from warmspell.operators.indicators import ANOMALY, ROLLING_LEVEL, SPREAD
-from warmspell.plans import layers, models, refresh
+from warmspell.plans import forecasts, layers, models, refresh
 from warmspell.operators import revisions as rev
 from warmspell.plans.incremental import label_shift, refresh_city_indicators
 from warmspell.session import fresh_dir
@@ -148,6 +148,11 @@ def global_yearly_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
     return _gold(spark, source_dir, GLOBAL)
 
 
+def as_of_risk_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each country-year's label as it stood at that year's end, beside today's."""
+    return hindsight.as_of_labels(_gold(spark, source_dir, COUNTRY), COUNTRY.keys)
+
+
 def widening_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store country indicators without, then with, spread and label; read back."""
     store = _store(spark, "widening_overwrite")
@@ -311,6 +316,12 @@ def score_with_latest_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.score_with_latest_model(gold, store)
 
 
+def next_year_risk_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each country's chance of being high risk next year, from what is known this year; stored."""
+    as_of = _written(spark, "as_of_labels", as_of_risk_labels(spark, source_dir))
+    return _stored(spark, "next_year_forecasts", forecasts.next_year_forecasts(as_of, COUNTRY.keys), forecasts.FORECASTS_TABLE)
+
+
 # Reports ----------------------------------------------------------------------------
 
 def country_risk_balance(spark: SparkSession, source_dir: str) -> DataFrame:
