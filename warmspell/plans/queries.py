@@ -19,7 +19,7 @@ from warmspell.operators.grains import CITY, COUNTRY, GLOBAL, GRAINS, STATE
 from warmspell.operators.indicators import ANOMALY, ROLLING_LEVEL, SPREAD
 from warmspell.plans import forecasts, layers, models, refresh
 from warmspell.operators import revisions as rev
-from warmspell.plans.incremental import label_shift, refresh_city_indicators
+from warmspell.plans.incremental import label_shift, refresh_city_indicators, store_city_indicators
 from warmspell.session import fresh_dir
 from warmspell.sources.readers import read_input
 from warmspell.sources.schemas import CITY_READINGS
@@ -174,7 +174,7 @@ def city_indicators_after_revisions(spark: SparkSession, source_dir: str) -> Dat
     """Store the city layers, then apply all revisions and recompute only changed cities."""
     store = _store(spark, "city_after_revisions")
     store.overwrite(_silver(spark, source_dir, CITY), CITY.silver_table)
-    store.overwrite(layers.gold_city(store.read(CITY.silver_table)), CITY.gold_table)
+    store_city_indicators(store, store.read(CITY.silver_table))
     return refresh_city_indicators(store, read_input(spark, source_dir, "city_revisions"))
 
 
@@ -183,7 +183,7 @@ def revision_label_shift(spark: SparkSession, source_dir: str) -> DataFrame:
     gold city table before and after the revisions are applied."""
     store = _store(spark, "revision_label_shift")
     store.overwrite(_silver(spark, source_dir, CITY), CITY.silver_table)
-    store.overwrite(layers.gold_city(store.read(CITY.silver_table)), CITY.gold_table)
+    store_city_indicators(store, store.read(CITY.silver_table))
     before = store.read(CITY.gold_table)
     revisions = read_input(spark, source_dir, "city_revisions")
     after = refresh_city_indicators(store, revisions)

@@ -9,6 +9,10 @@ job may replace a table it is reading, because the old folder stays intact
 while the new one is written.  Earlier snapshots are kept, for audit or roll
 back, until the owner removes them by retention policy.
 
+A table may be dealt into parts by a hash of its keys.  ``replace_parts`` then writes
+a folder that holds some parts only, marked by a ``+``; readers take each part from
+the newest folder that has it, so the files of all other parts stay as they are.
+
 One writer per table at a time is assumed, as with any file-based table.
 """
 
@@ -16,12 +20,20 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warmspell.sources import fs
 
-_SNAPSHOT = re.compile(r"^v(\d{8})(?:_(.+))?$")
+_SNAPSHOT = re.compile(r"^v(\d{8})\+?(?:_(.+))?$")
+_PART = "_part"
+_PART_FOLDER = re.compile(rf"^{_PART}=(\d+)of(\d+)$")
+
+
+def part_of(keys, parts: int) -> Column:
+    """The part of a row: the hash by which Spark also deals rows to shuffle partitions, so that
+    rows shuffled by the same keys lie together when they are written."""
+    return F.pmod(F.hash(*keys), F.lit(parts))
 
 
 class TableStore:
@@ -65,19 +77,60 @@ class TableStore:
         """Whether a completed write of ``name`` carries ``tag`` (a run id)."""
         return any(t == tag and self._is_committed(path) for _, t, path in self._snapshots(name))
 
-    def read(self, name: str) -> DataFrame:
-        """The newest complete contents of table ``name``."""
+    def part_paths(self, name: str) -> dict[tuple[int, int], str]:
+        """Folder of each part of a dealt table, by the part's number and how many there are;
+        empty for other tables."""
+        found: dict[tuple[int, int], str] = {}
+        for _, _, path in reversed(self._snapshots(name)):
+            if self._is_committed(path):
+                for entry in fs.list_dir_names(self.spark, path):
+                    if match := _PART_FOLDER.match(entry):
+                        found.setdefault((int(match[1]), int(match[2])), f"{path}/{entry}")
+                if "+" not in path.rsplit("/", 1)[-1]:
+                    break
+        return found
+
+    def part_count(self, name: str) -> int | None:
+        """Into how many parts a table is dealt; None if it isn't."""
+        return next((count for _, count in self.part_paths(name)), None)
+
+    def read(self, name: str, parts=None) -> DataFrame:
+        """The newest complete contents of table ``name``; of a dealt table, only ``parts`` if given."""
         path = self.latest_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name!r} has no complete snapshot under {self.root}")
-        return self.spark.read.format(self.fmt).load(path)
+        found = {part: folder for (part, _), folder in self.part_paths(name).items()}
+        if not found:
+            return self.spark.read.format(self.fmt).load(path)
+        chosen = [folder for part, folder in sorted(found.items()) if parts is None or part in parts]
+        rows = self.spark.read.format(self.fmt).load(chosen or list(found.values())[:1])
+        return rows if chosen else rows.limit(0)
+
+    def overwrite_dealt(self, df: DataFrame, name: str, keys, parts: int) -> str:
+        """Replace all rows of ``name`` with ``df``, dealt into ``parts`` by a hash of ``keys``."""
+        path = self._write_parts(df, name, keys, parts, "")
+        return path if self.part_paths(name) else self.overwrite(df, name)  # without rows there is no part
+
+    def replace_parts(self, df: DataFrame, name: str, keys) -> str:
+        """Replace the parts of a dealt table that ``df`` has rows of, and leave the others untouched."""
+        parts = self.part_count(name)
+        if parts is None:
+            raise ValueError(f"table {name!r} is not dealt into parts")
+        return self._write_parts(df, name, keys, parts, "+")
+
+    def _write_parts(self, df: DataFrame, name: str, keys, parts: int, mark: str) -> str:
+        path = f"{self._next_path(name)}{mark}"
+        part = F.concat_ws("of", part_of(keys, parts), F.lit(parts))
+        df.withColumn(_PART, part).write.format(self.fmt).partitionBy(_PART).save(path)
+        return path
+
+    def _next_path(self, name: str) -> str:
+        snapshots = self._snapshots(name)
+        return f"{self.table_dir(name)}/v{(snapshots[-1][0] if snapshots else 0) + 1:08d}"
 
     def overwrite(self, df: DataFrame, name: str, tag: str | None = None) -> str:
         """Replace all rows (and the schema) of ``name`` with ``df``."""
-        snapshots = self._snapshots(name)
-        version = (snapshots[-1][0] if snapshots else 0) + 1
-        suffix = f"_{tag}" if tag else ""
-        path = f"{self.table_dir(name)}/v{version:08d}{suffix}"
+        path = self._next_path(name) + (f"_{tag}" if tag else "")
         df.write.format(self.fmt).mode("errorifexists").save(path)
         return path
 
