@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from comparing import diff_rows
@@ -49,10 +50,10 @@ def test_revision_feed_jobs_match_batch_semantics(spark, data_root, scratch):
     assert got.count() == revisions.select("revision_id").distinct().count()
     assert diff_rows(got.collect(), rev.distinct_messages(revisions).collect()) == []
 
-    partials = f"{scratch}/daily"
-    jobs.arrivals_daily(spark, landing, partials, f"{scratch}/cp2", max_files_per_trigger=2)
-    want = rev.daily_arrivals(rev.distinct_messages(revisions))
-    assert diff_rows(jobs.arrivals_totals(spark, partials).collect(), want.collect()) == []
+    marks = f"{scratch}/daily"
+    jobs.arrivals_daily(spark, landing, marks, f"{scratch}/cp2", max_files_per_trigger=2)
+    want = rev.count_arrivals(rev.arrival_marks(rev.distinct_messages(revisions)))
+    assert diff_rows(jobs.arrivals_totals(spark, marks).collect(), want.collect()) == []
 
     store = TableStore(spark, f"{scratch}/latest")
     jobs.latest_city_months(spark, landing, store, f"{scratch}/cp3", max_files_per_trigger=1)
@@ -103,3 +104,39 @@ def test_failed_batch_replays_without_applying_twice(spark, data_root, scratch):
     jobs.upsert_revisions(spark, landing, store, f"{scratch}/cp", CITY.silver_table, max_files_per_trigger=1)
     want = rev.apply_revisions(silver, rev.winners(revisions))
     assert diff_rows(store.read(CITY.silver_table).collect(), want.collect()) == []
+
+
+def _forget_last_commit(checkpoint):
+    """Leave a checkpoint as a stop between a batch's table write and its commit does."""
+    last = max((n for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.remove(f"{checkpoint}/commits/{name}")
+
+
+@pytest.mark.parametrize("new_checkpoint", [False, True])
+def test_jobs_go_on_after_a_stop_or_under_a_new_checkpoint(spark, data_root, scratch, new_checkpoint):
+    revisions = read_input(spark, f"{data_root}/odd", "city_revisions")
+    silver = cleaning.clean(read_input(spark, f"{data_root}/odd", "city_readings"), CITY)
+    landing, store = f"{scratch}/landing", TableStore(spark, f"{scratch}/store")
+    store.overwrite(silver, CITY.silver_table)
+    # The second half holds older revisions too, which must not replace later ones.
+    halves = revisions.randomSplit([0.5, 0.5], 11)
+    runs = {
+        "upsert": lambda cp: jobs.upsert_revisions(spark, landing, store, cp, CITY.silver_table),
+        "latest": lambda cp: jobs.latest_city_months(spark, landing, store, cp),
+        "arrivals": lambda cp: jobs.arrivals_daily(spark, landing, f"{scratch}/marks", cp),
+    }
+    _land(halves[0], landing, 1, 0)
+    for name, run in runs.items():
+        run(f"{scratch}/{name}")
+        if not new_checkpoint:
+            _forget_last_commit(f"{scratch}/{name}")
+    if new_checkpoint:
+        landing = f"{scratch}/landing2"
+    _land(halves[1], landing, 1, 1)
+    for name, run in runs.items():
+        run(f"{scratch}/{name}{'-new' if new_checkpoint else ''}")
+    assert diff_rows(store.read(CITY.silver_table).collect(), rev.apply_revisions(silver, rev.winners(revisions)).collect()) == []
+    assert diff_rows(store.read(jobs.LATEST_TABLE).collect(), rev.latest_month(revisions).collect()) == []
+    assert diff_rows(jobs.arrivals_totals(spark, f"{scratch}/marks").collect(), rev.count_arrivals(rev.arrival_marks(revisions)).collect()) == []

@@ -225,9 +225,9 @@ def city_revision_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 def revision_arrivals_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily counts of the revision feed: messages, invalid, new months, corrections, late."""
     root, checkpoint = _stream_dirs(spark, "revision_arrivals")
-    partials = f"{root}/daily_partials"
-    jobs.arrivals_daily(spark, source_dir, partials, checkpoint, glob="city_revisions*.parquet")
-    return jobs.arrivals_totals(spark, partials)
+    marks = f"{root}/arrival_marks"
+    jobs.arrivals_daily(spark, source_dir, marks, checkpoint, glob="city_revisions*.parquet")
+    return jobs.arrivals_totals(spark, marks)
 
 
 def latest_city_month_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -235,7 +235,7 @@ def latest_city_month_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     root, checkpoint = _stream_dirs(spark, "latest_city_month")
     store = TableStore(spark, root)
     jobs.latest_city_months(spark, source_dir, store, checkpoint, glob="city_revisions*.parquet")
-    return store.read(jobs.LATEST_TABLE)
+    return jobs.read_latest_months(store)
 
 
 # Model ------------------------------------------------------------------------------

@@ -73,10 +73,6 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.latest_path(name) is not None
 
-    def has_tag(self, name: str, tag: str) -> bool:
-        """Whether a completed write of ``name`` carries ``tag`` (a run id)."""
-        return any(t == tag and self._is_committed(path) for _, t, path in self._snapshots(name))
-
     def part_paths(self, name: str) -> dict[tuple[int, int], str]:
         """Folder of each part of a dealt table, by the part's number and how many there are;
         empty for other tables."""

@@ -2,8 +2,10 @@
 
 Each job keeps its progress in a checkpoint folder, so a stopped job restarts
 where it left off.  Sinks are either Spark's file sink, whose commit log makes
-the output exactly-once, or ``foreachBatch`` writes that are idempotent per
-batch id, so a batch replayed after a failure leaves the same result.
+the output exactly-once (such a table belongs to one checkpoint), or
+``foreachBatch`` writes that merge by maximum or by message id.  These may see a
+message any number of times: a batch replayed after a failure, or a whole feed
+read again under a new checkpoint, leaves the same result.
 ``available_now=True`` processes what has landed and stops, which suits
 scheduled runs; ``False`` keeps the query running.
 """
@@ -102,21 +104,16 @@ def upsert_revisions(spark: SparkSession, folder: str, store: TableStore, checkp
     (latest issue time per city-month, a table the size of the feed).  The large
     cleaned table is rewritten from its pre-revision base with all winners
     applied once per run - after an ``available_now`` run, or after every batch
-    of a continuous query (``sync_each_batch``).  Merging by maximum is
-    idempotent and a batch whose winners snapshot exists is skipped, so replays
-    apply nothing twice; late and out-of-order revisions still win by issue
+    of a continuous query (``sync_each_batch``).  Merging by maximum applies
+    nothing twice; late and out-of-order revisions still win by issue
     time.  A stop between the two steps is repaired by the next run.
     """
     sync_each_batch = (not available_now) if sync_each_batch is None else sync_each_batch
     sync_revised_table(store, silver_table)
 
     def apply_batch(batch: DataFrame, batch_id: int):
-        tag = f"batch{batch_id:010d}"
-        if not store.has_tag(WINNERS_TABLE, tag):
-            batch_winners = rev.winners(batch)
-            merged = rev.merge_winners(store.read(WINNERS_TABLE), batch_winners) if store.exists(WINNERS_TABLE) \
-                else batch_winners
-            store.overwrite(merged, WINNERS_TABLE, tag=tag)
+        found = rev.winners(batch)
+        store.overwrite(rev.merge_winners(store.read(WINNERS_TABLE), found) if store.exists(WINNERS_TABLE) else found, WINNERS_TABLE)
         if sync_each_batch:
             sync_revised_table(store, silver_table)
 
@@ -128,30 +125,27 @@ def upsert_revisions(spark: SparkSession, folder: str, store: TableStore, checkp
     return query
 
 
-def arrivals_daily(spark: SparkSession, folder: str, partials_path: str, checkpoint: str, glob: str | None = None,
+def arrivals_daily(spark: SparkSession, folder: str, marks_path: str, checkpoint: str, glob: str | None = None,
                    available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Daily monitoring counts of the revision feed, accepting late messages for any day.
+    """Monitor the revision feed, accepting late messages for any day.
 
-    Copies are dropped by the stream's state; each micro-batch's counts per day
-    are written under ``batch_id=<n>`` (a replay overwrites its own folder), and
-    ``arrivals_totals`` sums them.
+    Each micro-batch appends a few bytes for each message to ``marks_path``; ``arrivals_totals``
+    counts every message once, however often it was delivered or read.
     """
-    stream = rev.distinct_messages(read_stream(spark, folder, CITY_REVISIONS, glob,
-                                               max_files_per_trigger=max_files_per_trigger))
+    stream = read_stream(spark, folder, CITY_REVISIONS, glob, max_files_per_trigger=max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int):
-        rev.daily_arrivals(batch).write.mode("overwrite").parquet(f"{partials_path}/batch_id={batch_id}")
+        rev.arrival_marks(batch).write.mode("append").parquet(marks_path)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
-def arrivals_totals(spark: SparkSession, partials_path: str) -> DataFrame:
-    """Sum of all batches' daily counts."""
-    if not fs.exists(spark, partials_path):
-        return rev.daily_arrivals(spark.createDataFrame([], CITY_REVISIONS))
-    parts = spark.read.parquet(partials_path)
-    return parts.groupBy("day").agg(*[F.sum(c).alias(c) for c in rev.ARRIVAL_COUNTS])
+def arrivals_totals(spark: SparkSession, marks_path: str) -> DataFrame:
+    """The feed's counts per UTC day of issue."""
+    if not fs.exists(spark, marks_path):
+        return rev.count_arrivals(rev.arrival_marks(spark.createDataFrame([], CITY_REVISIONS)))
+    return rev.count_arrivals(spark.read.parquet(marks_path))
 
 
 LATEST_TABLE = "latest_city_month"
@@ -162,21 +156,21 @@ def latest_city_months(spark: SparkSession, folder: str, store: TableStore, chec
     """A live table of each city's most recent published month.
 
     A streaming aggregation in update mode keeps one state row per city; each
-    micro-batch's changed cities replace their rows in the stored table.  The
-    state is a maximum, so replays and out-of-order messages change nothing.
+    micro-batch's changed cities are merged into the stored table, where the
+    later month wins, then the later issue time and the greater message id.
+    Read the table with ``read_latest_months``.
     """
     stream = read_stream(spark, folder, CITY_REVISIONS, glob, max_files_per_trigger=max_files_per_trigger)
     state = rev.latest_month(stream)
 
     def upsert(batch: DataFrame, batch_id: int):
-        tag = f"batch{batch_id:010d}"
-        if store.has_tag(LATEST_TABLE, tag):
-            return
-        if store.exists(LATEST_TABLE):
-            old = store.read(LATEST_TABLE)
-            batch = old.join(batch.select("country", "city"), ["country", "city"], "left_anti").unionByName(batch)
-        store.overwrite(batch, LATEST_TABLE, tag=tag)
+        store.overwrite(rev.merge_latest(store.read(LATEST_TABLE), batch) if store.exists(LATEST_TABLE) else batch, LATEST_TABLE)
 
     writer = (state.writeStream.outputMode("update").foreachBatch(upsert)
                    .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
+
+
+def read_latest_months(store: TableStore) -> DataFrame:
+    """Each city's most recent published month: its temperature and when it was issued."""
+    return store.read(LATEST_TABLE).select(*rev.LATEST_COLUMNS)
