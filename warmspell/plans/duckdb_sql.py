@@ -374,3 +374,68 @@ SELECT country, year, avg_yearly_temperature, baseline AS baseline_as_of, level
        CASE WHEN level - baseline > spread AND NOT isnan(level - baseline) AND NOT isnan(spread) THEN 1 ELSE 0 END AS risk_as_of,
        high_climate_risk
 FROM spread JOIN gold_country USING (country, year) WHERE year = as_of"""
+
+_SPELLED = f"""{SILVER_COUNTRY_CTE}, {SILVER_STATE_CTE}, {SILVER_CITY_CTE},
+spelled AS (
+  SELECT 'country_readings' AS source, country, CAST(NULL AS VARCHAR) AS place FROM silver_country
+  UNION ALL SELECT 'state_readings', country, state FROM silver_state
+  UNION ALL SELECT 'city_readings', country, city FROM silver_city),
+keyed AS (
+  SELECT *, lower(trim(country, E' \\t\\n\\r')) AS ck, lower(trim(place, E' \\t\\n\\r')) AS pk FROM spelled)"""
+
+PLACE_NAME_REPAIR = f"""WITH {_SPELLED},
+countries AS (
+  SELECT ck, country AS repaired_country FROM keyed GROUP BY ck, country
+  QUALIFY row_number() OVER (PARTITION BY ck ORDER BY count(*) DESC, country) = 1),
+places AS (
+  SELECT source, ck, pk, place AS repaired_place FROM keyed WHERE place IS NOT NULL GROUP BY source, ck, pk, place
+  QUALIFY row_number() OVER (PARTITION BY source, ck, pk ORDER BY count(*) DESC, place) = 1)
+SELECT source, country, place, repaired_country, repaired_place, count(*) AS rows
+FROM keyed JOIN countries USING (ck) LEFT JOIN places USING (source, ck, pk) GROUP BY ALL"""
+
+CITY_MONTHLY_PANEL = f"""WITH {SILVER_CITY_CTE},
+spans AS (
+  SELECT country, city, unnest(generate_series(CAST(date_trunc('month', min(date)) AS DATE), max(date), INTERVAL 1 MONTH)) AS month
+  FROM silver_city GROUP BY country, city),
+means AS (
+  SELECT country, city, date_trunc('month', date) AS month, count(*) AS readings, avg(AverageTemperature) AS mean
+  FROM silver_city WHERE AverageTemperature IS NOT NULL AND NOT isnan(AverageTemperature) GROUP BY ALL)
+SELECT country, city, CAST(month AS DATE) AS month, coalesce(readings, 0) AS readings,
+       coalesce(mean, avg(mean) OVER (PARTITION BY country, city, month(month))) AS temperature
+FROM spans LEFT JOIN means USING (country, city, month)"""
+
+_COORDINATE = "CASE WHEN regexp_full_match({0}, '([0-9]+[.]?[0-9]*|[.][0-9]+)[{1}]') THEN CAST(left({0}, -1) AS DOUBLE) END"
+
+CITY_STRESS_MAP = f"""WITH {GOLD_CITY_CTES},
+placed AS (
+  SELECT country, city, latitude, longitude, count(*) AS n,
+         {_COORDINATE.format('latitude', 'NS')} * CASE WHEN latitude LIKE '%S' THEN -1 ELSE 1 END AS lat,
+         {_COORDINATE.format('longitude', 'EW')} * CASE WHEN longitude LIKE '%W' THEN -1 ELSE 1 END AS lon
+  FROM silver_city GROUP BY ALL),
+positions AS (
+  SELECT country, city, CASE WHEN lat = 90 THEN 85 ELSE floor(lat / 5) * 5 END AS lat_cell,
+         CASE WHEN lon = 180 THEN -180 ELSE floor(lon / 5) * 5 END AS lon_cell
+  FROM placed WHERE abs(lat) <= 90 AND abs(lon) <= 180
+  QUALIFY row_number() OVER (PARTITION BY country, city ORDER BY n DESC, latitude, longitude) = 1)
+SELECT CAST(lat_cell AS INTEGER) AS lat_cell, CAST(lon_cell AS INTEGER) AS lon_cell, year, count(DISTINCT (country, city)) AS cities,
+       count(*) AS readings, count(*) FILTER (WHERE high_climate_risk = 1) AS risk_readings, avg(temperature_anomaly) AS avg_anomaly
+FROM gold_city LEFT JOIN positions USING (country, city) GROUP BY ALL"""
+
+# The slope written out from its sums, around the middle of the span.
+REGIONAL_WARMING_RATES = f"""WITH {GOLD_COUNTRY_CTES}, {GOLD_STATE_CTES}, {SILVER_CITY_CTE},
+levels AS (
+  SELECT 'country' AS grain, country, CAST(NULL AS VARCHAR) AS place, year, avg_yearly_temperature AS level FROM gold_country
+  UNION ALL SELECT 'state', country, state, year, avg_yearly_temperature FROM gold_state
+  UNION ALL SELECT 'city', country, city, year(date), avg(AverageTemperature) FROM silver_city GROUP BY ALL),
+used AS (
+  SELECT *, year - avg(year) OVER place AS x, level - avg(level) OVER place AS y
+  FROM levels WHERE year >= 1880 AND level IS NOT NULL AND NOT isnan(level) WINDOW place AS (PARTITION BY grain, country, place))
+SELECT grain, country, place, count(*) AS years, CASE WHEN count(*) > 1 THEN 10 * sum(x * y) / sum(x * x) END AS degrees_per_decade
+FROM used GROUP BY grain, country, place"""
+
+SQL_GRAIN_AGREEMENT = f"""WITH {GOLD_COUNTRY_CTES}, {GOLD_STATE_CTES}, {GOLD_CITY_CTES},
+s AS (SELECT country, year, count(*) AS n, count(*) FILTER (WHERE high_climate_risk = 1) AS hot FROM gold_state GROUP BY ALL),
+c AS (SELECT country, year, count(*) AS n, count(*) FILTER (WHERE high_climate_risk = 1) AS hot FROM gold_city GROUP BY ALL)
+SELECT country, year, high_climate_risk AS country_risk, coalesce(s.n, 0) AS states, coalesce(s.hot, 0) AS states_at_risk,
+       coalesce(c.n, 0) AS city_readings, coalesce(c.hot, 0) AS city_readings_at_risk
+FROM gold_country FULL JOIN s USING (country, year) FULL JOIN c USING (country, year)"""

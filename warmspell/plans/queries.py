@@ -13,20 +13,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warmspell.operators import cleaning, hindsight, quality, reports
+from warmspell.operators import cleaning, hindsight, names, quality, regions, reports
 from warmspell.operators import model as m
 from warmspell.operators.grains import CITY, COUNTRY, GLOBAL, GRAINS, STATE
-from warmspell.operators.indicators import ANOMALY, ROLLING_LEVEL, SPREAD
+from warmspell.operators.indicators import ANOMALY, ROLLING_LEVEL, SPREAD, yearly_mean
+from warmspell.operators.panel import monthly_panel
 from warmspell.plans import forecasts, layers, models, refresh
 from warmspell.operators import revisions as rev
 from warmspell.plans.incremental import label_shift, refresh_city_indicators, store_city_indicators
 from warmspell.session import fresh_dir
+from warmspell.sources.catalog import publish
 from warmspell.sources.readers import read_input
 from warmspell.sources.schemas import CITY_READINGS
 from warmspell.sources.store import TableStore
 from warmspell.streaming import jobs
 
 QUARANTINE_TABLE = "rejected_readings"
+SPELLINGS_TABLE = "place_spellings"
 
 
 def _store(spark: SparkSession, label: str) -> TableStore:
@@ -115,6 +118,22 @@ def place_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union([quality.place_coverage(_silver(spark, source_dir, g), g) for g in (COUNTRY, STATE, CITY)])
 
 
+def place_name_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every spelling of a place and the one chosen for it; the cleaned tables are stored with those."""
+    store = _store(spark, "place_name_repair")
+    silver = [(g, _silver(spark, source_dir, g)) for g in (COUNTRY, STATE, CITY)]
+    store.overwrite(names.choose_spellings(names.count_spellings(silver)), SPELLINGS_TABLE)
+    spellings = store.read(SPELLINGS_TABLE)
+    for g, rows in silver:
+        store.overwrite(names.respell(rows, spellings, g), g.silver_table)
+    return spellings
+
+
+def city_monthly_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each city's months without gaps, each once, missing ones filled from other years."""
+    return monthly_panel(_silver(spark, source_dir, CITY), CITY.keys)
+
+
 def table_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """A few rows of the stored cleaned country table, read back."""
     stored = _stored(spark, "table_preview", _silver(spark, source_dir, COUNTRY), COUNTRY.silver_table)
@@ -433,6 +452,41 @@ def city_risk_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.city_risk_rollup(_city_levels(spark, source_dir, expand=False))
 
 
+def city_stress_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per 5-degree cell and year: cities, readings, high-risk readings and mean anomaly."""
+    return regions.stress_map(_city_levels(spark, source_dir, expand=False), regions.city_positions(_silver(spark, source_dir, CITY)))
+
+
+def regional_warming_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How fast each country, state and city has warmed since 1880, in degrees per decade."""
+    rates = []
+    for g in (COUNTRY, STATE, CITY):
+        place = F.col(g.place) if g.place else F.lit(None).cast("string")
+        found = regions.warming_rates(yearly_mean(_silver(spark, source_dir, g), g.keys), g.keys)
+        rates.append(found.select(F.lit(g.name).alias("grain"), "country", place.alias("place"), "years", "degrees_per_decade"))
+    return _union(rates)
+
+
+# Counts whole tables in one pass each, so no table is joined with another.
+GRAIN_AGREEMENT = """
+SELECT country, year, max(country_risk) AS country_risk, sum(states) AS states, sum(states_at_risk) AS states_at_risk,
+       sum(city_readings) AS city_readings, sum(city_readings_at_risk) AS city_readings_at_risk
+FROM (SELECT country, year, high_climate_risk AS country_risk, 0L AS states, 0L AS states_at_risk, 0L AS city_readings, 0L AS city_readings_at_risk
+      FROM gold_climate_country_indicators
+      UNION ALL SELECT country, year, NULL, count(*), count_if(high_climate_risk = 1), 0L, 0L FROM gold_climate_state_indicators GROUP BY country, year
+      UNION ALL SELECT country, year, NULL, 0L, 0L, count(*), count_if(high_climate_risk = 1) FROM gold_climate_city_indicators GROUP BY country, year)
+GROUP BY country, year"""
+
+
+def sql_grain_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the gold tables, publish their names, and ask in SQL whether the three grains' labels agree."""
+    store = _store(spark, "grain_agreement")
+    for g in (COUNTRY, STATE, CITY):
+        store.overwrite(_gold(spark, source_dir, g), g.gold_table)
+    publish(store)
+    return spark.sql(GRAIN_AGREEMENT)
+
+
 def global_country_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Global land level against the mean of country levels, per year."""
     return reports.global_country_gap(_gold(spark, source_dir, GLOBAL), _gold(spark, source_dir, COUNTRY))

@@ -24,6 +24,7 @@ from warmspell.operators.grains import CITY, COUNTRY, GRAINS, STATE
 from warmspell.plans import layers
 from warmspell.plans.models import COUNTRY_PREDICTIONS_TABLE, country_predictions
 from warmspell.sources import fs
+from warmspell.sources.catalog import publish
 from warmspell.sources.readers import input_path
 from warmspell.sources.store import TableStore
 
@@ -72,12 +73,6 @@ def _open_run(spark: SparkSession, store: TableStore, run_id: str | None, mark:
     return run_id
 
 
-def register_tables(store: TableStore, tables=REFRESH_TABLES) -> None:
-    """Make stored tables readable by name in the session's SQL, as they are now."""
-    for table in tables:
-        store.read(table).createOrReplaceTempView(table)
-
-
 def table_counts(store: TableStore, tables=REFRESH_TABLES) -> DataFrame:
     """``(table, rows)`` for stored tables: one count per table, unioned."""
     parts = [store.read(t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table"), "rows")
@@ -104,5 +99,5 @@ def climate_refresh(spark: SparkSession, source_dir: str, store: TableStore, fmt
             raise RefreshStopped(f"refresh {run} stopped before {table}")
         store.overwrite(build(), table, tag=run)
     fs.touch(spark, f"{store.root}/{RUNS_FOLDER}/{run}/COMPLETE")
-    register_tables(store)
+    publish(store, REFRESH_TABLES)
     return table_counts(store)
