@@ -6,11 +6,12 @@ vector, keeps the positions whose vector has an odd product with it. For any ``r
 is a mask that keeps none of them, so two fingerprints that differ only there agree under it:
 every pair within the radius meets in some table.
 
-Only distinct fingerprints are compared. A bucket of two is compared directly. Fingerprints in
-larger buckets are linked through the points half-way between them: two that differ in at most
-``r`` bits both lie within ``r / 2`` bits of some point, and all fingerprints around one point are
-within ``r`` of each other. So each links to the least fingerprint around each such point, and no
-bucket is ever turned into pairs.
+Only distinct fingerprints are compared. Within a bucket they are linked through the points
+half-way between them: two that differ in at most ``r`` bits both lie within ``r / 2`` bits of some
+point, and all fingerprints around one point are within ``r`` of each other. As the fingerprints of a
+bucket differ only in bits that its mask leaves free, a point differs from them only there. Each links
+to the least fingerprint around each such point, so every fingerprint makes the same number of rows,
+however crowded its buckets are, and no bucket is ever turned into pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -89,19 +90,14 @@ def links_within(points: DataFrame, radius: int) -> DataFrame:
     at most ``radius`` bits joins. ``radius`` must be even."""
     if radius % 2 or radius < 0:
         raise ValueError("the radius must be even, so that there are points half-way")
-    tables = F.explode(F.array(*(F.struct(F.lit(t).alias("t"), F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("key"))
-                                 for t, m in enumerate(covering_masks(radius)))))
-    placed = points.select("fingerprint", tables.alias("at")).select("fingerprint", "at.*")
-    buckets = placed.groupBy("t", "key").agg(F.count("*").alias("n"), F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"))
-    near = buckets.where((F.col("n") == 2) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius)).select("a", "b")
-
-    crowded = placed.join(buckets.where(F.col("n") > 2).select("t", "key"), ["t", "key"], "left_semi").select("fingerprint").distinct()
-    flips = [sum(1 << i for i in chosen) for n in range(radius // 2 + 1) for chosen in combinations(range(BITS), n)]
-    around = crowded.select("fingerprint", F.explode(F.array(*(F.lit(_signed(f)) for f in flips))).alias("flip"))
-    around = around.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point"))
-    met = around.groupBy("point").agg(F.count("*").alias("n"), F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")).where("n > 1")
-    several = around.join(met.where("n > 2").select("point", "a"), "point").select("a", F.col("fingerprint").alias("b"))
-    return near.union(met.where("n = 2").select("a", "b")).union(several).where("a != b")
+    tables = [(_signed(m), [1 << i for i in range(BITS) if not m >> i & 1]) for m in covering_masks(radius)]
+    flips = [(t, _signed(sum(chosen))) for t, (_, free) in enumerate(tables) for n in range(radius // 2 + 1) for chosen in combinations(free, n)]
+    flips = points.sparkSession.createDataFrame(flips, "t int, flip long")  # as many as the radius asks for
+    placed = points.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(len(tables) - 1))).alias("t"))
+    around = placed.join(F.broadcast(flips), "t").select("t", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point"), "fingerprint")
+    # A point has a bounded number of neighbours, so no window is large.
+    least = F.min("fingerprint").over(Window.partitionBy("t", "point"))
+    return around.select(least.alias("a"), F.col("fingerprint").alias("b")).where("a != b")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:

@@ -51,7 +51,7 @@ def assign(lengths: np.ndarray, capacity: int, quadratic: float) -> list[tuple[i
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1, quadratic: float = 1 / 2048,
-         pool_bytes: int = 8 << 20) -> DataFrame:
+         pool_bytes: int = 12 << 20) -> DataFrame:
     """Cut and place every document's tokens in sequences of at most ``capacity`` tokens.
 
     Each task packs the documents it reads, in pools of about ``pool_bytes`` of text, so no

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,14 +49,16 @@ class TextEncoder:
         apart = all(self._pieces(f"{c}{m}") == [found[ord(c)], *self._pieces(m)] for c in every for m in MARKS)
         return found if whole and apart else {}
 
-    def _encode_plain(self, word: str) -> list[int]:
-        word = word.translate(self.letters)
-        ids = self.known.get(word)
-        if ids is None:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            ids = self.known[word] = [t.id for t in self.tokenizer.model.tokenize(word)] if word else []
-        return ids
+    def _encode_plain(self, words: list[str]) -> list[list[int]]:
+        known, tokenize, out = self.known, self.tokenizer.model.tokenize, []
+        for word in "\n".join(words).translate(self.letters).split("\n"):
+            ids = known.get(word)
+            if ids is None:
+                if len(known) >= REMEMBERED:
+                    known.clear()
+                ids = known[word] = [t.id for t in tokenize(word)] if word else []
+            out.append(ids)
+        return out
 
     def _encode_each(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -72,10 +75,10 @@ class TextEncoder:
         else:
             stems, rest = pa.array([""] * len(words), pa.string()), words
         stems, rest = pc.dictionary_encode(stems), pc.dictionary_encode(rest)
-        ids = [self._encode_plain(word) for word in stems.dictionary.to_pylist()]
+        ids = self._encode_plain(stems.dictionary.to_pylist()) if len(stems.dictionary) else []
         ids += self._encode_each(rest.dictionary.to_pylist())
         counts = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        flat = np.fromiter((i for run in ids for i in run), dtype=np.uint32, count=int(counts.sum()))
+        flat = np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=int(counts.sum()))
         parts = np.stack([stems.indices.to_numpy(), rest.indices.to_numpy() + len(stems.dictionary)], axis=1).ravel()
         starts = offsets_of(counts)[:-1]
         return flat[gather_runs(starts[parts], counts[parts])], offsets_of(counts[parts].reshape(-1, 2).sum(axis=1))
