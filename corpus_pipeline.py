@@ -5,8 +5,9 @@ columns; the last returns the pieces of the packed sequences. Between stages, do
 as Parquet, so that a lost executor repeats part of one stage only.
 
 The stages that compare documents tell rows apart by id and text together, so rows that share an
-id, or have none, are judged each for itself. Of rows equal in both, the copy stages keep one. NULL
-and empty texts are never toxic or contaminated. An empty table passes through every stage.
+id, or have none, are judged each for itself. Of rows equal in both, the copy stages keep one, the
+same each time. NULL and empty texts are never toxic or contaminated. An empty table passes through
+every stage.
 """
 
 from __future__ import annotations
@@ -23,34 +24,52 @@ from warmspell.llm.toxicity import drop_toxic, learn_toxicity
 from warmspell.session import fresh_dir
 
 
+# Rows, of 64 bits each, of the table by which most documents are told apart from those to drop.
+BIT_ROWS = 1 << 20
+
+
 def _text_key() -> Column:
     """The ``text_key`` that the finders of near copies and of passages return for a row."""
-    return F.xxhash64(F.col("text").cast("string"))
+    return F.xxhash64(F.col("row.text").cast("string"))
 
 
-def _matched(docs: DataFrame, text_key: Column, found: DataFrame, how: str) -> DataFrame:
-    """The rows of ``docs``, each whole in ``row``, by whether ``found`` has their id and text key."""
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), text_key.alias("text_key"))
-    same = rows["doc_id"].eqNullSafe(found["found_id"]) & (rows["text_key"] == found["found_key"])
-    return rows.join(found, same, how)
+def _hit(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with ``hit``: false for most rows whose ``doc_id`` is not among ``ids.found_id``.
+
+    The ids are hashed into a table of bits of at most ``BIT_ROWS`` rows, which every task gets, so no
+    document travels. With ever more ids more rows are hit in vain; none is missed.
+    """
+    place = lambda column: F.xxhash64(F.col(column).cast("long"))
+    row, bit = lambda column: F.pmod(F.shiftright(place(column), 6), F.lit(BIT_ROWS)), lambda column: place(column).bitwiseAND(F.lit(63)).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit("found_id"))
+    table = ids.groupBy(row("found_id").alias("bit_row")).agg(F.bit_or(one).alias("bits"))
+    whole = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
+    marked = whole.withColumn("bit_row", row("doc_id")).join(F.broadcast(table), "bit_row", "left")
+    found = F.call_function("shiftright", F.col("bits"), bit("doc_id")).bitwiseAND(F.lit(1)) == 1
+    return marked.select("row", "doc_id", F.coalesce(found, F.lit(False)).alias("hit"))
 
 
 def _select(docs: DataFrame, text_key: Column, found: DataFrame, kept: Column, single: bool) -> DataFrame:
     """``docs`` less the rows whose id and text key have a row in ``found`` where ``kept`` is false.
 
     With ``single``, one row is left of those that share both. What is to go or to be merged is
-    written first: Spark then knows its size when it plans the join.
+    written first. Rows whose id is surely not among it stay where they are; only the others are
+    joined with it.
     """
     spark, path = docs.sparkSession, fresh_dir(docs.sparkSession, "found")
     pairs = found.groupBy(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).agg(
         F.min(kept).alias("kept"), F.count("*").alias("n"))
     pairs.where(~F.col("kept") | (F.lit(single) & (F.col("n") > 1))).write.parquet(path)
     pairs = spark.read.parquet(path)
-    out = _matched(docs, text_key, pairs, "left_anti").select("row.*")
+    marked = _hit(docs, pairs)
+    doubtful = marked.where("hit").select("row", "doc_id", text_key.alias("text_key"))
+    same = doubtful["doc_id"].eqNullSafe(pairs["found_id"]) & (doubtful["text_key"] == pairs["found_key"])
+    out = marked.where("not hit").select("row.*").union(doubtful.join(pairs, same, "left_anti").select("row.*"))
     repeated = pairs.where("kept")
     if repeated.isEmpty():
         return out
-    merged = _matched(docs, text_key, repeated, "left_semi").groupBy("doc_id", "text_key").agg(F.first("row").alias("row"))
+    merged = doubtful.join(repeated, same, "left_semi").groupBy("doc_id", "text_key").agg(
+        F.min_by("row", F.sha2(F.to_json("row"), 256)).alias("row"))
     return out.union(merged.select("row.*"))
 
 
@@ -63,7 +82,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document, with the least id, of each group with equal texts."""
     found = exact_duplicates(docs).withColumnRenamed("text_sha256", "text_key")
-    return _select(docs, F.sha2(normalised(F.col("text").cast("string")), 256), found, F.col("kept"), single=True)
+    return _select(docs, F.sha2(normalised(F.col("row.text").cast("string")), 256), found, F.col("kept"), single=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
