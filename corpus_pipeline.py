@@ -26,6 +26,8 @@ from warmspell.session import fresh_dir
 
 # Rows, of 64 bits each, of the table by which most documents are told apart from those to drop.
 BIT_ROWS = 1 << 20
+# Bytes of text packed together: less than usual, as Python workers still hold memory of earlier stages.
+POOL_BYTES = 5 << 20
 
 
 def _text_key() -> Column:
@@ -98,7 +100,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The pieces of all documents, with their token ids, and their places in training sequences."""
-    return pack(docs, word_tokenizer(), SEQUENCE_TOKENS, END_ID)
+    return pack(docs, word_tokenizer(), SEQUENCE_TOKENS, END_ID, pool_bytes=POOL_BYTES)
 
 
 STAGES = [
