@@ -66,11 +66,6 @@ def train_test_split(df: DataFrame, train: float = 0.8, seed: int = 42, keys=Non
     return tuple(df.randomSplit([train, 1 - train], seed))
 
 
-def assemble_features(df: DataFrame, features=YEARLY_FEATURES, out: str = "features") -> DataFrame:
-    """Pack ``features`` into a vector column; rows must be complete cases."""
-    return VectorAssembler(inputCols=list(features), outputCol=out).transform(df)
-
-
 def fit_classifier(train: DataFrame, features=YEARLY_FEATURES, label: str = LABEL, **params) -> PipelineModel:
     """Binary logistic regression with an intercept and no penalty.
 

@@ -330,7 +330,7 @@ def score_with_latest_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Record a training run, then score the country test split with the newest
     recorded model, without refitting, and store the predictions."""
     store = _store(spark, "score_with_latest_model")
-    gold = _gold(spark, source_dir, COUNTRY)
+    gold = _written(spark, "gold_country", _gold(spark, source_dir, COUNTRY))
     models.tracked_training_run(spark, gold, store)
     return models.score_with_latest_model(gold, store)
 
