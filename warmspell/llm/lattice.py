@@ -281,8 +281,8 @@ def score_texts(docs: DataFrame, tokenizer: str, train: Column, kind: Column | N
     """The log10 probability of every text, learned from the rows where ``train`` holds.
 
     Words lie between ASCII white space, with A-Z in lower case; each text ends with an end mark,
-    which counts as a token. ``kind`` groups the training texts; it is not looked at when a text is
-    scored. ``concentration`` is the weight, in words, of the corpus against the text itself.
+    which counts as a token. ``kind`` groups the training texts: the ``most_kinds`` most frequent kinds
+    are told apart and all others count as one more. It is not looked at when a text is scored. ``concentration`` is the weight, in words, of the corpus against the text itself.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in training), ``train_tokens``,
     ``score``, ``base_score``: the same under add-one smoothed token counts, and ``lattice_score``:
