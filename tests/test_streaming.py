@@ -1,12 +1,13 @@
 """Streaming jobs: exactly-once ingest across restarts and the revision feed."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from comparing import diff_rows
-from warmspell.operators import cleaning
+from warmspell.operators import alerts, cleaning
 from warmspell.operators import revisions as rev
 from warmspell.operators.grains import CITY
 from warmspell.sources.readers import read_input
@@ -120,11 +121,14 @@ def test_jobs_go_on_after_a_stop_or_under_a_new_checkpoint(spark, data_root, scr
     silver = cleaning.clean(read_input(spark, f"{data_root}/odd", "city_readings"), CITY)
     landing, store = f"{scratch}/landing", TableStore(spark, f"{scratch}/store")
     store.overwrite(silver, CITY.silver_table)
+    norms = alerts.month_norms(silver)
+    store.overwrite(norms, jobs.NORMS_TABLE)
     # The second half holds older revisions too, which must not replace later ones.
     halves = revisions.randomSplit([0.5, 0.5], 11)
     runs = {
         "upsert": lambda cp: jobs.upsert_revisions(spark, landing, store, cp, CITY.silver_table),
         "latest": lambda cp: jobs.latest_city_months(spark, landing, store, cp),
+        "alerts": lambda cp: jobs.watch_warm_months(spark, landing, store, cp),
         "arrivals": lambda cp: jobs.arrivals_daily(spark, landing, f"{scratch}/marks", cp),
     }
     _land(halves[0], landing, 1, 0)
@@ -140,3 +144,20 @@ def test_jobs_go_on_after_a_stop_or_under_a_new_checkpoint(spark, data_root, scr
     assert diff_rows(store.read(CITY.silver_table).collect(), rev.apply_revisions(silver, rev.winners(revisions)).collect()) == []
     assert diff_rows(store.read(jobs.LATEST_TABLE).collect(), rev.latest_month(revisions).collect()) == []
     assert diff_rows(jobs.arrivals_totals(spark, f"{scratch}/marks").collect(), rev.count_arrivals(rev.arrival_marks(revisions)).collect()) == []
+    want = alerts.warm_alerts(alerts.judged_months(revisions, norms))
+    assert not want.isEmpty() and diff_rows(jobs.read_alerts(store).collect(), want.collect()) == []
+
+
+def test_corrections_withdraw_alerts(spark, scratch):
+    # Made-up messages about one city whose Januaries were 1, 2 and 3 degrees.
+    silver = spark.createDataFrame([("a", "b", dt.date(y, 1, 1), t) for y, t in ((2000, 1.0), (2001, 2.0), (2002, 3.0), (2003, None))],
+                                   "country string, city string, date date, AverageTemperature double")
+    store = TableStore(spark, f"{scratch}/store")
+    store.overwrite(alerts.month_norms(silver), jobs.NORMS_TABLE)
+    standing = []
+    for n, (day, value) in enumerate([(5, 9.0), (3, 2.0), (7, 2.5), (6, 9.0), (8, None), (9, 3.5)]):
+        message = (n, dt.datetime(2016, 2, day), "2016-01-01", value, None, "b", "a", None, None)
+        _land(spark.createDataFrame([message], CITY_REVISIONS), f"{scratch}/landing", 1, n)
+        jobs.watch_warm_months(spark, f"{scratch}/landing", store, f"{scratch}/cp")
+        standing.append([(r.AverageTemperature, r.temperature_anomaly, r.anomaly_stddev) for r in jobs.read_alerts(store).collect()])
+    assert standing == [[(9.0, 7.0, 1.0)], [(9.0, 7.0, 1.0)], [], [], [], [(3.5, 1.5, 1.0)]]

@@ -6,7 +6,7 @@ readings that came later.  Here each year is measured against the years up to it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from warmspell.functions.labels import anomaly, risk_label
@@ -47,11 +47,17 @@ def cut_off_year(cases: DataFrame, train_percent: int = 80) -> int | None:
     ``cases`` have the ``year`` they were made in and ``risk_next_year``, known a year later.  Counts
     are added up over the calendar's years.  None if no outcome is known.
     """
-    known = cases.where(F.col(RISK_NEXT_YEAR).isNotNull()).groupBy((F.col("year") + 1).alias("known_in")).agg(F.count(F.lit(1)).alias("n"))
-    counts = sorted((r.known_in, r.n) for r in known.collect())  # a row per year
+    known = cases.where(F.col(RISK_NEXT_YEAR).isNotNull())
+    return cut_off(known, F.col("year") + 1, train_percent)
+
+
+def cut_off(rows: DataFrame, time: Column, percent: int):
+    """The least ``time`` (a year or a month) such that at least ``percent`` of ``rows`` lie in or
+    before it; None without rows."""
+    counts = sorted(tuple(r) for r in rows.groupBy(time.alias("time")).count().collect())  # as many as the calendar has
     total, so_far = sum(n for _, n in counts), 0
-    for year, n in counts:
+    for at, n in counts:
         so_far += n
-        if 100 * so_far >= train_percent * total:
-            return year
+        if 100 * so_far >= percent * total:
+            return at
     return None

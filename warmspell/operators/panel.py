@@ -1,4 +1,4 @@
-"""A gapless monthly series per city, each month once."""
+"""A gapless monthly series per city, each month once, and what was known before each month."""
 
 from __future__ import annotations
 
@@ -29,3 +29,32 @@ def monthly_panel(silver: DataFrame, keys, value: str = "AverageTemperature") ->
                          F.when(~missing, F.col("temperature")).alias("temperature"))
     usual = F.avg("temperature").over(Window.partitionBy(*keys, F.month("month")))
     return every.withColumn("temperature", F.coalesce("temperature", usual))
+
+
+# What a forecast of a month may rest on; none of it is ever NULL.
+PAST_COLUMNS = ("last_year", "usual", "last_departure", "year_departure")
+
+
+def months_with_past(panel: DataFrame, keys) -> DataFrame:
+    """Each month of ``monthly_panel`` from a place's second on, and the month after its last, with
+    its ``temperature`` (NULL without a reading) and what earlier months tell about it.
+
+    ``last_year`` is the reading twelve months before; months without one are left out.  ``usual``
+    is the mean of all earlier readings of that calendar month.  ``last_departure`` is how far the
+    month before was from its own ``usual``, and ``year_departure`` the mean of the last twelve such
+    departures; 0 if unknown.
+    """
+    keys = list(keys)
+    place = Window.partitionBy(*keys).orderBy("month")
+    read = panel.select(*keys, "month", F.when(F.col("readings") > 0, F.col("temperature")).alias("_read"))
+    # The panel has no gaps, so rows are months; each row speaks of the month that follows it.
+    cases = read.select(*keys, F.add_months("month", 1).alias("month"), F.lead("_read").over(place).alias("temperature"),
+                        F.lag("_read", 11).over(place).alias("last_year"))
+    season = Window.partitionBy(*keys, F.month("month")).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cases = cases.withColumn("usual", F.avg("last_year").over(season))
+    departure = F.col("temperature") - F.col("usual")
+    zero = F.lit(0.0)
+    cases = cases.withColumn("_departure", departure).withColumns({
+        "last_departure": F.coalesce(F.lag("_departure").over(place), zero),
+        "year_departure": F.coalesce(F.avg("_departure").over(place.rowsBetween(-12, -1)), zero)})
+    return cases.where(F.col("last_year").isNotNull()).select(*keys, "month", "temperature", *PAST_COLUMNS)

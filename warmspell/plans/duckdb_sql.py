@@ -279,6 +279,28 @@ CITY_REVISION_UPSERT = f"WITH {SILVER_CITY_CTE}, {_REVISION_CTES} SELECT * FROM
 CITY_INDICATORS_AFTER_REVISIONS = (f"WITH {SILVER_CITY_CTE}, {_REVISION_CTES}, {_city_gold_ctes('upserted')} "
                                    f"SELECT * FROM gold_city")
 
+CITY_READING_HISTORY = f"""WITH {SILVER_CITY_CTE}, {_WINNERS_CTES},
+versions AS (
+  SELECT Country, City, date, timezone('UTC', issued_at) AS issued, revision_id, AverageTemperature, AverageTemperatureUncertainty, Latitude, Longitude
+  FROM valid_revisions QUALIFY row_number() OVER (PARTITION BY Country, City, date, issued_at ORDER BY revision_id DESC) = 1)
+SELECT country, city, date, AverageTemperature, AverageTemperatureUncertainty, latitude, longitude, CAST(NULL AS BIGINT) AS revision_id,
+       CAST(NULL AS TIMESTAMP) AS valid_from,
+       (SELECT min(issued) FROM versions v WHERE v.Country = s.country AND v.City = s.city AND v.date = s.date) AS valid_to
+FROM silver_city s
+UNION ALL
+SELECT Country, City, date, AverageTemperature, AverageTemperatureUncertainty, Latitude, Longitude, revision_id, issued,
+       (SELECT min(l.issued) FROM versions l WHERE l.Country = v.Country AND l.City = v.City AND l.date = v.date AND l.issued > v.issued)
+FROM versions v"""
+
+WARM_MONTH_ALERTS = f"""WITH {SILVER_CITY_CTE}, {_WINNERS_CTES},
+norms AS (
+  SELECT country, city, month(date) AS season, avg(AverageTemperature) AS mean, stddev_samp(AverageTemperature) AS spread
+  FROM silver_city WHERE NOT isnan(AverageTemperature) GROUP BY ALL)
+SELECT n.country, n.city, w.date, timezone('UTC', w.issued_at) AS issued_at, w.AverageTemperature, mean AS historical_avg_temperature,
+       w.AverageTemperature - mean AS temperature_anomaly, spread AS anomaly_stddev
+FROM winners w JOIN norms n ON w.Country = n.country AND w.City = n.city AND month(w.date) = season
+WHERE w.date >= DATE '2016-01-01' AND NOT isnan(w.AverageTemperature) AND w.AverageTemperature - mean > spread"""
+
 REVISION_DEDUP_STREAM = """SELECT revision_id, timezone('UTC', issued_at) AS issued_at, dt, AverageTemperature,
        AverageTemperatureUncertainty, City, Country, Latitude, Longitude
 FROM city_revisions QUALIFY row_number() OVER (PARTITION BY revision_id) = 1"""

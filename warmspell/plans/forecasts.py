@@ -1,13 +1,17 @@
-"""Forecasts of next year's risk from what is known this year."""
+"""Forecasts of next year's risk and of next month's temperature from what is known before."""
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warmspell.operators import hindsight
 from warmspell.operators import model as m
 from warmspell.operators.indicators import LEVEL
+from warmspell.operators.panel import PAST_COLUMNS
 
 FORECASTS_TABLE = "next_year_risk_forecasts"
 FEATURES = ("year", LEVEL, hindsight.BASELINE_AS_OF, hindsight.ANOMALY_AS_OF)
@@ -36,3 +40,27 @@ def next_year_forecasts(as_of: DataFrame, keys, train_percent: int = 80) -> Data
     model = m.fit_classifier(train, FEATURES, hindsight.RISK_NEXT_YEAR, tol=1e-10, maxIter=500)
     scored = m.score(model, cases.where(~learned))
     return scored.select(*keys, "year", hindsight.RISK_NEXT_YEAR, F.col("probability")[1].alias("probability"))
+
+
+MONTH_FORECASTS_TABLE = "city_month_forecasts"
+
+
+def next_month_forecasts(cases: DataFrame, keys, train_percent: int = 80) -> tuple[DataFrame, PipelineModel | None]:
+    """Temperatures forecast by one linear model for all places, and that model.
+
+    ``cases`` are the rows of ``panel.months_with_past``.  The model learns from the months up to
+    the cut-off month, which holds the ``train_percent``-th percent of the cases with a temperature,
+    and forecasts all later ones, also those without a reading.  What it sees of a month is from
+    before that month.  Without any temperature there is no model and no forecast.
+
+    ``cases`` is read several times, so pass a stored table.
+    """
+    known = cases.where(F.col("temperature").isNotNull())
+    cut_off = hindsight.cut_off(known, F.col("month"), train_percent)
+    columns = [*keys, "month", "last_year", "temperature"]
+    if cut_off is None:
+        return cases.where(F.lit(False)).select(*columns, F.lit(None).cast("double").alias("forecast")), None
+    stages = [VectorAssembler(inputCols=list(PAST_COLUMNS), outputCol="_features"),
+              LinearRegression(featuresCol="_features", labelCol="temperature", predictionCol="forecast")]
+    model = Pipeline(stages=stages).fit(known.where(F.col("month") <= F.lit(cut_off)))
+    return model.transform(cases.where(F.col("month") > F.lit(cut_off))).select(*columns, "forecast"), model

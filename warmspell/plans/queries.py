@@ -13,11 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warmspell.operators import cleaning, hindsight, names, quality, regions, reports
+from warmspell.operators import alerts, cleaning, confidence, hindsight, names, quality, regions, reports
 from warmspell.operators import model as m
 from warmspell.operators.grains import CITY, COUNTRY, GLOBAL, GRAINS, STATE
 from warmspell.operators.indicators import ANOMALY, ROLLING_LEVEL, SPREAD, yearly_mean
-from warmspell.operators.panel import monthly_panel
+from warmspell.operators.panel import monthly_panel, months_with_past
 from warmspell.plans import forecasts, layers, models, refresh
 from warmspell.operators import revisions as rev
 from warmspell.plans.incremental import label_shift, refresh_city_indicators, store_city_indicators
@@ -30,6 +30,7 @@ from warmspell.streaming import jobs
 
 QUARANTINE_TABLE = "rejected_readings"
 SPELLINGS_TABLE = "place_spellings"
+HISTORY_TABLE = "city_reading_history"
 
 
 def _store(spark: SparkSession, label: str) -> TableStore:
@@ -172,6 +173,11 @@ def as_of_risk_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return hindsight.as_of_labels(_gold(spark, source_dir, COUNTRY), COUNTRY.keys)
 
 
+def risk_label_confidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How sure each country-year's risk label is, given the uncertainty of the readings."""
+    return confidence.risk_confidence(_silver(spark, source_dir, COUNTRY), COUNTRY.keys)
+
+
 def widening_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store country indicators without, then with, spread and label; read back."""
     store = _store(spark, "widening_overwrite")
@@ -209,6 +215,12 @@ def revision_label_shift(spark: SparkSession, source_dir: str) -> DataFrame:
     return label_shift(before, after, rev.changed_places(rev.winners(revisions)))
 
 
+def city_reading_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each city reading with the time it was valid, stored."""
+    history = rev.reading_history(_silver(spark, source_dir, CITY), read_input(spark, source_dir, "city_revisions"))
+    return _stored(spark, "city_reading_history", history, HISTORY_TABLE)
+
+
 # Streaming --------------------------------------------------------------------------
 
 def _stream_dirs(spark, label):
@@ -257,6 +269,15 @@ def latest_city_month_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.read_latest_months(store)
 
 
+def warm_month_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerts for published city months that are unusually warm, kept up to date from the revision stream."""
+    root, checkpoint = _stream_dirs(spark, "warm_month_alerts")
+    store = TableStore(spark, root)
+    store.overwrite(alerts.month_norms(_silver(spark, source_dir, CITY)), jobs.NORMS_TABLE)
+    jobs.watch_warm_months(spark, source_dir, store, checkpoint, glob="city_revisions*.parquet")
+    return jobs.read_alerts(store)
+
+
 # Model ------------------------------------------------------------------------------
 
 def country_feature_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -343,6 +364,17 @@ def next_year_risk_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reports ----------------------------------------------------------------------------
 
+def city_month_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One model over all cities that forecasts a city's next month: fit, saved, and its forecasts stored."""
+    store = _store(spark, "city_month_forecast")
+    cases = _written(spark, "months_with_past", months_with_past(monthly_panel(_silver(spark, source_dir, CITY), CITY.keys), CITY.keys))
+    found, model = forecasts.next_month_forecasts(cases, CITY.keys)
+    if model is not None:
+        model.save(f"{store.root}/models/next_month")
+    store.overwrite(found, forecasts.MONTH_FORECASTS_TABLE)
+    return store.read(forecasts.MONTH_FORECASTS_TABLE)
+
+
 def country_risk_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Country-years per risk label."""
     return reports.risk_distribution(_gold(spark, source_dir, COUNTRY))

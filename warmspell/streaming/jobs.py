@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from warmspell.operators import alerts
 from warmspell.operators import revisions as rev
+from warmspell.operators.grains import CITY
 from warmspell.sources import fs
 from warmspell.sources.schemas import CITY_READINGS, CITY_REVISIONS
-from warmspell.sources.store import TableStore
+from warmspell.sources.store import TableStore, part_of
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None,
@@ -174,3 +176,39 @@ def latest_city_months(spark: SparkSession, folder: str, store: TableStore, chec
 def read_latest_months(store: TableStore) -> DataFrame:
     """Each city's most recent published month: its temperature and when it was issued."""
     return store.read(LATEST_TABLE).select(*rev.LATEST_COLUMNS)
+
+
+NORMS_TABLE = "city_month_norms"
+JUDGED_TABLE = "city_months_judged"
+ARRIVED_TABLE = "city_months_arrived"
+# Parts of the table of judged months; a batch rewrites only those that hold a city it speaks of.
+JUDGED_PARTS = 16
+
+
+def watch_warm_months(spark: SparkSession, folder: str, store: TableStore, checkpoint: str, glob: str | None = None,
+                      available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Raise an alert for each published city month that is unusually warm, and withdraw it if a
+    later message corrects the month.
+
+    The norms of all cities and seasons (``alerts.month_norms``) are read from ``NORMS_TABLE``.  Each
+    batch's months are merged into the stored ones, where the latest message of a month wins, so a
+    batch may be applied any number of times.  Read the alerts with ``read_alerts``.
+    """
+    keys = list(CITY.keys)
+    stream = read_stream(spark, folder, CITY_REVISIONS, glob, max_files_per_trigger=max_files_per_trigger)
+
+    def judge(batch: DataFrame, batch_id: int):
+        store.overwrite(alerts.judged_months(batch, store.read(NORMS_TABLE)), ARRIVED_TABLE)
+        arrived = store.read(ARRIVED_TABLE)
+        parts = store.part_count(JUDGED_TABLE) if store.exists(JUDGED_TABLE) else None
+        if parts is None:
+            store.overwrite_dealt(arrived, JUDGED_TABLE, keys, JUDGED_PARTS)
+        elif touched := {r[0] for r in arrived.select(part_of(keys, parts)).distinct().collect()}:  # at most ``parts``
+            store.replace_parts(rev.merge_winners(store.read(JUDGED_TABLE, touched), arrived), JUDGED_TABLE, keys)
+
+    return _run(stream.writeStream.foreachBatch(judge).option("checkpointLocation", checkpoint), available_now)
+
+
+def read_alerts(store: TableStore) -> DataFrame:
+    """The alerts that stand."""
+    return alerts.warm_alerts(store.read(JUDGED_TABLE))
