@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from texts import LOWER, SCHEMA, invented_texts, rows_of, space_words, table
 
 from warmspell.llm.lattice import Pieces, score_texts, word_lattices
-from warmspell.llm.quality import score_quality
+from warmspell.llm.quality import AttentionModel, score_quality
+from warmspell.llm.sampling import labelled_sample
 from warmspell.llm.toxicity import drop_toxic, learn_toxicity, score_toxicity, segments
 
 
@@ -143,6 +144,46 @@ def test_held_out_quality(spark, labelled):
     assert all(math.isclose(sum(r.attention), 1.0) for r in held)
 
 
+def test_gradients_against_finite_differences():
+    draw = np.random.default_rng(5)
+    model, x, bounds, labels = AttentionModel(6, width=4), draw.normal(size=(9, 6)), np.array([0, 1, 5, 9]), np.array([1.0, 0.0, 1.0])
+
+    def loss() -> float:
+        score = model._forward(x, bounds)[-1]
+        return -float(np.mean(labels * np.log(score) + (1 - labels) * np.log(1 - score)))
+
+    for name, found in model._gradients(x, bounds, labels).items():
+        weights = model.weights[name]
+        for at in np.ndindex(weights.shape):
+            kept, around = weights[at], []
+            for step in (1e-5, -1e-5):
+                weights[at] = kept + step
+                around.append(loss())
+            weights[at] = kept
+            assert math.isclose((around[0] - around[1]) / 2e-5, found[at], rel_tol=1e-4, abs_tol=1e-8)
+
+
+def test_quality_is_learned_from_words_alone(spark):
+    # Made-up texts that differ in their words only: all have the same letters and lengths.
+    draw = random.Random(4)
+    good, poor = ["abcd", "cdab", "bdca"], ["dcba", "badc", "acdb"]
+    texts = [" ".join(draw.choice(good if n % 2 else poor) for _ in range(80)) for n in range(400)]
+    docs = table(spark, rows_of(texts))
+    marks = {r[0]: n % 2 for n, r in enumerate(rows_of(texts))}
+    labels = spark.createDataFrame(list(marks.items()), "doc_id long, quality int")
+    held = score_quality(docs, labels, docs.where("doc_id % 5 != 0")).where("doc_id % 5 = 0").collect()
+    assert sum((r.score >= 0.5) == (marks[r.doc_id] == 1) for r in held) >= 0.95 * len(held)
+
+
+def test_sample_is_bounded_by_bytes_and_takes_long_texts(spark):
+    texts = ["a" * 300_000, *(f"text {n}" for n in range(50))]
+    docs = table(spark, rows_of(texts))
+    labels = docs.selectExpr("doc_id", "1 AS toxic")
+    assert set(labelled_sample(docs, labels, "toxic")[0].to_pylist()) == set(texts)
+    assert sum(map(len, labelled_sample(docs, labels, "toxic", most_bytes=100)[0].to_pylist())) <= 300_000
+    assert len(labelled_sample(docs, labels, "toxic", most=7)[0]) == 7
+
+
 def test_no_labels_and_empty_tables(spark, labelled, tokenizer):
     docs, labels = labelled
     none, no_labels = spark.createDataFrame([], SCHEMA), labels.limit(0)

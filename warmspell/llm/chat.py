@@ -87,6 +87,10 @@ def format_conversations(messages: DataFrame, branches: int | None = None, learn
     messages = messages.where(F.col("message_id").isNotNull()).select(
         F.struct("tree_id").alias("tree_id"), "message_id", "parent_id", F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"), F.coalesce("score", F.lit(0.0)).alias("score"))
+    # Read several times; computed anew, each use would sort and shuffle all texts again.
+    stored = fresh_dir(messages.sparkSession, "messages")
+    messages.write.parquet(stored)
+    messages = messages.sparkSession.read.parquet(stored)
     paths = root_to_leaf_paths(messages)
     if branches is not None:
         ranked = paths.join(messages.select("tree_id", "message_id", "score"), ["tree_id", "message_id"])

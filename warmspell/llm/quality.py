@@ -1,8 +1,8 @@
 """Text quality by attention over passages (multiple-instance learning).
 
 Only whole texts are labelled, yet a text may be poor in places. Each text is a bag of passages.
-Every passage is encoded from its surface (letters, marks, case, word lengths, repetition), a
-gated attention network learns from the texts' labels how much each passage matters, and the
+Every passage is encoded from its words, hashed into buckets, and its surface (letters, marks,
+case, word lengths, repetition), a gated attention network learns from the texts' labels how much each passage matters, and the
 text's score comes from the weighted mean of its encoded passages.
 """
 
@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from warmspell.llm.sampling import SAMPLE, labelled_sample
 from warmspell.llm.text import gather_runs, offsets_of, owners, slices, space_words
@@ -22,8 +23,13 @@ from warmspell.llm.text import gather_runs, offsets_of, owners, slices, space_wo
 PASSAGE_WORDS = 64
 # Characters counted together; all others count as other marks.
 CLASSES = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,;:'\"-?()", "!", "|", "#$%&*+=<>@^~_/\\[]{}")
-# Numbers that describe a passage: each class's share, and those that ``passages`` adds.
-FEATURES = len(CLASSES) + 1 + 5
+# Buckets that words are hashed into, with A-Z in lower case.
+WORD_BUCKETS = 128
+# Numbers that describe a passage: each class's share, those that ``passages`` adds, and each bucket's share.
+FEATURES = len(CLASSES) + 1 + 5 + WORD_BUCKETS
+# By what each number is divided besides its spread: all buckets together weigh less than one other
+# number at first, so that few labelled texts do not teach chance words.
+DAMPING = np.repeat([1.0, 30.0], [FEATURES - WORD_BUCKETS, WORD_BUCKETS])
 # Bytes of labelled text worked on at a time.
 LOT_BYTES = 2 << 20
 
@@ -62,14 +68,18 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             shares[full, kind] = np.add.reduceat(kinds == kind, at[begin[full]], dtype=np.int64)
     shares /= np.maximum(at[end] - at[begin], 1)[:, None]
 
-    codes = pc.dictionary_encode(words).indices.to_numpy().astype(np.int64)
+    coded = pc.dictionary_encode(words)
+    codes = coded.indices.to_numpy().astype(np.int64)
     again = np.zeros(len(codes), dtype=bool)
     again[1:] = codes[1:] == codes[:-1]
     owner = np.repeat(np.arange(len(n)), end - begin)
     distinct = np.bincount(np.unique(owner * (codes.max(initial=0) + 1) + codes) // (codes.max(initial=0) + 1), minlength=len(n))
+    bucket = np.fromiter(map(xxh64_intdigest, pc.ascii_lower(coded.dictionary).to_pylist()), np.uint64, len(coded.dictionary)) % np.uint64(WORD_BUCKETS)
+    used = np.bincount(owner * WORD_BUCKETS + bucket.astype(np.int64)[codes], minlength=len(n) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
     mean = between(sizes) / n
     spread = np.sqrt(np.maximum(between(sizes * sizes) / n - mean * mean, 0.0))
-    return np.column_stack([shares, mean / 10, spread / 10, between(again) / n, distinct / n, np.log1p(end - begin) / 4]), bounds
+    surface = [shares, mean / 10, spread / 10, between(again) / n, distinct / n, np.log1p(end - begin) / 4]
+    return np.column_stack([*surface, (used / n[:, None]).astype(np.float32)]).astype(np.float32), bounds
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -111,11 +121,11 @@ class AttentionModel:
                 "attend": (value * gate).T @ energy, "out": pooled.T @ error, "base": error.sum(axis=0)}
 
     def fit(self, x: np.ndarray, bounds: np.ndarray, labels: np.ndarray, epochs: int = 40, batch: int = 128,
-            rate: float = 0.01, seed: int = 7) -> AttentionModel:
-        """Minimise the log loss over texts with Adam."""
+            rate: float = 0.01, seed: int = 7, damping: np.ndarray | float = 1.0) -> AttentionModel:
+        """Minimise the log loss over texts with Adam; features with more ``damping`` are learned from more slowly."""
         if not len(labels):
             return self
-        self.mean, self.scale = x.mean(axis=0), x.std(axis=0) + 1e-3
+        self.mean, self.scale = x.mean(axis=0), (x.std(axis=0) + 1e-3) * damping
         x = (x - self.mean) / self.scale
         draw, step = np.random.default_rng(seed), 0
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
@@ -154,9 +164,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: DataFrame | No
     """
     texts, good = labelled_sample(docs if learn_from is None else learn_from, labels, "quality", sample)
     parts = [passages(part.column("text")) for part in slices([pa.record_batch([texts], names=["text"])], max_bytes=LOT_BYTES)]
-    x = np.concatenate([np.zeros((0, FEATURES)), *(x for x, _ in parts)])
+    x = np.concatenate([np.zeros((0, FEATURES), np.float32), *(x for x, _ in parts)])
     bounds = offsets_of(np.concatenate([np.zeros(0, np.int64), *(np.diff(bounds) for _, bounds in parts)]))
-    model = AttentionModel(FEATURES).fit(x, bounds, good.astype(np.float64))
+    model = AttentionModel(FEATURES).fit(x, bounds, good.astype(np.float64), damping=DAMPING)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
