@@ -120,12 +120,12 @@ class AttentionModel:
         return {"encode": x.T @ d_coded, "bias": d_coded.sum(axis=0), "value": coded.T @ d_value, "gate": coded.T @ d_gate,
                 "attend": (value * gate).T @ energy, "out": pooled.T @ error, "base": error.sum(axis=0)}
 
-    def fit(self, x: np.ndarray, bounds: np.ndarray, labels: np.ndarray, epochs: int = 40, batch: int = 128,
-            rate: float = 0.01, seed: int = 7, damping: np.ndarray | float = 1.0) -> AttentionModel:
+    def fit(self, x: np.ndarray, bounds: np.ndarray, labels: np.ndarray, epochs: int = 20, batch: int = 128,
+            rate: float = 0.02, seed: int = 7, damping: np.ndarray | float = 1.0) -> AttentionModel:
         """Minimise the log loss over texts with Adam; features with more ``damping`` are learned from more slowly."""
         if not len(labels):
             return self
-        self.mean, self.scale = x.mean(axis=0), (x.std(axis=0) + 1e-3) * damping
+        self.mean, self.scale = x.mean(axis=0), ((x.std(axis=0) + 1e-3) * damping).astype(x.dtype)
         x = (x - self.mean) / self.scale
         draw, step = np.random.default_rng(seed), 0
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
@@ -166,6 +166,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: DataFrame | No
     parts = [passages(part.column("text")) for part in slices([pa.record_batch([texts], names=["text"])], max_bytes=LOT_BYTES)]
     x = np.concatenate([np.zeros((0, FEATURES), np.float32), *(x for x, _ in parts)])
     bounds = offsets_of(np.concatenate([np.zeros(0, np.int64), *(np.diff(bounds) for _, bounds in parts)]))
+    del parts
     model = AttentionModel(FEATURES).fit(x, bounds, good.astype(np.float64), damping=DAMPING)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
