@@ -10,8 +10,9 @@ from comparing import diff_rows
 from warmspell.operators import alerts, cleaning
 from warmspell.operators import revisions as rev
 from warmspell.operators.grains import CITY
+from warmspell.plans import queries as q
 from warmspell.sources.readers import read_input
-from warmspell.sources.schemas import CITY_REVISIONS
+from warmspell.sources.schemas import CITY_READINGS, CITY_REVISIONS
 from warmspell.sources.store import TableStore
 from warmspell.streaming import jobs
 
@@ -161,3 +162,22 @@ def test_corrections_withdraw_alerts(spark, scratch):
         jobs.watch_warm_months(spark, f"{scratch}/landing", store, f"{scratch}/cp")
         standing.append([(r.AverageTemperature, r.temperature_anomaly, r.anomaly_stddev) for r in jobs.read_alerts(store).collect()])
     assert standing == [[(9.0, 7.0, 1.0)], [(9.0, 7.0, 1.0)], [], [], [], [(3.5, 1.5, 1.0)]]
+
+
+FROM_FOLDERS = {
+    "latest_city_month_stream": ("date", "AverageTemperature", [(dt.date(2016, 2, 1), 1.0)]),
+    "city_revision_upsert": ("date", "AverageTemperature", [(dt.date(2000, 1, 1), 1.0), (dt.date(2001, 1, 1), 2.0), (dt.date(2002, 1, 1), 3.0),
+                                                            (dt.date(2016, 1, 1), 9.0), (dt.date(2016, 2, 1), 1.0)]),
+    "revision_arrivals_daily": ("day", "messages", [(dt.date(2016, 2, 5), 1), (dt.date(2016, 3, 5), 1)]),
+}
+
+
+@pytest.mark.parametrize("name", FROM_FOLDERS)
+def test_streams_read_tables_written_by_several_tasks(spark, scratch, name):
+    # Made-up readings and messages about one city; one message is delivered twice.
+    readings = [(f"{2000 + n}-01-01", 1.0 + n, None, "b", "a", None, None) for n in range(3)]
+    messages = [(n, dt.datetime(2016, n + 1, 5), f"2016-0{n}-01", t, None, "b", "a", None, None) for n, t in ((1, 9.0), (2, 1.0), (1, 9.0))]
+    spark.createDataFrame(readings, CITY_READINGS).repartition(3).write.parquet(f"{scratch}/city_readings.parquet")
+    spark.createDataFrame(messages, CITY_REVISIONS).repartition(3).write.parquet(f"{scratch}/city_revisions.parquet")
+    *columns, want = FROM_FOLDERS[name]
+    assert sorted(tuple(r) for r in getattr(q, name)(spark, scratch).select(*columns).collect()) == want

@@ -26,16 +26,15 @@ from warmspell.sources.store import TableStore, part_of
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None,
                 fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files landing in ``folder`` (optionally only names matching ``glob``), in
-    arrival order, with a declared schema."""
+    """Files landing in ``folder``, in arrival order, with a declared schema.  With
+    ``glob``, only files of matching names and those within folders of matching names,
+    as a table written by several tasks is such a folder."""
     reader = spark.readStream.schema(schema).format(fmt)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
         reader = reader.option("header", True)
-    return reader.load(folder)
+    return reader.load(f"{folder.rstrip('/')}/{glob}" if glob else folder)
 
 
 def _run(writer, available_now: bool):
