@@ -169,6 +169,7 @@ FROM_FOLDERS = {
     "city_revision_upsert": ("date", "AverageTemperature", [(dt.date(2000, 1, 1), 1.0), (dt.date(2001, 1, 1), 2.0), (dt.date(2002, 1, 1), 3.0),
                                                             (dt.date(2016, 1, 1), 9.0), (dt.date(2016, 2, 1), 1.0)]),
     "revision_arrivals_daily": ("day", "messages", [(dt.date(2016, 2, 5), 1), (dt.date(2016, 3, 5), 1)]),
+    "warm_month_alerts": ("date", "AverageTemperature", [(dt.date(2016, 1, 1), 9.0)]),
     "streaming_city_ingest": ("dt", "AverageTemperature", [("2000-01-01", 1.0), ("2001-01-01", 2.0), ("2002-01-01", 3.0)]),
     "revision_dedup_stream": ("revision_id", "AverageTemperature", [(1, 9.0), (2, 1.0)]),
 }
