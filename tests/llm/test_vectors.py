@@ -128,3 +128,10 @@ def test_hard_negatives_among_equal_vectors(spark):
     rows = [(i, [1.0, 0.5], i % 2, *[None] * 6) for i in range(60)] + [(0, [2.0], 5, *[None] * 6)]
     got = {(r.positive_id, r.rank, r.negative_id) for r in hard_negatives(table(spark, rows), F.col("vec_id") == 0).collect()}
     assert got == {(positive, rank, 2 * rank - 1) for positive in (2, 4, 6, 8, 10) for rank in range(1, 6)}
+
+
+def test_anchors_are_not_broadcast(spark):
+    whole = mining._integers(table(spark, invented_vectors(50)), "embedding", 256)
+    packed = mining._stored(mining._blocks(whole.withColumn("limits", F.array(F.lit(-mining.NONE))), 10), "blocks")
+    plan = mining._search(packed, packed, True, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -32,6 +32,8 @@ ROWS_AT_ONCE = 4096
 ANCHORS_AT_ONCE = 1024
 # Blocks of anchors whose best rows a task holds before it sends them on.
 HELD_BLOCKS = 32
+# Chunks of rows for each core of the cluster.
+CHUNKS_PER_CORE = 3
 # Integer components are held to this size either way, so that scores fit 64 bits a hundred times.
 LARGEST = 1 << 24
 NONE = -(1 << 62)
@@ -153,11 +155,14 @@ def _search(rows: DataFrame, anchors: DataFrame, same: bool, best: int, lowest:
                     yield from send()
         yield from send()
 
-    chunks = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    # Every chunk holds all anchors: a few chunks for each core keep these copies in bounds.
+    spark = rows.sparkSession
+    chunks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), CHUNKS_PER_CORE * spark.sparkContext.defaultParallelism)
     packed = F.struct("ids", "labels", "vectors", "limits")
-    there = rows.select((F.col("block") % int(chunks)).cast("int").alias("chunk"), packed.alias("there"))
-    asked = anchors.select(F.explode(F.sequence(F.lit(0), F.lit(int(chunks) - 1))).alias("chunk"), packed.alias("asked"))
-    found = there.join(asked, "chunk").select("asked", "there").mapInArrow(run, "anchor_id long, slot int, score long, id long")
+    there = rows.select((F.col("block") % chunks).cast("int").alias("chunk"), packed.alias("there"))
+    asked = anchors.select(F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"), packed.alias("asked"))
+    # Merged, as all those copies are too much for a broadcast, which the driver would have to hold.
+    found = there.join(asked.hint("merge"), "chunk").select("asked", "there").mapInArrow(run, "anchor_id long, slot int, score long, id long")
     place = F.row_number().over(Window.partitionBy("anchor_id", "slot").orderBy(F.desc("score"), "id"))
     return found.withColumn("place", place).where(F.col("place") <= best)
 
