@@ -25,3 +25,12 @@ def test_gold_plan_scans_once_without_joins(spark, data_root, scratch, grain, bu
 def test_cleaning_pushes_place_filters_into_the_scan(spark, data_root):
     plan = layers.silver_from_source(spark, f"{data_root}/sf0.001", STATE)._jdf.queryExecution().executedPlan().toString()
     assert "IsNotNull(State)" in plan and "IsNotNull(Country)" in plan
+
+
+def test_city_indicators_shuffle_and_sort_once(spark, data_root):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = layers.gold_from_source(spark, f"{data_root}/sf0.001", CITY)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1

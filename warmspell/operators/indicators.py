@@ -12,8 +12,9 @@ pair, or the whole globe) the gold tables hold
 Plans are shaped for skew: yearly levels come from a partially aggregated
 ``groupBy``, so a place's many readings collapse on the map side; the per-place
 statistics then run over one row per place-year, whose count is bounded by the
-calendar.  Rolling city levels first collapse identical rows, so a row repeated
-millions of times costs one row in the shuffle and in the window.
+calendar.  Rolling city levels collapse identical rows next to each other in the
+sorted readings, so a row repeated millions of times costs a few rows in the place's
+window, and no table of all distinct rows is held or shuffled for it.
 """
 
 from __future__ import annotations
@@ -119,8 +120,7 @@ def rolling_indicators(silver: DataFrame, keys, value: str = "AverageTemperature
     first, then by the remaining columns (so the order is total and repeatable).
     One output row per input row, repeats included.
 
-    Identical rows are collapsed before the shuffle (partial aggregation).  Of
-    each, at most ``rows`` copies enter the window: from the ``rows``-th copy on
+    Of identical rows, at most ``rows`` enter the place's window: from the ``rows``-th copy on
     the frame holds only copies, so that one stands for all later ones, with
     their number as its weight in the baseline and spread.  Copies are written
     out again at the end; with ``expand=False`` rows keep their number in the
@@ -133,10 +133,15 @@ def rolling_indicators(silver: DataFrame, keys, value: str = "AverageTemperature
     place = Window.partitionBy(*keys)
     order = [date_col, value, *[c for c in cols if c not in set(keys) | {date_col, value}]]
 
-    runs = silver.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    kept = runs.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_n", F.lit(rows)).cast("int"))))
-    kept = kept.withColumn(COPIES, F.when(F.col("_copy") == rows, F.col("_n") - (rows - 1)).otherwise(F.lit(1)))
-    out = rolling_mean(kept, keys, [*[F.col(c).asc_nulls_first() for c in order], "_copy"], value, rows, level)
+    # A shuffle by place and one sort serve all windows: each asks for the same order.
+    first = [F.col(c).asc_nulls_first() for c in order]
+    copy = lambda w: F.row_number().over(w) - F.rank().over(w) + 1
+    month = Window.partitionBy(*keys, date_col).orderBy(*first[1:])
+    kept = silver.repartition(*keys).withColumns({
+        "_n": F.count(F.lit(1)).over(month.rangeBetween(Window.currentRow, Window.currentRow)), "_copy": copy(month)})
+    kept = kept.where(F.col("_copy") <= rows).drop("_copy")
+    out = rolling_mean(kept, keys, first, value, rows, level).withColumn("_copy", copy(place.orderBy(*first)))
+    out = out.withColumn(COPIES, F.when(F.col("_copy") == rows, F.col("_n") - (rows - 1)).otherwise(F.lit(1).cast("long"))).drop("_n", "_copy")
 
     copies = F.col(COPIES)
     n = F.sum(F.when(F.col(level).isNotNull(), copies)).over(place)
