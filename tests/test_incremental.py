@@ -6,6 +6,7 @@ import pytest
 from comparing import diff_rows
 from pyspark.sql import functions as F
 
+from warmspell.operators import indicators
 from warmspell.operators import revisions as rev
 from warmspell.operators.grains import CITY
 from warmspell.plans import layers
@@ -42,6 +43,20 @@ def test_untouched_parts_keep_their_files(city):
     assert _files(store.table_dir(CITY.gold_table)) == after
 
 
+def test_long_tables_are_dealt_to_more_tasks_with_one_part_each(city, monkeypatch):
+    store, silver, revisions = city
+    want = layers.gold_city(silver).collect()
+    assert indicators.tasks_for(silver) is None
+    monkeypatch.setattr(indicators, "TASK_ROWS", silver.count() // 20)
+    assert indicators.tasks_for(silver) in (20, 21) and indicators.tasks_for(silver, 32) == 32
+    store_city_indicators(store, silver)
+    files = [f for f in _files(store.table_dir(CITY.gold_table)) if f.endswith(".parquet")]
+    assert len(files) == len(store.part_paths(CITY.gold_table))
+    assert diff_rows(store.read(CITY.gold_table).collect(), want) == []
+    got = refresh_city_indicators(store, revisions).collect()
+    assert diff_rows(got, layers.gold_city(rev.apply_revisions(silver, rev.winners(revisions))).collect()) == []
+
+
 def test_refreshes_follow_one_another_and_a_whole_table(city):
     store, silver, revisions = city
     store.overwrite(layers.gold_city(silver), CITY.gold_table)
