@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from warmspell.operators import alerts, cleaning, confidence, hindsight, names, quality, regions, reports
 from warmspell.operators import model as m
 from warmspell.operators.grains import CITY, COUNTRY, GLOBAL, GRAINS, STATE
-from warmspell.operators.indicators import ANOMALY, ROLLING_LEVEL, SPREAD, yearly_mean
+from warmspell.operators.indicators import ANOMALY, ROLLING_LEVEL, SPREAD, tasks_for, yearly_mean
 from warmspell.operators.panel import monthly_panel, months_with_past
 from warmspell.plans import forecasts, layers, models, refresh
 from warmspell.operators import revisions as rev
@@ -51,7 +51,8 @@ def _gold(spark, source_dir, grain):
 
 def _city_levels(spark, source_dir, expand=True):
     """City indicators without uncertainty and coordinates, for summaries."""
-    return layers.gold_city_levels(_silver(spark, source_dir, CITY), expand)
+    table = layers.raw(spark, source_dir, CITY)
+    return layers.gold_city_levels(layers.silver(table, CITY), expand, tasks_for(table))
 
 
 def _written(spark, label, df):
