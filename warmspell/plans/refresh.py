@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warmspell.operators.grains import CITY, COUNTRY, GRAINS, STATE
+from warmspell.operators.indicators import tasks_for
 from warmspell.plans import layers
 from warmspell.plans.models import COUNTRY_PREDICTIONS_TABLE, country_predictions
 from warmspell.sources import fs
@@ -48,7 +49,7 @@ def _steps(spark: SparkSession, source_dir: str, store: TableStore, fmt: str):
         steps.append((g.silver_table, lambda g=g: layers.silver(store.read(g.bronze_table), g)))
     steps.append((COUNTRY.gold_table, lambda: layers.gold_country(store.read(COUNTRY.silver_table))))
     steps.append((STATE.gold_table, lambda: layers.gold_state(store.read(STATE.silver_table))))
-    steps.append((CITY.gold_table, lambda: layers.gold_city(store.read(CITY.silver_table))))
+    steps.append((CITY.gold_table, lambda: layers.gold_city(silver := store.read(CITY.silver_table), tasks_for(silver))))
     steps.append((COUNTRY_PREDICTIONS_TABLE, lambda: country_predictions(store.read(COUNTRY.gold_table))[0]))
     return steps
 
