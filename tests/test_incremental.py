@@ -43,12 +43,21 @@ def test_untouched_parts_keep_their_files(city):
     assert _files(store.table_dir(CITY.gold_table)) == after
 
 
-def test_long_tables_are_dealt_to_more_tasks_with_one_part_each(city, monkeypatch):
-    store, silver, revisions = city
+def test_long_tables_are_dealt_to_more_tasks_with_one_part_each(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch)
+    place = [F.concat(F.lit("City "), F.col("id") % 60).alias("City"), F.lit("Norland").alias("Country"),
+             F.lit("1.0N").alias("Latitude"), F.lit("2.0E").alias("Longitude")]
+    month = F.add_months(F.lit("2014-01-01").cast("date"), (F.col("id") / 60).cast("int")).cast("string").alias("dt")
+    reading = [month, (F.col("id") * 7 % 31).cast("double").alias("AverageTemperature"), F.lit(0.5).alias("AverageTemperatureUncertainty")]
+    store.overwrite(layers.silver(spark.range(1200).select(*reading, *place), CITY), CITY.silver_table)
+    silver = store.read(CITY.silver_table)
+    # Replaces months of a third of the cities and adds some.
+    revisions = spark.range(0, 1500, 3).select(F.col("id").alias("revision_id"), F.lit("2016-05-01").cast("timestamp").alias("issued_at"), *reading, *place)
+    revisions = revisions.withColumn("AverageTemperature", F.col("AverageTemperature") + 1)
     want = layers.gold_city(silver).collect()
     assert indicators.tasks_for(silver) is None
-    monkeypatch.setattr(indicators, "TASK_ROWS", silver.count() // 20)
-    assert indicators.tasks_for(silver) in (20, 21) and indicators.tasks_for(silver, 32) == 32
+    monkeypatch.setattr(indicators, "TASK_ROWS", 60)
+    assert indicators.tasks_for(silver) == 20 and indicators.tasks_for(silver, 32) == 32
     store_city_indicators(store, silver)
     files = [f for f in _files(store.table_dir(CITY.gold_table)) if f.endswith(".parquet")]
     assert len(files) == len(store.part_paths(CITY.gold_table))
