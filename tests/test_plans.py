@@ -1,10 +1,17 @@
 """Physical plans of the gold jobs: one scan of the stored cleaned table, no join,
 no Python, and the pushed-down place filters."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from warmspell.operators import model, quality, regions
+from warmspell.operators import revisions as rev
 from warmspell.operators.grains import CITY, COUNTRY, STATE
-from warmspell.plans import layers
+from warmspell.operators.panel import monthly_panel, months_with_past
+from warmspell.plans import layers, models
+from warmspell.sources.readers import read_input
 from warmspell.sources.store import TableStore
 
 
@@ -34,3 +41,27 @@ def test_city_indicators_shuffle_and_sort_once(spark, data_root):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1
+
+
+@pytest.fixture
+def plan_of(spark):
+    """The physical plan of a DataFrame, for tables too large to broadcast."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield lambda df: df._jdf.queryExecution().executedPlan().toString()
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_coverage_merges_months_before_the_shuffle(spark, data_root, plan_of):
+    plan = plan_of(quality.place_coverage(layers.silver_from_source(spark, f"{data_root}/sf0.001", CITY), CITY))
+    assert "partial_bit_or" in plan[plan.rindex("Exchange "):]
+
+
+def test_coverage_counts_months_across_spans(spark):
+    days = [dt.date(1899, 12, 1), dt.date(1900, 1, 1), dt.date(1900, 1, 31), dt.date(1904, 12, 1), dt.date(1905, 1, 1), dt.date(1910, 3, 1)]
+    silver = spark.createDataFrame([("a", "b", day, 1.0) for day in days], "country string, city string, date date, AverageTemperature double")
+    row = quality.place_coverage(silver, CITY).first()
+    assert (row.first_date, row.last_date, row.rows, row.missing_months) == (days[0], days[-1], 6, 10 * 12 + 4 - 5)
