@@ -65,3 +65,9 @@ def test_coverage_counts_months_across_spans(spark):
     silver = spark.createDataFrame([("a", "b", day, 1.0) for day in days], "country string, city string, date date, AverageTemperature double")
     row = quality.place_coverage(silver, CITY).first()
     assert (row.first_date, row.last_date, row.rows, row.missing_months) == (days[0], days[-1], 6, 10 * 12 + 4 - 5)
+
+
+def test_coordinates_are_read_once_a_pair(spark, data_root, plan_of):
+    plan = plan_of(regions.city_positions(layers.silver_from_source(spark, f"{data_root}/sf0.001", CITY)))
+    filters = [line for line in plan.splitlines() if " Filter " in line]
+    assert filters and not any("regexp_extract" in line for line in filters)

@@ -26,11 +26,15 @@ def longitude(text: Column) -> Column:
 
 
 def city_positions(silver_city: DataFrame) -> DataFrame:
-    """Each city's most frequent pair of readable coordinates, as text; ties go to the first in order."""
-    readable = silver_city.where(latitude(F.col("latitude")).isNotNull() & longitude(F.col("longitude")).isNotNull())
-    pairs = readable.groupBy("country", "city", "latitude", "longitude").agg(F.count(F.lit(1)).alias("n"))
-    best = F.min(F.struct(-F.col("n"), "latitude", "longitude")).alias("_best")
-    return pairs.groupBy("country", "city").agg(best).select("country", "city", "_best.latitude", "_best.longitude")
+    """Each city's most frequent pair of readable coordinates, as text; ties go to the first in order.
+
+    Pairs are counted before they are read: a filter would move to the rows, and read every one.
+    """
+    pairs = silver_city.groupBy("country", "city", "latitude", "longitude").agg(F.count(F.lit(1)).alias("n"))
+    readable = latitude(F.col("latitude")).isNotNull() & longitude(F.col("longitude")).isNotNull()
+    best = F.min(F.when(readable, F.struct(-F.col("n"), "latitude", "longitude"))).alias("_best")
+    found = pairs.groupBy("country", "city").agg(best).where(F.col("_best").isNotNull())
+    return found.select("country", "city", "_best.latitude", "_best.longitude")
 
 
 def _cell(angle: Column, size: int) -> Column:
