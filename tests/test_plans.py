@@ -71,3 +71,13 @@ def test_coordinates_are_read_once_a_pair(spark, data_root, plan_of):
     plan = plan_of(regions.city_positions(layers.silver_from_source(spark, f"{data_root}/sf0.001", CITY)))
     filters = [line for line in plan.splitlines() if " Filter " in line]
     assert filters and not any("regexp_extract" in line for line in filters)
+
+
+def test_stored_split_is_not_hashed_again(spark, data_root, scratch, plan_of):
+    gold = layers.gold_from_source(spark, f"{data_root}/sf0.001", CITY)
+    model.keyed_split(gold, ["country", "city", "year"]).write.parquet(f"{scratch}/gold")
+    stored = spark.read.parquet(f"{scratch}/gold")
+    found, again = (models.city_predictions(rows)[0] for rows in (stored, stored.drop("split")))
+    assert "md5" not in plan_of(found) and "md5" in plan_of(again)
+    keys = lambda rows: sorted((r.country, r.city, r.date, r.prediction) for r in rows.collect())
+    assert keys(found) == keys(again)

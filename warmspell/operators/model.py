@@ -126,10 +126,12 @@ def risk_predictions(gold: DataFrame, keys, out_cols, features=YEARLY_FEATURES,
 
     Returns ``(predictions, model, split)``: the test rows with ``out_cols``,
     ``prediction`` and ``probability``; the fitted pipeline; and the complete
-    cases with their ``split``.
+    cases with their ``split``.  Fitting and scoring read ``gold`` several times; if it
+    was stored with its ``split``, rows are not hashed anew each time.
     """
-    split_keys = list(split_keys or list(keys) + ["year"])
-    complete = keyed_split(complete_cases(gold, list(features) + [label]), split_keys)
+    complete = complete_cases(gold, list(features) + [label])
+    if "split" not in gold.columns:
+        complete = keyed_split(complete, list(split_keys or list(keys) + ["year"]))
     model = fit_classifier(complete.filter(F.col("split") == "train"), features, label)
     test = complete.filter(F.col("split") == "test")
     predictions = score(model, test).select(*out_cols, "prediction", "probability")
