@@ -81,3 +81,12 @@ def test_stored_split_is_not_hashed_again(spark, data_root, scratch, plan_of):
     assert "md5" not in plan_of(found) and "md5" in plan_of(again)
     keys = lambda rows: sorted((r.country, r.city, r.date, r.prediction) for r in rows.collect())
     assert keys(found) == keys(again)
+
+
+def test_panel_of_a_long_table_is_dealt_once(spark, data_root, plan_of):
+    silver = layers.silver_from_source(spark, f"{data_root}/sf0.001", CITY)
+    cases = months_with_past(monthly_panel(silver, CITY.keys, tasks=13), CITY.keys)
+    assert plan_of(cases).count("Exchange ") == 1 and cases.rdd.getNumPartitions() == 13
+    whole = months_with_past(monthly_panel(silver, CITY.keys), CITY.keys)
+    rounded = lambda df: df.select(*[F.round(c, 6).alias(c) if t == "double" else c for c, t in df.dtypes])
+    assert rounded(cases).exceptAll(rounded(whole)).isEmpty() and cases.count() == whole.count() > 0

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from warmspell.operators.indicators import deal
 
-def monthly_panel(silver: DataFrame, keys, value: str = "AverageTemperature") -> DataFrame:
+
+def monthly_panel(silver: DataFrame, keys, value: str = "AverageTemperature", tasks: int | None = None) -> DataFrame:
     """``(*keys, month, readings, temperature)`` from each place's first month to its last.
 
     ``readings`` counts the month's values that are neither NULL nor NaN and ``temperature`` is
@@ -16,8 +18,13 @@ def monthly_panel(silver: DataFrame, keys, value: str = "AverageTemperature") ->
     Readings are first aggregated by month, so repeats and busy places collapse before the shuffle.
     Missing months are then written out by the month before the gap: no calendar is joined.  Both
     windows need a place's months together, which are as many as the calendar has.
+
+    Of a long table, places are dealt to ``tasks`` tasks first (see ``indicators.tasks_for``), so that
+    no task sorts more months as the table grows; this one shuffle serves every later step by place.
     """
     keys = list(keys)
+    if tasks:
+        silver = deal(silver.select(*keys, "date", value), keys, tasks)
     read = F.when(~F.isnan(value), F.col(value))
     months = silver.groupBy(*keys, F.trunc("date", "month").alias("month")).agg(F.count(read).alias("readings"), F.avg(read).alias("temperature"))
     following = F.lead("month").over(Window.partitionBy(*keys).orderBy("month"))

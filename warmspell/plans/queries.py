@@ -55,6 +55,11 @@ def _city_levels(spark, source_dir, expand=True):
     return layers.gold_city_levels(layers.silver(table, CITY), expand, tasks_for(table))
 
 
+def _city_panel(spark, source_dir):
+    table = layers.raw(spark, source_dir, CITY)
+    return monthly_panel(layers.silver(table, CITY), CITY.keys, tasks=tasks_for(table))
+
+
 def _written(spark, label, df):
     """``df`` stored once in the shared folder, for jobs that read it several times."""
     path = fresh_dir(spark, label)
@@ -133,7 +138,7 @@ def place_name_repair(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def city_monthly_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each city's months without gaps, each once, missing ones filled from other years."""
-    return monthly_panel(_silver(spark, source_dir, CITY), CITY.keys)
+    return _city_panel(spark, source_dir)
 
 
 def table_preview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -369,7 +374,7 @@ def next_year_risk_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def city_month_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """One model over all cities that forecasts a city's next month: fit, saved, and its forecasts stored."""
     store = _store(spark, "city_month_forecast")
-    cases = _written(spark, "months_with_past", months_with_past(monthly_panel(_silver(spark, source_dir, CITY), CITY.keys), CITY.keys))
+    cases = _written(spark, "months_with_past", months_with_past(_city_panel(spark, source_dir), CITY.keys))
     found, model = forecasts.next_month_forecasts(cases, CITY.keys)
     if model is not None:
         model.save(f"{store.root}/models/next_month")
