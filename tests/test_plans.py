@@ -90,3 +90,14 @@ def test_panel_of_a_long_table_is_dealt_once(spark, data_root, plan_of):
     whole = months_with_past(monthly_panel(silver, CITY.keys), CITY.keys)
     rounded = lambda df: df.select(*[F.round(c, 6).alias(c) if t == "double" else c for c, t in df.dtypes])
     assert rounded(cases).exceptAll(rounded(whole)).isEmpty() and cases.count() == whole.count() > 0
+
+
+@pytest.mark.parametrize("tasks", [None, 13])
+def test_history_sorts_no_readings(spark, data_root, plan_of, tasks):
+    source = f"{data_root}/sf0.001"
+    silver, revisions = layers.silver_from_source(spark, source, CITY), read_input(spark, source, "city_revisions")
+    history = rev.reading_history(silver, revisions, tasks)
+    plan = plan_of(history)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert history.exceptAll(rev.reading_history(silver, revisions)).isEmpty()
+    assert history.count() > silver.count()
