@@ -11,7 +11,6 @@ from warmspell.operators import revisions as rev
 from warmspell.operators.grains import CITY, COUNTRY, STATE
 from warmspell.operators.panel import monthly_panel, months_with_past
 from warmspell.plans import layers, models
-from warmspell.sources.readers import read_input
 from warmspell.sources.store import TableStore
 
 
@@ -55,8 +54,17 @@ def plan_of(spark):
         spark.conf.set(k, v)
 
 
-def test_coverage_merges_months_before_the_shuffle(spark, data_root, plan_of):
-    plan = plan_of(quality.place_coverage(layers.silver_from_source(spark, f"{data_root}/sf0.001", CITY), CITY))
+@pytest.fixture
+def silver(spark):
+    """Cleaned readings of three cities over some years."""
+    rows = [(float((7 * n + 3 * c) % 12 + n // 12), 0.5, f"city {c}", "land", f"{c}.5N", "3.5W", dt.date(1990 + n // 12, n % 12 + 1, 1))
+            for c in range(3) for n in range(100)]
+    return spark.createDataFrame(rows, "AverageTemperature double, AverageTemperatureUncertainty double, city string, country string, "
+                                       "latitude string, longitude string, date date")
+
+
+def test_coverage_merges_months_before_the_shuffle(silver, plan_of):
+    plan = plan_of(quality.place_coverage(silver, CITY))
     assert "partial_bit_or" in plan[plan.rindex("Exchange "):]
 
 
@@ -67,14 +75,14 @@ def test_coverage_counts_months_across_spans(spark):
     assert (row.first_date, row.last_date, row.rows, row.missing_months) == (days[0], days[-1], 6, 10 * 12 + 4 - 5)
 
 
-def test_coordinates_are_read_once_a_pair(spark, data_root, plan_of):
-    plan = plan_of(regions.city_positions(layers.silver_from_source(spark, f"{data_root}/sf0.001", CITY)))
+def test_coordinates_are_read_once_a_pair(silver, plan_of):
+    plan = plan_of(regions.city_positions(silver))
     filters = [line for line in plan.splitlines() if " Filter " in line]
     assert filters and not any("regexp_extract" in line for line in filters)
 
 
-def test_stored_split_is_not_hashed_again(spark, data_root, scratch, plan_of):
-    gold = layers.gold_from_source(spark, f"{data_root}/sf0.001", CITY)
+def test_stored_split_is_not_hashed_again(spark, silver, scratch, plan_of):
+    gold = layers.gold_city(silver)
     model.keyed_split(gold, ["country", "city", "year"]).write.parquet(f"{scratch}/gold")
     stored = spark.read.parquet(f"{scratch}/gold")
     found, again = (models.city_predictions(rows)[0] for rows in (stored, stored.drop("split")))
@@ -83,8 +91,7 @@ def test_stored_split_is_not_hashed_again(spark, data_root, scratch, plan_of):
     assert keys(found) == keys(again)
 
 
-def test_panel_of_a_long_table_is_dealt_once(spark, data_root, plan_of):
-    silver = layers.silver_from_source(spark, f"{data_root}/sf0.001", CITY)
+def test_panel_of_a_long_table_is_dealt_once(silver, plan_of):
     cases = months_with_past(monthly_panel(silver, CITY.keys, tasks=13), CITY.keys)
     assert plan_of(cases).count("Exchange ") == 1 and cases.rdd.getNumPartitions() == 13
     whole = months_with_past(monthly_panel(silver, CITY.keys), CITY.keys)
@@ -93,9 +100,12 @@ def test_panel_of_a_long_table_is_dealt_once(spark, data_root, plan_of):
 
 
 @pytest.mark.parametrize("tasks", [None, 13])
-def test_history_sorts_no_readings(spark, data_root, plan_of, tasks):
-    source = f"{data_root}/sf0.001"
-    silver, revisions = layers.silver_from_source(spark, source, CITY), read_input(spark, source, "city_revisions")
+def test_history_sorts_no_readings(spark, silver, plan_of, tasks):
+    issued = dt.datetime(2016, 1, 1)
+    revisions = spark.createDataFrame(
+        [(n // 2, issued + dt.timedelta(days=n // 2), f"199{n % 9}-03-01", 1.0 * n, None, "city 1", "land", None, None) for n in range(0, 40, 3)],
+        "revision_id long, issued_at timestamp, dt string, AverageTemperature double, AverageTemperatureUncertainty double, "
+        "City string, Country string, Latitude string, Longitude string")
     history = rev.reading_history(silver, revisions, tasks)
     plan = plan_of(history)
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
