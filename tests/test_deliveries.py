@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from warmspell.functions.numbers import is_unreadable, parse_number
-from warmspell.plans.deliveries import UNREADABLE_TABLE, load_delivery
+from warmspell.operators import grains
+from warmspell.plans.deliveries import UNREADABLE_TABLE, load_delivery, unreadable_numbers
 from warmspell.sources.store import TableStore
 
 GLOBAL = """dt,LandAverageTemperature,LandAverageTemperatureUncertainty,LandMaxTemperature,LandMaxTemperatureUncertainty,LandMinTemperature,LandMinTemperatureUncertainty,LandAndOceanAverageTemperature,LandAndOceanAverageTemperatureUncertainty
@@ -52,3 +53,12 @@ def test_no_field_is_lost(spark, scratch):
 def test_numbers(spark, text, want):
     row = spark.createDataFrame([(text,)], "t string").select(parse_number(F.col("t")), is_unreadable(F.col("t"))).first()
     assert tuple(row) == (want, text is not None and want is None)
+
+
+def test_records_without_unreadable_numbers_are_passed_over_first(spark):
+    columns = ["dt", "AverageTemperature", "AverageTemperatureUncertainty", "City", "Country", "Latitude", "Longitude"]
+    rows = [("1900-01-01", "1.5", " 2 ", "a", "b", None, None), ("1900-02-01", "n/a", None, "a", "b", None, None), ("1900-03-01", "1.5\n", "5d", "a", "b", None, None)]
+    found = unreadable_numbers(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)), grains.CITY)
+    assert sorted((r.column, r.text) for r in found.collect()) == [("AverageTemperature", "n/a"), ("AverageTemperatureUncertainty", "5d")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert " OR " in plan[plan.rindex("Filter "):].split("size(filter(")[0]

@@ -38,8 +38,10 @@ def number_columns(grain: Grain) -> list[str]:
 
 def unreadable_numbers(bronze: DataFrame, grain: Grain) -> DataFrame:
     """``(source, column, text)`` for every field that holds text where a number should be."""
-    fields = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("text")) for c in number_columns(grain)])
-    found = bronze.select(F.explode(F.filter(fields, lambda f: is_unreadable(f["text"]))).alias("f"))
+    columns = number_columns(grain)
+    fields = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("text")) for c in columns])
+    # Most records have none, and are passed over before any array is made.
+    found = bronze.where(reduce(lambda a, b: a | b, [is_unreadable(F.col(c)) for c in columns])).select(F.explode(F.filter(fields, lambda f: is_unreadable(f["text"]))).alias("f"))
     return found.select(F.lit(grain.source).alias("source"), "f.column", "f.text")
 
 
