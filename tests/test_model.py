@@ -30,6 +30,20 @@ def test_auc_one_class_is_null(spark):
     assert m.roc_auc(df, score_col="p").first().auc is None
 
 
+def test_auc_reads_scores_once_besides_counting_them(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    rows = [(i % 3 == 0, i / 50) for i in range(50)]
+    df = spark.createDataFrame([(int(label), p) for label, p in rows], "high_climate_risk int, p double")
+    assert math.isclose(m.roc_auc(df.mapInArrow(seen, df.schema), score_col="p").first().auc, _pairwise_auc(rows), rel_tol=1e-12)
+    assert reads.value == 2 * len(rows)
+
+
 def _pairwise_auc(rows):
     pos = [s for label, s in rows if label == 1]
     neg = [s for label, s in rows if label == 0]

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from warmspell.session import fresh_dir
+
 
 def valid_number(col: str):
     return F.col(col).isNotNull() & ~F.isnan(F.col(col))
@@ -36,10 +38,16 @@ def value_prefix_totals(df: DataFrame, value: str, weights: dict, descending: bo
     name ``w`` gets the value's own total ``w`` and ``w_before``, the total
     over all values strictly before it in the order (ascending, or descending
     with ``descending=True``).
+
+    The totals are written to the shared folder once, since cutting and adding up the ranges reads
+    them three times: ``df`` is read and shuffled once only.
     """
     totals = (df.filter(valid_number(value))
                 .groupBy(value)
                 .agg(*[F.sum(expr).alias(name) for name, expr in weights.items()]))
+    path = fresh_dir(df.sparkSession, "value_totals")
+    totals.write.parquet(path)
+    totals = df.sparkSession.read.parquet(path)
     ranged = totals.withColumn("_bucket", _range_number(totals, value, descending, buckets))
 
     range_totals = ranged.groupBy("_bucket").agg(*[F.sum(n).alias(f"_{n}_range") for n in weights])
