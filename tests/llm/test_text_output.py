@@ -3,10 +3,12 @@
 import glob
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from texts import EXTRA, SCHEMA, invented_texts, leaks, rows_of, sha256, table
@@ -18,6 +20,7 @@ from warmspell.llm.benchmark import find_passages
 from warmspell.llm.chat import END, START, format_conversations, read_turns, root_to_leaf_paths
 from warmspell.llm.packing import assign, pack
 from warmspell.llm.queries import conversation_digests
+from warmspell.llm.token_ids import TextEncoder
 from warmspell.session import work_root
 
 
@@ -105,6 +108,19 @@ def test_benchmark_lots_are_written_one_by_one(spark, rows, monkeypatch):
     assert written == [0, 1, 2, 3]  # the last lot is empty
 
 
+def test_encoding_many_texts_needs_little_beyond_their_ids(tokenizer):
+    encoder = TextEncoder(tokenizer)
+    texts = ["warm spell, cold spell. " * 400, None, ""] * 800
+    alone = [encoder.encode(pa.array([t], pa.string()), 1)[0] for t in texts[:3]]
+    tracemalloc.start()
+    ids, bounds = encoder.encode(pa.array(texts, pa.string()), 1)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(ids, np.concatenate(alone * 800))
+    assert np.array_equal(np.diff(bounds), [len(a) for a in alone] * 800)
+    assert most < 7 * ids.nbytes
+
+
 def test_sequences_hold_each_token_once(spark, rows, tokenizer):
     pieces = pack(table(spark, rows), tokenizer, capacity=256).collect()
     of_doc, of_sequence = defaultdict(list), defaultdict(list)

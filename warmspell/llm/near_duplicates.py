@@ -31,6 +31,8 @@ from warmspell.llm.text import offsets_of, owners, slices, space_words
 from warmspell.session import fresh_dir
 
 BITS = 64
+# Bytes of text whose shingles are hashed at a time; their places take many times as much.
+HASHED_BYTES = 1 << 20
 
 
 def _signed(value: int) -> int:
@@ -76,7 +78,7 @@ def fingerprints(texts: pa.Array, shingle: int, seed: int = 42) -> np.ndarray:
 def fingerprint_table(docs: DataFrame, shingle: int) -> DataFrame:
     """``doc_id``, ``text_key`` (a hash of the text) and ``fingerprint`` (signed 64-bit) of every row."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=HASHED_BYTES):
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("text_key"), pa.array(fingerprints(part.column("text"), shingle))],
                 names=["doc_id", "text_key", "fingerprint"])

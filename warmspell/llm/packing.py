@@ -74,7 +74,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1,
             order = np.lexsort((offset, sequence))
             doc, start, length, sequence, offset = (x[order] for x in (doc, start, length, sequence, offset))
             at = bounds[doc] + start
-            data = np.concatenate([ids[a:b] for a, b in zip(at.tolist(), (at + length).tolist())]).astype("<u4")
+            data = np.concatenate([ids[a:b] for a, b in zip(at.tolist(), (at + length).tolist())]).astype("<u4", copy=False)
             blobs = pa.Array.from_buffers(pa.binary(), len(doc), [
                 None, pa.py_buffer((offsets_of(length) * 4).astype(np.int32)), pa.py_buffer(data)])
             yield pa.RecordBatch.from_arrays(
@@ -82,5 +82,6 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1,
                  pa.array(sequence + first), pa.array(offset), blobs],
                 names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             first += int(sequence.max()) + 1
+        encoder(tokenizer).known.clear()  # Spark keeps the task's Python process, and all it remembers, for later work
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, SCHEMA)
